@@ -283,8 +283,8 @@ def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     totals = (
         lines.where(T.is_total_line("line"))
-        .groupBy("report_id", "line_no")
-        .agg()
+        .select("report_id", "line_no")
+        .distinct()
         .groupBy("report_id")
         .agg(F.count(F.lit(1)).alias("n_total_lines"))
     )
