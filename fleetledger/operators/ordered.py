@@ -6,14 +6,16 @@ report into one task, so the forward fill here works in line-number chunks:
 
 1. every line gets ``chunk = line_no div chunk_width``;
 2. a window partitioned by ``(report, chunk)`` fills values inside the chunk;
-3. the last row of each chunk gives the chunk's last non-null values;
+3. an aggregate keeps each chunk's last non-null values; it is combined
+   map-side, so it moves one partial row per chunk and task;
 4. a window over the small chunk table carries the last value of earlier
    chunks into each chunk;
 5. a join on ``(report, chunk)`` patches lines that saw no value inside
    their own chunk.
 
-The big side is shuffled once, on ``(report, chunk)``, and no task handles
-more than one chunk of one report.
+The lines are shuffled once, on ``(report, chunk)``, and no task handles
+more than one chunk of one report.  The chunk summary reads the input a
+second time but shuffles almost nothing.
 """
 
 from __future__ import annotations
@@ -51,26 +53,31 @@ def forward_fill(
     upto = in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_chunk.rangeBetween(Window.unboundedPreceding, -1)
 
-    # One window pass: the in-chunk fill, the inclusive fill of the chunk's
-    # last row (the chunk summary), and the neighbours used to drop copies
-    # and to find that last row.
+    # One window pass: the in-chunk fill and the previous row, used to drop
+    # copies.
     extra = [F.last(c, ignorenulls=True).over(upto).alias(f"_all_{c}") for c in columns]
     if strictly_before:
         extra += [F.last(c, ignorenulls=True).over(before).alias(f"_in_{c}") for c in columns]
-    extra += [F.lag(order_by).over(in_chunk).alias("_prev"), F.lead(order_by).over(in_chunk).alias("_next")]
-    windowed = base.select(*base.columns, *extra)
+    extra.append(F.lag(order_by).over(in_chunk).alias("_prev"))
+    local = base.select(*base.columns, *extra)
     own = "_in_" if strictly_before else "_all_"
-
-    local = windowed
     if drop_copies:
         local = local.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(order_by)))
 
-    # The last row of a chunk holds the chunk's last non-null values; carry
-    # them across the (small) table of chunks.
-    summary = windowed.where(F.col("_next").isNull()).select(*keys, *[f"_all_{c}" for c in columns])
+    # Last non-null value of every chunk: the max of (order, value) over the
+    # rows that have one.  It is aggregated map-side, so this exchange moves
+    # one partial row per chunk and task, never the lines themselves.
+    summary = base.groupBy(*keys).agg(
+        *[
+            F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(order_by).alias("o"), F.col(c).alias("v"))))
+            .getField("v")
+            .alias(f"_last_{c}")
+            for c in columns
+        ]
+    )
     earlier = Window.partitionBy(*partition_by).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *keys, *[F.last(f"_all_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in columns]
+        *keys, *[F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in columns]
     )
 
     joined = local.join(carry, keys, "left")

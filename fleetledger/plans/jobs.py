@@ -10,15 +10,29 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetledger.functions import measures as M
 from fleetledger.functions import text as T
 from fleetledger.layout import DEFAULT_LAYOUT, WIDE_LAYOUT, ReportLayout
+from fleetledger.operators import manifest as MF
 from fleetledger.operators import reports as R
-from fleetledger.operators.ordered import forward_fill
+from fleetledger.plans import bundle as B
 from fleetledger.plans import records as REC
+from fleetledger.session import run_folder
+from fleetledger.sinks.files import read_by_report, write_by_report
 from fleetledger.sources import tables
 
+CHECK_SCHEMA = StructType(
+    [
+        StructField("report_id", StringType()),
+        StructField("reg_number", StringType()),
+        StructField("date", StringType()),
+        StructField("n_totals", LongType()),
+        StructField("color", StringType()),
+    ]
+)
+
 # Calendar of the daily-stops fill: September 2024, inclusive.
 CALENDAR_START = dt.date(2024, 9, 1)
 CALENDAR_END = dt.date(2024, 9, 30)
@@ -37,12 +51,13 @@ def _records(spark: SparkSession, data_dir: str, layout: ReportLayout = DEFAULT_
 
 def filter_marker_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that can open a vehicle, open a day or carry totals."""
-    return REC.marker_lines(REC.distinct_lines(_lines(spark, data_dir)))
+    # Filtering first keeps the copy-removing shuffle to marker lines only.
+    return REC.distinct_lines(REC.marker_lines(_lines(spark, data_dir)))
 
 
 def strip_vehicle_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null line with the registration prefix removed where it leads."""
-    lines = REC.distinct_lines(_lines(spark, data_dir)).where(F.col("line").isNotNull())
+    lines = REC.distinct_lines(_lines(spark, data_dir).where(F.col("line").isNotNull()))
     return lines.select("report_id", "line_no", T.strip_vehicle_marker("line").alias("stripped"))
 
 
@@ -63,7 +78,7 @@ def section_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value tokens of every total line."""
-    lines = REC.distinct_lines(_lines(spark, data_dir)).where(T.is_total_line("line"))
+    lines = REC.distinct_lines(_lines(spark, data_dir).where(T.is_total_line("line")))
     return lines.select("report_id", "line_no", T.total_tokens("line").alias("tokens"))
 
 
@@ -123,9 +138,30 @@ def report_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return REC.records_output(_records(spark, data_dir))
 
 
+def process_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report job: validated records, with rejects and the five report
+    tables written per report into a fresh run folder.  Returns the records
+    as written."""
+    out = run_folder(spark, "process_reports")
+    written = B.write_bundle(spark, REC.build_records(_lines(spark, data_dir)), out)
+    return REC.records_output(written)
+
+
+def write_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five report tables of every report; return them in long form."""
+    out = run_folder(spark, "report_bundle")
+    B.write_bundle(spark, REC.build_records(_lines(spark, data_dir)), out)
+    return B.read_bundle(spark, out)
+
+
 def quarantine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept totals whose measures do not parse; each withholds its report."""
-    return REC.build_records(_lines(spark, data_dir)).rejects
+    """Kept totals whose measures do not parse; each withholds its report.
+
+    The rejects table is written per report and returned as written.
+    """
+    out = run_folder(spark, "rejects")
+    write_by_report(REC.build_records(_lines(spark, data_dir)).rejects, out)
+    return read_by_report(spark, out, B.REJECT_SCHEMA)
 
 
 def strict_vehicle_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +216,10 @@ def count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.completeness_check(_records(spark, data_dir))
+    """Check table of every report, written per report and returned as written."""
+    out = run_folder(spark, "completeness_check")
+    write_by_report(R.completeness_check(_records(spark, data_dir)), out)
+    return read_by_report(spark, out, CHECK_SCHEMA)
 
 
 def count_color(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,8 +376,11 @@ def wide_report_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def process_wide_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily stops of 15-column reports on the September 2024 calendar."""
-    records = _wide_records(spark, data_dir)
+    """The report job on 15-column reports: writes their five report tables
+    and returns daily stops on the September 2024 calendar."""
+    out = run_folder(spark, "process_wide_reports")
+    wide = tables.wide_report_lines(spark, data_dir)
+    records = B.write_bundle(spark, REC.build_records(wide, WIDE_LAYOUT), out)
     dated, _ = R.with_parsed_day(records)
     sums = dated.groupBy("report_id", "day", "reg_number").agg(F.sum("stops").alias("stops"))
     vehicles = dated.select("report_id", "reg_number").distinct()
@@ -347,3 +389,16 @@ def process_wide_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.join(sums, ["report_id", "reg_number", "day"], "left").select(
         "report_id", "reg_number", "day", F.coalesce("stops", F.lit(0)).cast("bigint").alias("stops")
     )
+
+
+# --- input folder -----------------------------------------------------------------
+
+
+def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files present in the input folder, marked as report files or not."""
+    return MF.report_manifest(tables.report_files(spark, data_dir))
+
+
+def manifest_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose file arrived more than once."""
+    return MF.manifest_resends(tables.report_files(spark, data_dir))

@@ -75,3 +75,54 @@ dated AS (
 parsed AS (
     SELECT *, coalesce(month_first, day_first, year_first, iso_day) AS day FROM dated
 )
+,
+strict_filled AS (
+    SELECT report_id, line_no, line,
+           last_value(CASE WHEN starts_with(line, 'Nr rej. ') THEN nullif(replace(line, 'Nr rej. ', ''), '') END IGNORE NULLS) OVER w AS reg_number,
+           last_value(date0 IGNORE NULLS) OVER w AS date
+    FROM markers
+    WINDOW w AS (PARTITION BY report_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+strict_kept AS (
+    SELECT report_id, line_no, line, reg_number, date,
+           replace(string_split(line, ' ')[2], ',', '.') AS mpal_t,
+           replace(string_split(line, ' ')[7], ',', '.') AS stops_t
+    FROM strict_filled
+    WHERE starts_with(line, 'Razem') AND len(string_split(line, ' ')) >= 7
+      AND reg_number IS NOT NULL AND date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY report_id, string_split(line, ' ')[2:] ORDER BY line_no) = 1
+),
+strict_records AS (
+    SELECT report_id, line_no, line, reg_number, date,
+           CAST(CAST(mpal_t AS DECIMAL(38, 12)) AS DOUBLE) AS mpal, CAST(stops_t AS BIGINT) AS stops
+    FROM strict_kept
+    WHERE report_id NOT IN (
+        SELECT report_id FROM strict_kept
+        WHERE NOT regexp_full_match(mpal_t, '[0-9]+(\.[0-9]+)?') OR NOT regexp_full_match(stops_t, '[0-9]+'))
+),
+vd_kept AS (
+    SELECT report_id, line_no, line, reg_number, date,
+           replace(pieces[2], ',', '.') AS mpal_t,
+           replace(pieces[7], ',', '.') AS stops_t
+    FROM placed
+    QUALIFY row_number() OVER (PARTITION BY report_id, reg_number, date, pieces[2:] ORDER BY line_no) = 1
+),
+vd_records AS (
+    SELECT report_id, line_no, line, reg_number, date,
+           CAST(CAST(mpal_t AS DECIMAL(38, 12)) AS DOUBLE) AS mpal, CAST(stops_t AS BIGINT) AS stops
+    FROM vd_kept
+    WHERE report_id NOT IN (
+        SELECT report_id FROM vd_kept
+        WHERE NOT regexp_full_match(mpal_t, '[0-9]+(\.[0-9]+)?') OR NOT regexp_full_match(stops_t, '[0-9]+'))
+),
+arrivals AS (
+    SELECT file_id, file_name, size_bytes, arrived_at,
+           CASE WHEN ends_with(file_name, '.csv')
+                THEN regexp_replace(regexp_replace(file_name, '^_+', ''), '\.csv$', '') END AS report_id,
+           CASE WHEN NOT ends_with(file_name, '.csv') THEN 'not_csv'
+                WHEN size_bytes = 0 OR regexp_replace(regexp_replace(file_name, '^_+', ''), '\.csv$', '')
+                     NOT IN (SELECT DISTINCT report_id FROM report_lines) THEN 'empty'
+                WHEN regexp_replace(regexp_replace(file_name, '^_+', ''), '\.csv$', '') IN (SELECT report_id FROM withheld) THEN 'failed'
+                ELSE 'processed' END AS status
+    FROM report_files
+)
