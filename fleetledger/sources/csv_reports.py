@@ -83,23 +83,30 @@ def read_report_csv(spark: SparkSession, paths: str | list[str], *, width: int =
     # Numbered right on the scan, before any exchange.
     numbered = kept.withColumn("_id", F.monotonically_increasing_id())
 
+    # Per block: first id, row count and bad records.  Rows are counted as
+    # those with text plus those without, which reads the line cell and keeps
+    # this scan parsing whole records (Spark refuses a scan that needs only
+    # the bad-record column).
     blocks = numbered.groupBy("_file", "_block").agg(
-        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+        F.min("_id").alias("_first"),
+        (F.count("line") + F.count_if(F.col("line").isNull())).alias("_n"),
+        F.count(_BAD).alias("_bad_n"),
     )
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
-        "_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+        "_file",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_bad_n").over(Window.partitionBy("_file")).alias("_file_bad"),
     )
     report_id = F.regexp_replace(F.col("_file"), r"\.csv$", "")
-    bad_files = numbered.where(F.col(_BAD).isNotNull()).select("_file").distinct()
-    lines = (
-        numbered.join(offsets, ["_file", "_block"])
-        .join(bad_files, "_file", "left_anti")
-        .select(
-            report_id.alias("report_id"),
-            (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
-            "line",
-        )
+    good = offsets.where(F.col("_file_bad") == 0).drop("_file_bad")
+    bad_files = offsets.where(F.col("_file_bad") > 0).select("_file").distinct()
+    lines = numbered.join(good, ["_file", "_block"]).select(
+        report_id.alias("report_id"),
+        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
+        "line",
     )
     rejected = bad_files.select(report_id.alias("report_id"), F.col("_file").alias("file_name"))
     return ReportFiles(lines=lines, rejected=rejected)
