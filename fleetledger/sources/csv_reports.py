@@ -65,6 +65,7 @@ def read_report_csv(spark: SparkSession, paths: str | list[str], *, width: int =
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _BAD)
         .option("nullValue", _NULL_MARK)
+        .option("escape", "\"")
         .option("multiLine", False)
         .csv(paths)
     )
@@ -97,12 +98,15 @@ def read_report_csv(spark: SparkSession, paths: str | list[str], *, width: int =
         "_file",
         "_block",
         "_first",
+        "_n",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_bad_n").over(Window.partitionBy("_file")).alias("_file_bad"),
     )
     report_id = F.regexp_replace(F.col("_file"), r"\.csv$", "")
-    good = offsets.where(F.col("_file_bad") == 0).drop("_file_bad")
-    bad_files = offsets.where(F.col("_file_bad") > 0).select("_file").distinct()
+    # Both branches read the row count, so each keeps parsing whole records.
+    has_rows = F.col("_n") > 0
+    good = offsets.where(has_rows & (F.col("_file_bad") == 0)).drop("_file_bad")
+    bad_files = offsets.where(has_rows & (F.col("_file_bad") > 0)).select("_file").distinct()
     lines = numbered.join(good, ["_file", "_block"]).select(
         report_id.alias("report_id"),
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
