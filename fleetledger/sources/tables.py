@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 REPORT_LINES = ("report_id", "line_no", "line")
 WIDE_COLUMNS = tuple("abcdefghijklmno")
@@ -31,6 +32,8 @@ def pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival log of the input folder.  ``arrived_at`` is a UTC wall-clock
+    time; it is published as a timestamp (sessions run in UTC)."""
     return read_table(spark, data_dir, "report_files").select(
-        "file_id", "path", "file_name", "size_bytes", "arrived_at"
+        "file_id", "path", "file_name", "size_bytes", F.col("arrived_at").cast("timestamp").alias("arrived_at")
     )

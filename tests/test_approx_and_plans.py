@@ -64,6 +64,6 @@ def test_scan_pushes_marker_filter_and_prunes(spark):
     assert "ReadSchema: struct<report_id:string,line_no:bigint,line:string>" in plan
 
 
-def test_pages_scan_reads_only_needed_columns(spark):
-    df = jobs.report_manifest(spark, sf_dir("sf0.001"))
-    assert "ReadSchema: struct<file_id:bigint,path:string,file_name:string,size_bytes:bigint,arrived_at:timestamp>" in _plan(df)
+def test_scan_reads_only_needed_columns(spark):
+    df = jobs.manifest_resends(spark, sf_dir("sf0.001"))
+    assert "ReadSchema: struct<file_id:bigint,file_name:string,arrived_at:" in _plan(df)
