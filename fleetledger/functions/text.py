@@ -90,9 +90,10 @@ def total_tokens(line, layout: ReportLayout = DEFAULT_LAYOUT) -> Column:
 
 
 def token_count(line) -> Column:
-    """Number of tokens after the first piece, without building the array."""
+    """Number of tokens after the first piece: the count of single spaces,
+    taken without building the token array."""
     c = _col(line)
-    return F.size(F.split(c, " ", -1)) - 1
+    return F.length(c) - F.length(F.replace(c, F.lit(" "), F.lit("")))
 
 
 def token_key(line) -> Column:

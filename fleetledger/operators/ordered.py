@@ -6,16 +6,14 @@ report into one task, so the forward fill here works in line-number chunks:
 
 1. every line gets ``chunk = line_no div chunk_width``;
 2. a window partitioned by ``(report, chunk)`` fills values inside the chunk;
-3. an aggregate keeps each chunk's last non-null values; it is combined
-   map-side, so it moves one partial row per chunk and task;
+3. the last row of each chunk gives the chunk's last non-null values;
 4. a window over the small chunk table carries the last value of earlier
    chunks into each chunk;
 5. a join on ``(report, chunk)`` patches lines that saw no value inside
    their own chunk.
 
-The lines are shuffled once, on ``(report, chunk)``, and no task handles
-more than one chunk of one report.  The chunk summary reads the input a
-second time but shuffles almost nothing.
+The lines are shuffled once, on ``(report, chunk)``; the chunk summary reads
+that same shuffle, and no task handles more than one chunk of one report.
 """
 
 from __future__ import annotations
@@ -37,6 +35,7 @@ def forward_fill(
     chunk_width: int = 1 << 16,
     strictly_before: bool = False,
     drop_copies: bool = True,
+    needed: str | None = None,
 ) -> DataFrame:
     """Replace each column by its latest non-null value at or before the row.
 
@@ -44,6 +43,9 @@ def forward_fill(
     lower ``order_by`` count, so a row never sees its own value.  Rows are
     never carried across ``partition_by`` groups.  ``drop_copies`` keeps one
     row per ``(partition_by, order_by)``: rows equal on those are copies.
+    ``needed`` names a column that is non-null on the rows whose filled values
+    are used later; values carried from earlier chunks are then joined only
+    into chunks holding such rows (the others keep their in-chunk values).
     The result does not depend on the physical order of ``df``.
     """
     keys = [*partition_by, _CHUNK]
@@ -53,32 +55,35 @@ def forward_fill(
     upto = in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_chunk.rangeBetween(Window.unboundedPreceding, -1)
 
-    # One window pass: the in-chunk fill and the previous row, used to drop
-    # copies.
+    # One window pass over one shuffle: the in-chunk fill, the neighbours
+    # used to drop copies and to find each chunk's last row, and the running
+    # count of needed rows.  The chunk summary below is taken from the same
+    # window output, so both branches read the same shuffle.
     extra = [F.last(c, ignorenulls=True).over(upto).alias(f"_all_{c}") for c in columns]
     if strictly_before:
         extra += [F.last(c, ignorenulls=True).over(before).alias(f"_in_{c}") for c in columns]
-    extra.append(F.lag(order_by).over(in_chunk).alias("_prev"))
-    local = base.select(*base.columns, *extra)
+    extra += [F.lag(order_by).over(in_chunk).alias("_prev"), F.lead(order_by).over(in_chunk).alias("_next")]
+    if needed:
+        extra.append(F.count(needed).over(upto).alias("_needed"))
+    windowed = base.select(*base.columns, *extra)
     own = "_in_" if strictly_before else "_all_"
+
+    local = windowed
     if drop_copies:
         local = local.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(order_by)))
 
-    # Last non-null value of every chunk: the max of (order, value) over the
-    # rows that have one.  It is aggregated map-side, so this exchange moves
-    # one partial row per chunk and task, never the lines themselves.
-    summary = base.groupBy(*keys).agg(
-        *[
-            F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(order_by).alias("o"), F.col(c).alias("v"))))
-            .getField("v")
-            .alias(f"_last_{c}")
-            for c in columns
-        ]
-    )
+    # The last row of a chunk holds the chunk's last non-null values (and its
+    # count of needed rows); carry them across the small table of chunks.
+    summary_cols = [*keys, *[f"_all_{c}" for c in columns], *(["_needed"] if needed else [])]
+    summary = windowed.where(F.col("_next").isNull()).select(*summary_cols)
     earlier = Window.partitionBy(*partition_by).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *keys, *[F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in columns]
+        *keys,
+        *[F.last(f"_all_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in columns],
+        *(["_needed"] if needed else []),
     )
+    if needed:
+        carry = carry.where(F.col("_needed") > 0).drop("_needed")
 
     joined = local.join(carry, keys, "left")
     filled = [F.coalesce(F.col(f"{own}{c}"), F.col(f"_carry_{c}")).alias(c) for c in columns]

@@ -62,7 +62,8 @@ def filled_markers(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT, *, k
         marked = marked.where(F.col("reg_number").isNotNull() | F.col("date").isNotNull() | eligible).select(
             "report_id", "line_no", F.when(eligible, F.col("line")).alias("line"), "reg_number", "date"
         )
-    return forward_fill(marked, ["reg_number", "date"], chunk_width=layout.chunk_width)
+    needed = None if keep_all else "line"
+    return forward_fill(marked, ["reg_number", "date"], chunk_width=layout.chunk_width, needed=needed)
 
 
 def placed_totals(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:

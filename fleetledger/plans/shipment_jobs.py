@@ -77,7 +77,7 @@ def shipments_by_vehicle_day(spark: SparkSession, data_dir: str) -> DataFrame:
         reg.alias("reg_number"),
         date.alias("date"),
     ).where(F.col("ship_line").isNotNull() | F.col("reg_number").isNotNull() | F.col("date").isNotNull())
-    filled = forward_fill(rows, ["reg_number", "date"], strictly_before=True)
+    filled = forward_fill(rows, ["reg_number", "date"], strictly_before=True, needed="ship_line")
     found = filled.where(F.col("ship_line").isNotNull()).select(
         "report_id", "line_no", "reg_number", "date", S.shipment_fields("ship_line").alias("_fields")
     )
