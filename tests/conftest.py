@@ -1,28 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB comparison helpers."""
+"""Shared fixture: one local Spark session for all tests."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from fleetledger.session import build_session
 
-TABLES = ("report_lines", "wide_lines", "pdf_pages", "report_files")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str) -> str:
-    return os.path.join(data_root(), sf)
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -36,41 +22,3 @@ def spark() -> SparkSession:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetledger-ckpt-"))
     yield session
     session.stop()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, (dt.datetime, dt.date)):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def normalize(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=repr)
-
-
-def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def assert_same(df, sql: str, folder: str) -> None:
-    cols, expected = duck_rows(sql, folder)
-    got = df.collect()
-    assert df.columns == cols, (df.columns, cols)
-    g, e = normalize(got), normalize(expected)
-    assert len(g) == len(e), (len(g), len(e))
-    for a, b in zip(g, e):
-        assert a == b, (a, b)

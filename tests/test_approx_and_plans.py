@@ -12,7 +12,7 @@ from fleetledger.plans import jobs
 from fleetledger.plans.records import build_records
 from fleetledger.sources import tables
 
-from conftest import sf_dir
+from support import sf_dir
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,7 @@ from fleetledger.sinks.files import read_csv_text, write_csv
 from fleetledger.streaming import arrivals as A
 from fleetledger.streaming import shipments as SS
 
-from conftest import sf_dir
+from support import sf_dir
 from test_report_rules import EDGE, SAMPLE, report
 
 

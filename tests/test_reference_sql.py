@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from fleetledger.plans import jobs, oracle
+from fleetledger.plans import jobs, oracle, shipment_jobs, stream_jobs
 
-from conftest import assert_same, sf_dir
+from support import assert_same, sf_dir
 
 # Jobs whose function name differs from the name of their reference SQL.
 ALIASES = {"forward_fill": "forward_fill_markers", "process_reports": "report_records"}
 
 
 def job_for(name: str):
-    return getattr(jobs, ALIASES.get(name, name))
+    name = ALIASES.get(name, name)
+    for module in (jobs, shipment_jobs, stream_jobs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
