@@ -50,9 +50,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Every shipment row holds a 15-digit shipment number; this cheap linear test
+# runs first so the full pattern only sees lines that can match.
+_NUMBER_RUN = r"(?U)\d{15}"
+
+
 def has_shipment(line) -> Column:
     """True when the line contains a shipment row anywhere."""
-    return _col(line).rlike(_UNICODE + SHIPMENT_PATTERN)
+    c = _col(line)
+    return c.rlike(_NUMBER_RUN) & c.rlike(_UNICODE + SHIPMENT_PATTERN)
 
 
 def shipment_fields(line) -> Column:

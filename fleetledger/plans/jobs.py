@@ -20,7 +20,7 @@ from fleetledger.operators import reports as R
 from fleetledger.plans import bundle as B
 from fleetledger.plans import records as REC
 from fleetledger.session import run_folder
-from fleetledger.sinks.files import read_by_report, write_by_report
+from fleetledger.sinks.files import read_by_report, stage, write_by_report
 from fleetledger.sources import tables
 
 CHECK_SCHEMA = StructType(
@@ -46,6 +46,12 @@ def _records(spark: SparkSession, data_dir: str, layout: ReportLayout = DEFAULT_
     return REC.build_records(_lines(spark, data_dir), layout).records
 
 
+def _staged_records(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Records written once for jobs that read them in several branches
+    (label sets, sums, withheld checks of grids and calendars)."""
+    return stage(spark, _records(spark, data_dir), run_folder(spark, f"stage/{job}"))
+
+
 # --- line-level steps -------------------------------------------------------
 
 
@@ -204,38 +210,38 @@ def vehicle_day_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mpal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.mpal_matrix(_records(spark, data_dir))
+    return R.mpal_matrix(_staged_records(spark, data_dir, "mpal_matrix"))
 
 
 def stops_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.stops_matrix(_records(spark, data_dir))
+    return R.stops_matrix(_staged_records(spark, data_dir, "stops_matrix"))
 
 
 def count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.count_matrix(_records(spark, data_dir))
+    return R.count_matrix(_staged_records(spark, data_dir, "count_matrix"))
 
 
 def completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check table of every report, written per report and returned as written."""
     out = run_folder(spark, "completeness_check")
-    write_by_report(R.completeness_check(_records(spark, data_dir)), out)
+    write_by_report(R.completeness_check(_staged_records(spark, data_dir, "completeness_check")), out)
     return read_by_report(spark, out, CHECK_SCHEMA)
 
 
 def count_color(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.count_colors(R.completeness_check(_records(spark, data_dir)))
+    return R.count_colors(R.completeness_check(_staged_records(spark, data_dir, "count_color")))
 
 
 def missing_vehicle_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.missing_vehicle_days(_records(spark, data_dir))
+    return R.missing_vehicle_days(_staged_records(spark, data_dir, "missing_vehicle_days"))
 
 
 def completeness_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.completeness_rate(R.completeness_check(_records(spark, data_dir)))
+    return R.completeness_rate(R.completeness_check(_staged_records(spark, data_dir, "completeness_rate")))
 
 
 def calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.calendar_fill(R.stops_matrix(_records(spark, data_dir)), CALENDAR_START, CALENDAR_END)
+    return R.calendar_fill(R.stops_matrix(_staged_records(spark, data_dir, "calendar_fill")), CALENDAR_START, CALENDAR_END)
 
 
 def daily_fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +261,7 @@ def late_section_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def idle_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.idle_report_days(_records(spark, data_dir))
+    return R.idle_report_days(_staged_records(spark, data_dir, "idle_report_days"))
 
 
 def month_fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +277,7 @@ def parse_report_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.day_first_stops(_records(spark, data_dir))
+    return R.day_first_stops(_staged_records(spark, data_dir, "day_first_dates"))
 
 
 def vehicle_month_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +298,7 @@ def mpal_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     The width is one number brought to the driver; the spreading itself is a
     per-row generator.
     """
-    records = _records(spark, data_dir)
+    records = _staged_records(spark, data_dir, "mpal_columns")
     width = R.daily_total_count(records).agg(F.max("n_totals")).first()[0] or 0
     return R.mpal_columns(R.daily_mpal_list(records), width)
 

@@ -23,9 +23,15 @@ def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def write_by_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``report_id``; only its reports' partitions
-    are replaced."""
+    are replaced.
+
+    The rebalance hint gathers each report into one writer task, so a report
+    gets one file, while adaptive execution splits a dominant report across
+    tasks and packs small ones together.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "report_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_id")
         .format(fmt)
@@ -37,3 +43,14 @@ def read_by_report(spark: SparkSession, path: str, schema: StructType, fmt: str
     """Read a dataset written by ``write_by_report``; ``schema`` names
     ``report_id`` as text so partition values are never reinterpreted."""
     return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
+
+
+def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and return the written table.
+
+    Used where a job reads the same intermediate table in several branches:
+    the branches then scan the written table instead of each recomputing its
+    lineage, and a lost executor only repeats work after this point.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
