@@ -55,22 +55,50 @@ def _col(c) -> Column:
 _NUMBER_RUN = r"(?U)\d{15}"
 
 
+def may_hold_shipment(line) -> Column:
+    """Cheap necessary condition: the line holds a run of 15 digits."""
+    return _col(line).rlike(_NUMBER_RUN)
+
+
 def has_shipment(line) -> Column:
     """True when the line contains a shipment row anywhere."""
     c = _col(line)
-    return c.rlike(_NUMBER_RUN) & c.rlike(_UNICODE + SHIPMENT_PATTERN)
+    return may_hold_shipment(c) & c.rlike(_UNICODE + SHIPMENT_PATTERN)
 
 
-def shipment_fields(line) -> Column:
-    """Array of the 15 group texts of the first match ('' for an unmatched group).
+def shipment_text(line) -> Column:
+    """The 15 group texts of the first match joined by a separator ('' for an
+    unmatched group); the line itself when it holds no shipment row; null
+    when it cannot hold one.
 
     The pattern runs once per line: the leftmost match is found by a lazy
     prefix and the rest of the line is absorbed, so every group is copied in
-    a single replacement.  Only meaningful for lines where ``has_shipment``.
+    a single replacement.  A match always drops the ``/`` between the
+    weights, which no group can hold, so the result differs from the line
+    exactly when the line holds a shipment row.
     """
     pattern = f"(?Us)^.*?{SHIPMENT_PATTERN}.*$"
     replacement = _SEP.join(f"${i}" for i in range(1, len(SHIPMENT_FIELDS) + 1))
-    return F.split(F.regexp_replace(_col(line), F.lit(pattern), F.lit(replacement)), _SEP, -1)
+    c = _col(line)
+    return F.when(may_hold_shipment(c), F.regexp_replace(c, F.lit(pattern), F.lit(replacement)))
+
+
+def matched_text(text, line) -> Column:
+    """True when ``shipment_text`` found a shipment row in ``line``."""
+    return _col(text).isNotNull() & (_col(text) != _col(line))
+
+
+def shipment_fields(line) -> Column:
+    """Array of the 15 group texts of the first match ('' for an unmatched group).
+
+    Only meaningful for lines where ``has_shipment``.
+    """
+    return F.split(shipment_text(line), _SEP, -1)
+
+
+def split_text(text) -> Column:
+    """The joined group texts of ``shipment_text`` as an array."""
+    return F.split(_col(text), _SEP, -1)
 
 
 def field_columns(fields) -> list[Column]:

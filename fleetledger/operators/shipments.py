@@ -27,9 +27,22 @@ def extract_shipments(lines: DataFrame, keys: list[str]) -> DataFrame:
 
     ``keys`` are the columns that identify a line and are kept in front.
     """
-    # The array is projected first so the pattern runs once per line.
-    matched = lines.where(S.has_shipment("line")).select(*keys, S.shipment_fields("line").alias("_fields"))
-    return matched.select(*keys, *S.field_columns("_fields"))
+    candidates = lines.where(S.may_hold_shipment("line"))
+    return fields_of_matches(candidates, keys, "line")
+
+
+def fields_of_matches(lines: DataFrame, keys: list[str], line_col: str) -> DataFrame:
+    """Shipment fields of the rows of ``lines`` whose ``line_col`` holds a
+    shipment row.
+
+    The pattern runs once per line: its result is projected first, and rows
+    without a match are dropped by exploding an empty list rather than by a
+    filter (the optimizer would copy the pattern into a pushed-down filter).
+    """
+    text = lines.select(*keys, F.col(line_col).alias("_line"), S.shipment_text(line_col).alias("_text"))
+    hit = F.when(S.matched_text("_text", "_line"), F.array(S.split_text("_text")))
+    found = text.select(*keys, F.explode(F.coalesce(hit, F.array().cast("array<array<string>>"))).alias("_fields"))
+    return found.select(*keys, *S.field_columns("_fields"))
 
 
 def route_totals(shipments: DataFrame) -> DataFrame:
@@ -59,9 +72,9 @@ def parse_audit(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_pages"),
         F.count(F.when(F.col("text").isNull(), 1)).alias("n_null_pages"),
     )
-    lines = pages_to_lines(pages)
+    lines = pages_to_lines(pages).select("report_id", "line", S.shipment_text("line").alias("_text"))
     cand = T.shipment_candidate("line")
-    hit = S.has_shipment("line")
+    hit = S.matched_text("_text", "line")
     line_stats = lines.groupBy("report_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(cand, 1)).alias("n_candidates"),

@@ -55,8 +55,8 @@ def write_shipments_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipment fields of report lines that hold a shipment row."""
-    lines = tables.report_lines(spark, data_dir).where(S.has_shipment("line"))
-    return SH.extract_shipments(REC.distinct_lines(lines), ["report_id", "line_no"])
+    lines = tables.report_lines(spark, data_dir).where(S.may_hold_shipment("line"))
+    return SH.fields_of_matches(REC.distinct_lines(lines), ["report_id", "line_no"], "line")
 
 
 def shipments_by_vehicle_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,21 +67,18 @@ def shipments_by_vehicle_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = tables.report_lines(spark, data_dir).where(F.col("line").isNotNull())
     marker = T.is_marker_line("line", DEFAULT_LAYOUT)
-    ship = S.has_shipment("line")
     reg = F.when(marker, T.vehicle_key("line"))
     date = F.when(marker, T.section_date("line"))
     rows = lines.select(
         "report_id",
         "line_no",
-        F.when(ship, F.col("line")).alias("ship_line"),
+        F.when(S.may_hold_shipment("line"), F.col("line")).alias("ship_line"),
         reg.alias("reg_number"),
         date.alias("date"),
     ).where(F.col("ship_line").isNotNull() | F.col("reg_number").isNotNull() | F.col("date").isNotNull())
     filled = forward_fill(rows, ["reg_number", "date"], strictly_before=True, needed="ship_line")
-    found = filled.where(F.col("ship_line").isNotNull()).select(
-        "report_id", "line_no", "reg_number", "date", S.shipment_fields("ship_line").alias("_fields")
-    )
-    return found.select("report_id", "line_no", "reg_number", "date", *S.field_columns("_fields"))
+    candidates = filled.where(F.col("ship_line").isNotNull())
+    return SH.fields_of_matches(candidates, ["report_id", "line_no", "reg_number", "date"], "ship_line")
 
 
 def shipment_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
