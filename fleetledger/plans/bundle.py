@@ -122,21 +122,29 @@ def write_bundle(spark: SparkSession, result: RecordSet, out_dir: str, *, on_err
     records = read_by_report(spark, f"{out_dir}/records", RECORD_SCHEMA)
     # Width of the per-day sheet: one number brought to the driver.
     width = R.daily_total_count(records).agg(F.max("n_totals")).first()[0] or 0
-    for sheet, table in sheet_tables(records, width).items():
-        write_by_report(table, f"{out_dir}/{sheet}")
+    tables = [t.withColumn("sheet", F.lit(name)) for name, t in sheet_tables(records, width).items()]
+    sheets = tables[0]
+    for t in tables[1:]:
+        sheets = sheets.unionByName(t)
+    # One write job for all five sheets: ``sheets/sheet=<name>`` is the
+    # dataset of one sheet, partitioned by report below it.
+    write_by_report(sheets, sheet_root(out_dir), extra_partitions=("sheet",))
     return records
 
 
+def sheet_root(out_dir: str) -> str:
+    return f"{out_dir}/sheets"
+
+
+def read_sheet(spark: SparkSession, out_dir: str, sheet: str) -> DataFrame:
+    """One sheet of a written bundle (``report_id, reg_number, date, slot, value``)."""
+    return read_by_report(spark, f"{sheet_root(out_dir)}/sheet={sheet}", SHEET_SCHEMA)
+
+
 def read_bundle(spark: SparkSession, out_dir: str) -> DataFrame:
     """All five sheets of a written bundle in one long table."""
-    parts = [
-        read_by_report(spark, f"{out_dir}/{sheet}", SHEET_SCHEMA).withColumn("sheet", F.lit(sheet))
-        for sheet in SHEETS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*BUNDLE_COLUMNS)
+    schema = StructType([*SHEET_SCHEMA.fields, StructField("sheet", StringType())])
+    return read_by_report(spark, sheet_root(out_dir), schema).select(*BUNDLE_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -21,19 +21,20 @@ def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
 
 
-def write_by_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``report_id``; only its reports' partitions
-    are replaced.
+def write_by_report(df: DataFrame, path: str, fmt: str = "parquet", extra_partitions: tuple[str, ...] = ()) -> None:
+    """Write ``df`` partitioned by ``extra_partitions`` then ``report_id``;
+    only the partitions present in ``df`` are replaced.
 
-    The rebalance hint gathers each report into one writer task, so a report
+    The rebalance hint gathers each partition into one writer task, so it
     gets one file, while adaptive execution splits a dominant report across
     tasks and packs small ones together.
     """
+    keys = [*extra_partitions, "report_id"]
     (
-        df.hint("rebalance", "report_id")
+        df.hint("rebalance", *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_id")
+        .partitionBy(*keys)
         .format(fmt)
         .save(path)
     )
