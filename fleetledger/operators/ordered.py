@@ -116,3 +116,37 @@ def keep_first(
     if copies_col:
         cols.append(copies_col)
     return out.select(*cols)
+
+
+def positions(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    *,
+    name: str = "pos",
+) -> DataFrame:
+    """Add the 1-based position of each row within its ``partition_by`` group,
+    ascending by ``order_by`` (which should make rows unique in a group).
+
+    A window partitioned by the group would rank a huge group in one task.
+    Instead the rows are range-partitioned on ``(partition_by, order_by)``
+    (boundaries from a sample, so a big group spreads over many tasks) and
+    sorted; every task numbers its rows in that order, a small table of row
+    counts per task and group gives each task's offset within the group, and
+    the position is ``offset + index within the task``.
+    """
+    keys = [*partition_by, *order_by]
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    numbered = ordered.select(
+        *df.columns, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")
+    )
+    counts = numbered.groupBy("_part", *partition_by).agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy(*partition_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_part", *partition_by, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    return numbered.join(offsets, ["_part", *partition_by]).select(
+        *df.columns, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int").alias(name)
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions import dates as D
 from fleetledger.functions import measures as M
+from fleetledger.operators.ordered import positions
 
 KEY = ["report_id", "reg_number", "date"]
 
@@ -311,11 +312,13 @@ def top_vehicles_by_mpal(summary: DataFrame, k: int = 3) -> DataFrame:
 
 
 def order_report(summary: DataFrame) -> DataFrame:
-    """Display position of each vehicle in ascending code-point order."""
-    w = Window.partitionBy("report_id").orderBy(F.col("reg_number").asc())
-    return summary.select(
-        "report_id", F.row_number().over(w).cast("int").alias("pos"), "reg_number", "mpal", "stops"
-    )
+    """Display position of each vehicle in ascending code-point order.
+
+    Positions come from a range-partitioned sort, so a report with a very
+    large fleet is ranked by many tasks.
+    """
+    ranked = positions(summary, ["report_id"], ["reg_number"], name="pos")
+    return ranked.select("report_id", "pos", "reg_number", "mpal", "stops")
 
 
 def mpal_columns(daily: DataFrame, width: int) -> DataFrame:

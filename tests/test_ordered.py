@@ -73,3 +73,24 @@ def test_keep_first_matches_brute_force(spark):
             first[k] = (ln, pay)
     assert {(r.report_id, r.key): (r.line_no, r.payload) for r in got} == first
     assert {(r.report_id, r.key): r.n for r in got} == count
+
+
+def test_positions_match_brute_force(spark):
+    from fleetledger.operators.ordered import positions
+
+    rnd = random.Random(7)
+    # One dominant group plus small ones, with odd keys (leading space, case).
+    rows = [("big", f"k{i:05d}") for i in rnd.sample(range(100000), 3000)]
+    rows += [(f"r{g}", k) for g in range(20) for k in {" a", "A", "a", f"z{g}", "Ż"}]
+    df = spark.createDataFrame(rows, "report_id string, reg_number string").repartition(6)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {(r.report_id, r.reg_number): r.pos for r in positions(df, ["report_id"], ["reg_number"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    expected = {}
+    for rep in {r[0] for r in rows}:
+        keys = sorted(k for r, k in rows if r == rep)
+        expected.update({(rep, k): i + 1 for i, k in enumerate(keys)})
+    assert got == expected
