@@ -40,6 +40,7 @@ from fleetledger.operators import reports as R
 from fleetledger.plans import bundle as B
 from fleetledger.plans.records import build_records
 from fleetledger.sinks.files import read_by_report, write_by_report
+from fleetledger.sources.csv_reports import read_report_csv
 
 ARRIVAL_SCHEMA = StructType(
     [
@@ -71,7 +72,8 @@ COUNT_SCHEMA = StructType(
     [StructField("day", DateType()), StructField("status", StringType()), StructField("n_files", LongType())]
 )
 
-# Loads the ordered lines of the given reports (a one-column report_id frame).
+# Loads the ordered lines of the given reports: a frame of ``report_id`` and
+# ``path`` (the latest arrived file of each accepted report in the batch).
 LineLoader = Callable[[DataFrame], DataFrame]
 
 
@@ -123,10 +125,11 @@ class ArrivalProcessor:
         if _written(spark, self.outcome_path(epoch_id)):
             return  # this batch was completed before a restart
         arrivals = batch.select(*ARRIVAL_SCHEMA.fieldNames())
+        latest = F.max(F.struct("arrived_at", "file_id", "path")).getField("path")
         accepted = (
             arrivals.where(MF.is_report_file("file_name") & (F.col("size_bytes") > 0))
-            .select(MF.named_report("file_name").alias("report_id"))
-            .distinct()
+            .groupBy(MF.named_report("file_name").alias("report_id"))
+            .agg(latest.alias("path"))
         )
         lines = self.load_lines(accepted)
         result = build_records(lines, self.layout)
@@ -143,6 +146,27 @@ class ArrivalProcessor:
         outcomes.write.mode("overwrite").parquet(self.outcome_path(epoch_id))
 
 
+def csv_folder_loader(spark: SparkSession, root: str, width: int = 1) -> LineLoader:
+    """Content loader reading the arrived report CSV files themselves.
+
+    Arrival paths are relative to ``root``.  The batch's paths are the file
+    list Spark reads (file listing always happens on the driver); the files
+    are then read, split and numbered by executors like any CSV input.
+    Files of the wrong width are left out, so their arrivals come out empty.
+    Spark's file sources skip names starting with ``_`` or ``.`` as hidden
+    files, so such arrivals also come out empty with this loader.
+    """
+    def load(accepted: DataFrame) -> DataFrame:
+        paths = [f"{root.rstrip('/')}/{r.path}" for r in accepted.select("path").collect()]
+        schema = "report_id string, line_no bigint, line string"
+        if not paths:
+            return spark.createDataFrame([], schema)
+        lines = read_report_csv(spark, paths, width=width).lines
+        return lines.withColumn("report_id", F.regexp_replace("report_id", r"^_+", ""))
+
+    return load
+
+
 def _written(spark: SparkSession, path: str) -> bool:
     """True when a complete dataset (with its ``_SUCCESS`` marker) exists."""
     jvm = spark.sparkContext._jvm

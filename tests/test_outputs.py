@@ -96,3 +96,48 @@ def test_shipment_stream_restart(spark):
     n = SS.read_shipments(spark, out).count()
     SS.run_shipment_stream(pages(), out).awaitTermination()
     assert SS.read_shipments(spark, out).count() == n > 0
+
+
+def test_arrivals_from_csv_files(spark):
+    import datetime as dt
+
+    root = tempfile.mkdtemp(prefix="inbox-root-")
+    os.makedirs(os.path.join(root, "input"))
+
+    def put(name, text):
+        with open(os.path.join(root, "input", name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+
+    good = "A\n" + "".join(f'"{ln}"\n' for ln in EDGE)
+    bad = "A\n" + "".join(f'"{ln}"\n' for ln in SAMPLE + ["Razem abc 0 1 / 1 2"])
+    put("2025_03_a.csv", good)
+    put("2025_03_b.csv", bad)
+    put("notes.txt", "x")
+    put("2025_03_empty.csv", "")
+    t = dt.datetime(2025, 4, 2, 8, 0)
+    rows = [
+        (1, "input/2025_03_a.csv", "2025_03_a.csv", len(good), t),
+        (2, "input/2025_03_b.csv", "2025_03_b.csv", len(bad), t),
+        (3, "input/notes.txt", "notes.txt", 1, t),
+        (4, "input/2025_03_empty.csv", "2025_03_empty.csv", 0, t),
+        (5, "input/2025_03_a.csv", "2025_03_a.csv", len(good), t + dt.timedelta(days=1)),
+    ]
+    log = tempfile.mkdtemp(prefix="arrival-log-")
+    spark.createDataFrame(rows, A.ARRIVAL_SCHEMA).write.mode("overwrite").parquet(os.path.join(log, "log"))
+    out = tempfile.mkdtemp(prefix="arrivals-csv-")
+    stream = A.arrival_stream(spark, os.path.join(log, "log"))
+    A.run_arrivals(spark, stream, A.csv_folder_loader(spark, root), out).awaitTermination()
+    got = sorted((r.file_id, r.report_id, r.status) for r in A.read_outcomes(spark, out).collect())
+    assert got == [
+        (1, "2025_03_a", "processed"),
+        (2, "2025_03_b", "failed"),
+        (3, None, "not_csv"),
+        (4, "2025_03_empty", "empty"),
+        (5, "2025_03_a", "processed"),
+    ]
+    summary = sorted((r.report_id, r.reg_number, r.mpal, r.stops) for r in A.read_vehicle_summary(spark, out).collect())
+    assert summary == [
+        ("2025_03_a", "AA100", 19.5, 6),
+        ("2025_03_a", "BB200", 15.0, 15),
+        ("2025_03_a", "Suma Razem 99", 1.5, 1),
+    ]
