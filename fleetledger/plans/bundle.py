@@ -29,8 +29,9 @@ from pyspark.sql.types import (
 
 from fleetledger.functions import measures as M
 from fleetledger.operators import reports as R
-from fleetledger.plans.records import RecordSet
-from fleetledger.sinks.files import read_by_report, write_by_report
+from fleetledger.plans.records import RecordSet, records_from_kept
+from fleetledger.session import run_folder
+from fleetledger.sinks.files import read_by_report, stage, write_by_report
 
 SHEETS = ("mpal_stop", "mpal", "mpal-perday", "stops", "del_rec")
 
@@ -111,6 +112,10 @@ def write_bundle(spark: SparkSession, result: RecordSet, out_dir: str, *, on_err
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError(f"unknown on_error {on_error!r}")
+    # Rejects, the withheld check and the records all read the kept totals;
+    # writing them once keeps the line pipeline from running per output.
+    kept = stage(spark, result.kept, run_folder(spark, "stage/kept"))
+    result = records_from_kept(kept)
     if on_error == "fail":
         if result.rejects.limit(1).count() > 0:
             raise RejectedReports("some kept totals have measures that do not parse")

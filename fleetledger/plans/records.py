@@ -119,7 +119,12 @@ class RecordSet:
 
 
 def build_records(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> RecordSet:
-    kept = kept_totals(lines, layout)
+    return records_from_kept(kept_totals(lines, layout))
+
+
+def records_from_kept(kept: DataFrame) -> RecordSet:
+    """Rejects, withheld reports and records of a table of kept totals
+    (as made by ``kept_totals``, possibly written and read back)."""
     rejects = kept.where(F.col("reason").isNotNull()).select("report_id", "line_no", "line", "reason")
     withheld = rejects.select("report_id").distinct()
     # The withheld side is tiny; adaptive execution broadcasts it once its
