@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from fleetledger.functions import measures as M
 from fleetledger.functions import shipments as S
 from fleetledger.functions import text as T
 from fleetledger.layout import DEFAULT_LAYOUT
@@ -91,3 +92,37 @@ def shipment_number_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.parse_audit(tables.pdf_pages(spark, data_dir))
+
+
+def shipment_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report, vehicle and date text: the shipment rows found in the
+    report's text against the report's kept totals.
+
+    ``n_shipments`` and ``shipment_mpal`` come from the shipment rows of the
+    vehicle-day section (decimal-comma quantities summed exactly);
+    ``n_totals`` and ``total_mpal`` from its validated records.  A side with
+    nothing gives 0 and null sums; ``mpal_gap`` is total minus shipments when
+    both exist.  Withheld reports contribute no totals.
+    """
+    ships = shipments_by_vehicle_day(spark, data_dir).where(
+        F.col("reg_number").isNotNull() & F.col("date").isNotNull()
+    )
+    qty = F.replace(F.col("mpal"), F.lit(","), F.lit(".")).try_cast(M.MPAL_DECIMAL)
+    ship_sums = ships.groupBy("report_id", "reg_number", "date").agg(
+        F.count(F.lit(1)).alias("n_shipments"), F.sum(qty).alias("shipment_mpal")
+    )
+    records = REC.build_records(tables.report_lines(spark, data_dir)).records
+    total_sums = records.groupBy("report_id", "reg_number", "date").agg(
+        F.count(F.lit(1)).alias("n_totals"), F.sum("mpal").alias("total_mpal")
+    )
+    both = ship_sums.join(total_sums, ["report_id", "reg_number", "date"], "full")
+    return both.select(
+        "report_id",
+        "reg_number",
+        "date",
+        F.coalesce("n_shipments", F.lit(0)).cast("bigint").alias("n_shipments"),
+        F.col("shipment_mpal").cast("double").alias("shipment_mpal"),
+        F.coalesce("n_totals", F.lit(0)).cast("bigint").alias("n_totals"),
+        F.col("total_mpal").cast("double").alias("total_mpal"),
+        (F.col("total_mpal") - F.col("shipment_mpal")).cast("double").alias("mpal_gap"),
+    )
