@@ -33,6 +33,7 @@ def test_positions_across_many_blocks(spark):
 
 
 def test_wrong_width_rejects_whole_file(spark):
+    # Made-up files; bad.csv is deliberately malformed (a two-field record).
     folder = tempfile.mkdtemp(prefix="csv-width-")
     write(folder, "good.csv", 'A\n"one"\n"two"\n')
     write(folder, "bad.csv", 'A\n"one"\n"two","three"\n"four"\n')

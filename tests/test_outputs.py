@@ -99,6 +99,7 @@ def test_shipment_stream_restart(spark):
 
 
 def test_arrivals_from_csv_files(spark):
+    # Made-up arrivals and report files; 2025_03_b.csv holds a corrupted total.
     import datetime as dt
 
     root = tempfile.mkdtemp(prefix="inbox-root-")

@@ -17,6 +17,8 @@ from fleetledger.layout import DEFAULT_LAYOUT
 from fleetledger.operators import reports as R
 from fleetledger.plans.records import build_records, kept_totals
 
+# Report lines below are made up for these tests, including the malformed
+# totals used to trigger withholding.
 SAMPLE = [
     "Nr rej. TK1503U",
     "Data 03-03-25 KM Stopy KM+Stopy+Dodatki Stawka Wartość",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from fleetledger.functions.shipments import SHIPMENT_FIELDS
 from fleetledger.operators.shipments import extract_shipments, pages_to_lines
 
+# Shipment rows here are made up for the tests.
 BASE = "25100 Kielce 26600 Radom Magazyn 123456789012345 2,5 78 A1 3 450,5 / 520,0 1 120,50 10 4010"
 
 
