@@ -26,12 +26,18 @@ LENGTH = 400
 ANCHOR_BYTES = 200
 # Text that one suffix array holds, on average.
 SORTED_BYTES = 2_000_000
+COLUMNS = ("anchor", "piece", "first", "last", "times")
 PLACE = 20  # low bits of an anchor's hash that give way to its place
 
 
 def find_anchors(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
     """For each run of string starts with one anchor: its hash, the hash of the
-    text that these strings cover, and the first and last start."""
+    text that these strings cover, the first and last start, and ``times`` 1.
+
+    Text that repeats itself at short distance has the same run over and over.
+    Such runs are known to be repeats: one of them stands for all, with their
+    number as ``times``, and joined ranges that cover them follow with 0.
+    """
     run = min(ANCHOR_BYTES, length)
     found = []
     step = SLAB_BYTES // 2  # places within a slab fit into PLACE bits
@@ -50,12 +56,21 @@ def find_anchors(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
         covered = window_hashes(part, last - first + length, first)
         piece = mix(covered + mix((at[first] - first).astype(U64)))
         found.append((hashes[at[first]], piece, first + base, last + base))
-    names = ("anchor", "piece", "first", "last")
-    return dict(zip(names, (np.concatenate(c) for c in zip(*found)))) if found else dict.fromkeys(names, np.zeros(0, U64))
+    if not found:
+        return dict.fromkeys(COLUMNS, np.zeros(0, U64))
+    anchor, piece, first, last = (np.concatenate(c) for c in zip(*found))
+    _, one, group, times = np.unique(anchor ^ mix(piece), return_index=True, return_inverse=True, return_counts=True)
+    known = times[group] > 1
+    start, stop = first[known], last[known]
+    opens = np.flatnonzero(np.r_[True, start[1:] > stop[:-1] + 1][: len(start)])
+    start, stop = start[opens], np.maximum.reduceat(stop, opens) if len(opens) else stop
+    name = mix(start.astype(U64) + anchor[:1])  # of no use but to deal the ranges out
+    parts = (anchor[one], name), (piece[one], name), (first[one], start), (last[one], stop), (times, np.zeros(len(start), int))
+    return dict(zip(COLUMNS, map(np.concatenate, parts)))
 
 
 def _anchors(text: Column, length: int) -> Column:
-    kind = "array<struct<anchor: bigint, piece: bigint, first: int, last: int>>"
+    kind = "array<struct<anchor: bigint, piece: bigint, first: int, last: int, times: int>>"
 
     @F.arrow_udf(kind)
     def anchors(texts: pa.Array) -> pa.Array:
@@ -63,9 +78,9 @@ def _anchors(text: Column, length: int) -> Column:
         offsets = np.cumsum([0, *(len(e["anchor"]) for e in each)])
         columns = [
             pa.array(np.concatenate([e[name] for e in each]).astype(U64).view(np.int64).astype(dtype))
-            for name, dtype in (("anchor", np.int64), ("piece", np.int64), ("first", np.int32), ("last", np.int32))
+            for name, dtype in (("anchor", np.int64), ("piece", np.int64), ("first", np.int32), ("last", np.int32), ("times", np.int32))
         ]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, ["anchor", "piece", "first", "last"]))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, list(COLUMNS)))
 
     return anchors(text)
 
@@ -105,11 +120,11 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     same_anchor = Window.partitionBy("anchor")
     same_piece = Window.partitionBy("anchor", "piece")
     counted = (
-        anchors.withColumn("copies", F.count("*").over(same_piece))
+        anchors.withColumn("copies", F.sum("times").over(same_piece))
         .withColumn("nth", F.row_number().over(same_piece.orderBy("doc_id", "text_key", "first")))
-        .withColumn("with_anchor", F.count("*").over(same_anchor))
-        .filter("with_anchor > 1")
+        .withColumn("with_anchor", F.sum("times").over(same_anchor))
         .withColumn("sorts", F.expr("nth = 1 and copies < with_anchor"))
+        .withColumn("copies", F.expr("if(times = 0, 2, copies)"))
         .filter("sorts or copies > 1")
     )
     counted = checkpointed(counted.select("doc_id", "text_key", "anchor", "first", "last", "copies", "sorts"))
