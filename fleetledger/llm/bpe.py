@@ -36,7 +36,7 @@ PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # What a worker keeps at most: encoded pieces, states, and compared token pairs.
-KEPT_PIECES, KEPT_STATES, KEPT_PAIRS = 600_000, 50_000, 500_000
+KEPT_PIECES, KEPT_STATES, KEPT_PAIRS = 800_000, 30_000, 600_000
 DECODE_TOKENS = 65_536
 
 
@@ -64,9 +64,11 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        self.beginnings = {t[:n] for t in ranks for n in range(1, len(t))}
+        # Tokens and their beginnings: id (-1 for none), and whether longer tokens begin so.
+        beginnings = {t[:n] for t in ranks for n in range(1, len(t))}
+        self.parts = {p: (ranks.get(p, -1), p in beginnings) for p in beginnings | ranks.keys()}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.start = _State(-1, b"", [], [1], [0])
         self.states = {(-1, b""): self.start}
 
@@ -95,17 +97,18 @@ class Transducer:
         """Whether no merge joins the two tokens: one would need a pair at their
         border that ranks before the merges which take its parts up (a merge
         further left goes first among equals)."""
-        known = self.fits.get((first, second))
-        if known is None:
-            known = first < 0 or not any(
-                (rank := self.ranks.get(x + y)) is not None and rank < until_x and rank <= until_y
-                for x, until_x in self._edge(first, True)
-                for y, until_y in self._edge(second, False)
-            )
-            if len(self.fits) >= KEPT_PAIRS:
-                self.fits.clear()
-            self.fits[first, second] = known
-        return known
+        fits, rank_of = True, self.ranks.get
+        if first >= 0:
+            starts = self._edge(second, False)
+            for x, until_x in self._edge(first, True):
+                for y, until_y in starts:
+                    rank = rank_of(x + y)
+                    if rank is not None and rank < until_x and rank <= until_y:
+                        fits = False
+        if len(self.fits) >= KEPT_PAIRS:
+            self.fits.clear()
+        self.fits[first << 32 | second] = fits
+        return fits
 
     def _back(self, ends: Sequence[int], at: int) -> list[int]:
         """Tokens from the last final one up to position ``at``."""
@@ -117,36 +120,39 @@ class Transducer:
         out.reverse()
         return out
 
-    def _read(self, state: _State, data: bytes) -> tuple[list[int], list[int], list[int]]:
-        """Reads ``data`` after a state without building others: the tokens
-        that end at each undecided byte, the ways back, the open positions."""
-        ranks, beginnings, fits = self.ranks, self.beginnings, self.fits
+    def _read(self, state: _State, data: bytes) -> tuple[list[int], list[int]]:
+        """Reads ``data`` after a state without building others: the tokens that
+        end at each undecided byte, and the positions that are still open."""
+        parts, fits, before_all = self.parts, self.fits, state.before
         size = len(state.pending)
         data = state.pending + data
-        ends, ways, open_at = list(state.ends), list(state.ways), state.open
+        ends, open_at = state.ends.copy(), state.open
         for size in range(size + 1, len(data) + 1):
             found, still = -1, []
             for start in open_at:
-                part = data[start:size]
-                if found < 0 and (token := ranks.get(part, -1)) >= 0:
-                    before = ends[start - 1] if start else state.before
-                    fit = fits.get((before, token))
+                part = parts.get(data[start:size])
+                if part is None:
+                    continue
+                token, longer = part
+                if found < 0 <= token:
+                    before = ends[start - 1] if start else before_all
+                    fit = fits.get(before << 32 | token)
                     if fit or fit is None and self._may_follow(before, token):
                         found = token
-                        ways.append(ways[start] | 1 << size)
-                if part in beginnings:
+                if longer:
                     still.append(start)
             if found < 0:
                 raise ValueError(f"the vocabulary has no token for byte {data[size - 1]}")
             ends.append(found)
             still.append(size)
             open_at = still
-        return ends, ways, open_at
+        return ends, open_at
 
     def _step(self, state: _State, byte: int) -> tuple[_State, list[int]]:
         """Builds the transition for one byte and, if it is new, its state."""
         data = state.pending + bytes((byte,))
-        ends, ways, open_at = self._read(state, data[-1:])
+        ends, open_at = self._read(state, data[-1:])
+        ways = [*state.ways, state.ways[len(data) - len(self.tokens[ends[-1]])] | 1 << len(data)]
         agreed = -1
         for at in open_at:
             agreed &= ways[at]
@@ -168,7 +174,7 @@ class Transducer:
                 if len(self.states) < KEPT_STATES:
                     state, emitted = self._step(state, byte)
                     out, at = out + emitted, at + 1
-                ends = self._read(state, piece[at:])[0]
+                ends, _ = self._read(state, piece[at:])
                 return out + self._back(ends, len(ends))
             state, emitted = step
             if emitted:
