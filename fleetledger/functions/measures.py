@@ -10,8 +10,8 @@ from pyspark.sql.types import DecimalType
 # are partitioned; results are turned into doubles at the very end.
 MPAL_DECIMAL = DecimalType(38, 12)
 
-_UNSIGNED_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-_UNSIGNED_DIGITS = r"^[0-9]+$"
+_UNSIGNED_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
+_UNSIGNED_DIGITS = r"\A[0-9]+\z"
 
 
 def _col(c) -> Column:

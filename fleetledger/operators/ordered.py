@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetledger.session import checkpointed
+
 _CHUNK = "_chunk"
 
 
@@ -133,13 +135,15 @@ def positions(
     (boundaries from a sample, so a big group spreads over many tasks) and
     sorted; every task numbers its rows in that order, a small table of row
     counts per task and group gives each task's offset within the group, and
-    the position is ``offset + index within the task``.
+    the position is ``offset + index within the task``.  The numbered rows are
+    checkpointed: counts and rows must come from one and the same partitioning.
     """
     keys = [*partition_by, *order_by]
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     numbered = ordered.select(
         *df.columns, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")
     )
+    numbered = checkpointed(numbered)
     counts = numbered.groupBy("_part", *partition_by).agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

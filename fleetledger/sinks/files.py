@@ -12,8 +12,10 @@ from pyspark.sql.types import StructType
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header and no index column; a rerun replaces the folder."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """CSV with a header and no index column; a rerun replaces the folder.
+    Spaces at the edges of a field are kept."""
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

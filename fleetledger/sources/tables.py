@@ -33,7 +33,9 @@ def pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival log of the input folder.  ``arrived_at`` is a UTC wall-clock
-    time; it is published as a timestamp (sessions run in UTC)."""
-    return read_table(spark, data_dir, "report_files").select(
-        "file_id", "path", "file_name", "size_bytes", F.col("arrived_at").cast("timestamp").alias("arrived_at")
-    )
+    time; it is published as that instant, whatever the session's time zone."""
+    files = read_table(spark, data_dir, "report_files")
+    arrived = F.col("arrived_at")
+    if dict(files.dtypes)["arrived_at"] == "timestamp_ntz":
+        arrived = F.concat(arrived.cast("string"), F.lit("Z")).cast("timestamp")
+    return files.select("file_id", "path", "file_name", "size_bytes", arrived.alias("arrived_at"))

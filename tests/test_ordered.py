@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetledger.operators.ordered import forward_fill, keep_first
+from fleetledger.operators.ordered import forward_fill, keep_first, positions
 
 
 def brute_fill(rows, strictly_before=False):
@@ -76,8 +77,6 @@ def test_keep_first_matches_brute_force(spark):
 
 
 def test_positions_match_brute_force(spark):
-    from fleetledger.operators.ordered import positions
-
     rnd = random.Random(7)
     # One dominant group plus small ones, with odd keys (leading space, case).
     rows = [("big", f"k{i:05d}") for i in rnd.sample(range(100000), 3000)]
@@ -94,3 +93,14 @@ def test_positions_match_brute_force(spark):
         keys = sorted(k for r, k in rows if r == rep)
         expected.update({(rep, k): i + 1 for i, k in enumerate(keys)})
     assert got == expected
+
+
+def test_positions_with_payload_over_many_partitions(spark):
+    n = 300_000
+    keys = F.format_string("%07d", F.pmod(F.col("id") * 7919, F.lit(n)))
+    df = spark.range(0, n, 1, 16).select(
+        F.lit("r").alias("report_id"), keys.alias("reg_number"), F.rand(1).alias("mpal"), F.col("id").alias("stops")
+    )
+    out = positions(df, ["report_id"], ["reg_number"])
+    assert out.filter(F.col("pos") != F.col("reg_number").cast("int") + 1).count() == 0
+    assert out.select("pos").distinct().count() == n
