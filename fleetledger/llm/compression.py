@@ -18,10 +18,17 @@ def compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
     )
 
 
-def labelled_sample(docs: DataFrame, label: str, per_label: int, max_chars: int) -> DataFrame:
-    """Up to ``per_label`` different texts of each non-null label, of at most
-    ``max_chars`` characters each: those with the smallest hashes, so that the
-    choice depends on neither ids nor row order."""
-    texts = docs.filter(F.col(label).isNotNull() & (F.length("text") <= max_chars)).select(label, "text", text_key().alias("key"))
-    order = Window.partitionBy(label).orderBy("key", "text")
-    return texts.dropDuplicates([label, "key"]).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_label).drop("key")
+def labelled_sample(docs: DataFrame, labelled: DataFrame, label: str, per_label: int) -> DataFrame:
+    """``rank, text`` and ``label`` of up to ``per_label`` different texts of
+    each label: those with the smallest hashes, so that the choice depends on
+    neither ids nor row order.
+
+    ``labelled`` has the ``text_key`` and the label of the texts to choose from.
+    Only these are sorted; the chosen texts are fetched from ``docs`` afterwards.
+    """
+    order = Window.partitionBy(label).orderBy("text_key")
+    chosen = labelled.filter(F.col(label).isNotNull()).select(label, "text_key").distinct()
+    chosen = chosen.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_label)
+    # At most ``per_label`` short rows for each label.
+    texts = docs.select("text", text_key().alias("text_key")).join(F.broadcast(chosen), "text_key")
+    return texts.dropDuplicates([label, "text_key"]).drop("text_key")

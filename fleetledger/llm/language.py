@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm.compression import compressor, labelled_sample
-from fleetledger.llm.tables import in_fold, read_table
+from fleetledger.llm.tables import in_fold, read_table, text_key
 
 SAMPLE_DOCS = 120  # training texts per language
 SAMPLE_CHARS = 20_000  # longest training text
@@ -38,7 +38,8 @@ def _plain_words(text: str) -> bytes:
 def train_languages(docs: DataFrame) -> dict[str, bytes]:
     """Dictionary of each value of ``lang``, from a bounded sample of ``docs``.
     Null texts and languages teach nothing."""
-    sample = labelled_sample(docs, "lang", SAMPLE_DOCS, SAMPLE_CHARS)
+    labelled = docs.filter(F.length("text") <= SAMPLE_CHARS).select("lang", text_key().alias("text_key"))
+    sample = labelled_sample(docs, labelled, "lang", SAMPLE_DOCS)
     rows = sample.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "text"))).alias("texts")).collect()
     out = {}
     for row in rows:

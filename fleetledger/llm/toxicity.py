@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm.compression import compressor, labelled_sample
-from fleetledger.llm.tables import in_fold, read_table
+from fleetledger.llm.tables import in_fold, read_table, text_key
 
 SAMPLE_DOCS = 4_000  # training texts per class
 SAMPLE_CHARS = 10_000  # longest training text
@@ -95,8 +95,9 @@ def _calibrate(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[np.ndarra
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Model from a bounded sample of labelled texts; None when there are none
     of one class.  Rows without id, text or label teach nothing."""
-    marked = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").filter("toxic in (0, 1)").distinct(), "doc_id")
-    rows = labelled_sample(marked, "toxic", SAMPLE_DOCS, SAMPLE_CHARS).select("toxic", "rank", "text").collect()
+    keys = docs.filter(F.length("text") <= SAMPLE_CHARS).select("doc_id", text_key().alias("text_key"))
+    marked = keys.join(labels.select("doc_id", "toxic").filter("toxic in (0, 1)").distinct(), "doc_id")
+    rows = labelled_sample(docs, marked, "toxic", SAMPLE_DOCS).select("toxic", "rank", "text").collect()
     rows.sort(key=lambda r: (r.toxic, r.rank))
     toxic, ordinary = ([r.text for r in rows if r.toxic == c] for c in (1, 0))
     if not toxic or not ordinary:
