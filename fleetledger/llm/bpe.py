@@ -36,7 +36,7 @@ PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # What a worker keeps at most: encoded pieces, states, and compared token pairs.
-KEPT_PIECES, KEPT_STATES, KEPT_PAIRS = 800_000, 30_000, 600_000
+KEPT_PIECES, KEPT_STATES, KEPT_PAIRS = 800_000, 5_000, 600_000
 DECODE_TOKENS = 65_536
 
 
@@ -64,11 +64,13 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        # Tokens and their beginnings: id (-1 for none), and whether longer tokens begin so.
+        # Tokens and their beginnings: twice the id after this one's (0 for none),
+        # and 1 more where longer tokens begin so.
         beginnings = {t[:n] for t in ranks for n in range(1, len(t))}
-        self.parts = {p: (ranks.get(p, -1), p in beginnings) for p in beginnings | ranks.keys()}
+        self.parts = {p: ranks.get(p, -1) + 1 << 1 | (p in beginnings) for p in beginnings | ranks.keys()}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
         self.fits: dict[int, bool] = {}
+        self.shorter: dict[int, int] = {}
         self.start = _State(-1, b"", [], [1], [0])
         self.states = {(-1, b""): self.start}
 
@@ -97,18 +99,22 @@ class Transducer:
         """Whether no merge joins the two tokens: one would need a pair at their
         border that ranks before the merges which take its parts up (a merge
         further left goes first among equals)."""
-        fits, rank_of = True, self.ranks.get
-        if first >= 0:
-            starts = self._edge(second, False)
-            for x, until_x in self._edge(first, True):
-                for y, until_y in starts:
-                    rank = rank_of(x + y)
-                    if rank is not None and rank < until_x and rank <= until_y:
-                        fits = False
-        if len(self.fits) >= KEPT_PAIRS:
-            self.fits.clear()
-        self.fits[first << 32 | second] = fits
-        return fits
+        key = first << 32 | second
+        known = self.fits.get(key)
+        if known is None:
+            if len(self.fits) >= KEPT_PAIRS:
+                self.fits.clear()
+            known = self.fits[key] = first < 0 or self._unmerged(first, second)
+        return known
+
+    def _unmerged(self, first: int, second: int) -> bool:
+        starts, rank_of = self._edge(second, False), self.ranks.get
+        for x, until_x in self._edge(first, True):
+            for y, until_y in starts:
+                rank = rank_of(x + y)
+                if rank is not None and rank < until_x and rank <= until_y:
+                    return False
+        return True
 
     def _back(self, ends: Sequence[int], at: int) -> list[int]:
         """Tokens from the last final one up to position ``at``."""
@@ -120,38 +126,59 @@ class Transducer:
         out.reverse()
         return out
 
-    def _read(self, state: _State, data: bytes) -> tuple[list[int], list[int]]:
-        """Reads ``data`` after a state without building others: the tokens that
-        end at each undecided byte, and the positions that are still open."""
-        parts, fits, before_all = self.parts, self.fits, state.before
-        size = len(state.pending)
-        data = state.pending + data
-        ends, open_at = state.ends.copy(), state.open
-        for size in range(size + 1, len(data) + 1):
-            found, still = -1, []
-            for start in open_at:
-                part = parts.get(data[start:size])
-                if part is None:
-                    continue
-                token, longer = part
-                if found < 0 <= token:
-                    before = ends[start - 1] if start else before_all
-                    fit = fits.get(before << 32 | token)
-                    if fit or fit is None and self._may_follow(before, token):
-                        found = token
-                if longer:
-                    still.append(start)
-            if found < 0:
-                raise ValueError(f"the vocabulary has no token for byte {data[size - 1]}")
-            ends.append(found)
-            still.append(size)
-            open_at = still
-        return ends, open_at
+    def _shorter(self, token: int) -> int:
+        """The longest other token that a token begins with, or -1."""
+        known = self.shorter.get(token)
+        if known is None:
+            text = self.tokens[token]
+            inner = (self.ranks.get(text[:n], -1) for n in range(len(text) - 1, 0, -1))
+            known = self.shorter[token] = next((t for t in inner if t >= 0), -1)
+        return known
+
+    def _finish(self, before: int, data: bytes) -> list[int]:
+        """Tokens of the last bytes of a piece, without building states.  Only
+        one row of tokens has no merge left between neighbours: the longest
+        token is tried first, then shorter ones, then a step back, and places
+        that led nowhere are not tried again."""
+        part_of, fits, size = self.parts.get, self.fits.get, len(data)
+        out, at, last, dead = [], 0, before, set()
+        while at < size:
+            found, end, part = 0, at, 1
+            while part & 1 and end < size:
+                end += 1
+                part = part_of(data[at:end], 0)
+                if part > 1:
+                    found, stop = part, end
+            if not found:
+                raise ValueError(f"the vocabulary has no token for byte {data[at]}")
+            token = (found >> 1) - 1
+            while stop in dead or not (fits(last << 32 | token) or self._may_follow(last, token)):
+                token = self._shorter(token)
+                while token < 0:
+                    dead.add(at)
+                    token = out.pop()
+                    at -= len(self.tokens[token])
+                    last = out[-1] if out else before
+                    token = self._shorter(token)
+                stop = at + len(self.tokens[token])
+            out.append(token)
+            at, last = stop, token
+        return out
 
     def _step(self, state: _State, byte: int) -> tuple[_State, list[int]]:
         """Builds the transition for one byte and, if it is new, its state."""
-        data = state.pending + bytes((byte,))
-        ends, open_at = self._read(state, data[-1:])
+        data, found, open_at = state.pending + bytes((byte,)), -1, []
+        for start in state.open:
+            part = self.parts.get(data[start:], 0)
+            token, longer = (part >> 1) - 1, part & 1
+            if found < 0 <= token and self._may_follow(state.ends[start - 1] if start else state.before, token):
+                found = token
+            if longer:
+                open_at.append(start)
+        if found < 0:
+            raise ValueError(f"the vocabulary has no token for byte {byte}")
+        ends = [*state.ends, found]
+        open_at.append(len(data))
         ways = [*state.ways, state.ways[len(data) - len(self.tokens[ends[-1]])] | 1 << len(data)]
         agreed = -1
         for at in open_at:
@@ -166,7 +193,7 @@ class Transducer:
 
     def encode(self, piece: bytes) -> list[int]:
         """Ids of one piece.  Each call adds at most one transition, up to
-        ``KEPT_STATES``; bytes beyond the built part are read directly."""
+        ``KEPT_STATES``; bytes beyond the built part are matched directly."""
         state, out = self.start, []
         for at, byte in enumerate(piece):
             step = state.next.get(byte)
@@ -174,8 +201,7 @@ class Transducer:
                 if len(self.states) < KEPT_STATES:
                     state, emitted = self._step(state, byte)
                     out, at = out + emitted, at + 1
-                ends, _ = self._read(state, piece[at:])
-                return out + self._back(ends, len(ends))
+                return out + self._finish(state.before, state.pending + piece[at:])
             state, emitted = step
             if emitted:
                 out += emitted
