@@ -62,3 +62,14 @@ def report_month_start(report_id) -> Column:
     """First day of the month a report is named after (``YYYY_MM_...``)."""
     r = _col(report_id)
     return F.try_to_date(F.concat(F.substr(r, F.lit(1), F.lit(7)), F.lit("_01")), "yyyy_MM_dd")
+
+
+def nearest_day(text, month_start) -> Column:
+    """``dd-MM-yy`` or ``yy-MM-dd``, whichever valid reading is nearer to a day
+    (day first when equally near); null when neither is valid."""
+    t, near = _col(text), _col(month_start)
+    aa, bb, cc = _parts(t)
+    day_first = day_first_day(t)
+    year_first = F.when(t.rlike(_TWO_DIGIT), _ymd(F.concat(F.lit("20"), aa), bb, cc))
+    nearer = F.abs(F.datediff(year_first, near)) < F.abs(F.datediff(day_first, near))
+    return F.when(near.isNotNull(), F.when(nearer, year_first).otherwise(F.coalesce(day_first, year_first)))

@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Quantities are summed as exact decimals so totals do not depend on how rows
-# are partitioned; results are turned into doubles at the very end.
-MPAL_DECIMAL = DecimalType(38, 12)
+# Quantities are doubles and summed as exact decimals, so that totals do not
+# depend on how rows are partitioned.  What this type cannot hold exactly is
+# summed as it is.
+_EXACT, _EXACT_BELOW = DecimalType(38, 12), 1e15
 
 _UNSIGNED_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
 _UNSIGNED_DIGITS = r"\A[0-9]+\z"
@@ -23,9 +24,23 @@ def comma_as_point(text) -> Column:
 
 
 def parse_mpal(text) -> Column:
-    """Exact quantity from decimal-comma text; null unless an unsigned decimal."""
+    """Quantity from decimal-comma text of any length; null unless an unsigned decimal."""
     t = comma_as_point(text)
-    return F.when(t.rlike(_UNSIGNED_DECIMAL), t.try_cast(MPAL_DECIMAL))
+    return F.when(t.rlike(_UNSIGNED_DECIMAL), t.try_cast("double"))
+
+
+def total(quantity) -> Column:
+    """Sum of a quantity; null where all are null."""
+    q = _col(quantity)
+    exact = F.when(q < _EXACT_BELOW, q.try_cast(_EXACT))
+    is_exact = F.coalesce(exact.cast("double") == q, F.lit(False))
+    few, rest = F.sum(F.when(is_exact, exact)).cast("double"), F.sum(F.when(~is_exact, q))
+    return F.coalesce(few + rest, few, rest)
+
+
+def parse_amount(text) -> Column:
+    """Amount of money from digits with at most one decimal comma, else null."""
+    return F.when(_col(text).rlike(r"\A[0-9]+(,[0-9]+)?\z"), comma_as_point(text).try_cast("double"))
 
 
 def parse_stops(text) -> Column:

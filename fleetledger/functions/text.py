@@ -40,17 +40,20 @@ def strip_vehicle_marker(line, layout: ReportLayout = DEFAULT_LAYOUT) -> Column:
 def vehicle_key(line, layout: ReportLayout = DEFAULT_LAYOUT) -> Column:
     """Vehicle named by a marker line, or null.
 
-    Day and total lines name none.  A vehicle line gives its text without the
-    prefix; under the default (non-strict) rule any other marker line names
-    itself, untrimmed.  An empty result is null.
+    A vehicle line gives its text without the prefix; under the default
+    (non-strict) rule any other marker line names itself, untrimmed.  Text that
+    then starts with the date or total marker is erased up to a line feed, so
+    day and total lines name none.  An empty result is null.
     """
     c = _col(line)
-    opens_other = c.startswith(layout.date_marker) | c.startswith(layout.total_marker)
+    named = strip_vehicle_marker(c, layout)
     if layout.strict_markers:
-        named = F.when(c.startswith(layout.vehicle_prefix), strip_vehicle_marker(c, layout))
+        named = F.when(c.startswith(layout.vehicle_prefix), named)
     else:
-        named = strip_vehicle_marker(c, layout)
-    return F.when(~opens_other, F.nullif(named, F.lit("")))
+        opens_other = named.startswith(layout.date_marker) | named.startswith(layout.total_marker)
+        # A line feed within the text is rare; only there something remains.
+        named = F.when(~opens_other, named).when(named.contains("\n"), F.substr(named, F.instr(named, "\n")))
+    return F.nullif(named, F.lit(""))
 
 
 def date_token(line, layout: ReportLayout = DEFAULT_LAYOUT) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetledger.functions.dates import report_month_start
+
 REPORT_SUFFIX = ".csv"
 
 
@@ -76,3 +78,15 @@ def folder_listing(spark, folder: str) -> DataFrame:
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("arrived_at"),
     )
+
+
+def late_report_files(files: DataFrame, max_days: int = 12) -> DataFrame:
+    """Reports whose first non-empty file came more than ``max_days`` days after
+    the end of the month they are named after."""
+    counted = files.where(is_report_file("file_name") & (F.col("size_bytes") > 0))
+    first = counted.groupBy(named_report("file_name").alias("report_id")).agg(F.min("arrived_at").alias("arrived_at"))
+    month_end = F.last_day(report_month_start(F.col("report_id")))
+    # The UTC day, whatever the zone of the session.
+    arrival_day = F.date_from_unix_date(F.expr("cast(unix_micros(arrived_at) div 86400000000 as int)"))
+    delays = first.select("report_id", month_end.alias("month_end"), "arrived_at", F.datediff(arrival_day, month_end).cast("bigint").alias("delay_days"))
+    return delays.where(F.col("delay_days") > max_days)

@@ -1,7 +1,7 @@
 """Report tables computed from validated records.
 
 ``records`` has ``report_id, line_no, line, reg_number, date, mpal, stops``
-with ``mpal`` an exact decimal.  Every table is keyed by ``report_id`` first,
+Every table is keyed by ``report_id`` first,
 so reports never mix.  Grids are stored long (one row per cell); a wide
 pivot is only a view of them.
 """
@@ -18,6 +18,7 @@ from fleetledger.functions import measures as M
 from fleetledger.operators.ordered import positions
 
 KEY = ["report_id", "reg_number", "date"]
+GRID_PARTS = 16
 
 
 def _dbl(c: str):
@@ -31,20 +32,20 @@ def vehicle_summary(records: DataFrame) -> DataFrame:
     """Total quantity and stops per vehicle of each report."""
     return (
         records.groupBy("report_id", "reg_number")
-        .agg(F.sum("mpal").alias("mpal"), F.sum("stops").alias("stops"))
+        .agg(M.total("mpal").alias("mpal"), F.sum("stops").alias("stops"))
         .select("report_id", "reg_number", _dbl("mpal"), "stops")
     )
 
 
 def vehicle_day_totals(records: DataFrame) -> DataFrame:
-    """Per vehicle-day: exact quantity sum, stops sum and record count."""
+    """Per vehicle-day: quantity sum, stops sum and record count."""
     return records.groupBy(*KEY).agg(
-        F.sum("mpal").alias("mpal"), F.sum("stops").alias("stops"), F.count(F.lit(1)).alias("n_totals")
+        M.total("mpal").alias("mpal"), F.sum("stops").alias("stops"), F.count(F.lit(1)).alias("n_totals")
     )
 
 
 def daily_mpal(records: DataFrame) -> DataFrame:
-    return records.groupBy(*KEY).agg(F.sum("mpal").alias("mpal")).select(*KEY, _dbl("mpal"))
+    return records.groupBy(*KEY).agg(M.total("mpal").alias("mpal")).select(*KEY, _dbl("mpal"))
 
 
 def daily_stops(records: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def daily_mpal_list(records: DataFrame) -> DataFrame:
 def vehicle_day_records(records: DataFrame) -> DataFrame:
     """The daily table: sums, count and the ordered quantity list in one row."""
     return records.groupBy(*KEY).agg(
-        F.sum("mpal").alias("mpal"),
+        M.total("mpal").alias("mpal"),
         F.sum("stops").alias("stops"),
         F.count(F.lit(1)).alias("n_totals"),
         _ordered_mpal_list().alias("mpal_list"),
@@ -89,7 +90,7 @@ def daily_fleet_totals(records: DataFrame) -> DataFrame:
     return (
         vehicle_day_totals(records)
         .groupBy("report_id", "date")
-        .agg(F.sum("mpal").alias("mpal"), F.sum("stops").alias("stops"), F.count(F.lit(1)).alias("n_vehicles"))
+        .agg(M.total("mpal").alias("mpal"), F.sum("stops").alias("stops"), F.count(F.lit(1)).alias("n_vehicles"))
         .select("report_id", "date", _dbl("mpal"), "stops", "n_vehicles")
     )
 
@@ -97,7 +98,7 @@ def daily_fleet_totals(records: DataFrame) -> DataFrame:
 def month_fleet_totals(records: DataFrame) -> DataFrame:
     """Fleet totals per settlement month (the ``YYYY_MM`` of the report name)."""
     per_vehicle = records.groupBy("report_id", "reg_number").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("mpal").alias("mpal"), F.sum("stops").alias("stops")
+        F.count(F.lit(1)).alias("n"), M.total("mpal").alias("mpal"), F.sum("stops").alias("stops")
     )
     return (
         per_vehicle.groupBy(F.substr("report_id", F.lit(1), F.lit(7)).alias("month"))
@@ -105,7 +106,7 @@ def month_fleet_totals(records: DataFrame) -> DataFrame:
             F.count_distinct("report_id").alias("n_reports"),
             F.count(F.lit(1)).alias("n_vehicles"),
             F.sum("n").alias("n_records"),
-            F.sum("mpal").alias("mpal"),
+            M.total("mpal").alias("mpal"),
             F.sum("stops").alias("stops"),
         )
         .select("month", "n_reports", "n_vehicles", "n_records", _dbl("mpal"), "stops")
@@ -121,7 +122,7 @@ def report_record_stats(records: DataFrame) -> DataFrame:
             F.sum("n_totals").alias("n_records"),
             F.count_distinct("reg_number").alias("n_vehicles"),
             F.count(F.lit(1)).alias("n_vehicle_days"),
-            F.sum("mpal").alias("mpal"),
+            M.total("mpal").alias("mpal"),
             F.sum("stops").alias("stops"),
         )
     )
@@ -135,18 +136,19 @@ def report_grid(records: DataFrame, row_col: str, col_col: str) -> DataFrame:
     of the same report.
 
     The grid is the requested output, so its size is the product of the two
-    label sets of each report.  It is an equi-join on ``report_id``; adaptive
-    execution broadcasts the label side when its measured size allows and
-    otherwise splits a dominant report's partition across tasks.
+    label sets of each report.  Vehicles are dealt into ``GRID_PARTS`` parts and
+    days repeated for each, so several tasks build the grid of a large report.
     """
-    rows = records.select("report_id", row_col).distinct()
-    cols = records.select("report_id", col_col).distinct()
-    return rows.join(cols, "report_id")
+    def labels(column: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(column), F.lit(GRID_PARTS)) if column == "reg_number" else F.explode(F.sequence(F.lit(0), F.lit(GRID_PARTS - 1)))
+        return records.select("report_id", column).distinct().withColumn("part", part)
+
+    return labels(row_col).join(labels(col_col), ["report_id", "part"]).drop("part")
 
 
 def mpal_matrix(records: DataFrame) -> DataFrame:
     """Quantity per date text and vehicle of each report, zero where none."""
-    sums = records.groupBy(*KEY).agg(F.sum("mpal").alias("mpal"))
+    sums = records.groupBy(*KEY).agg(M.total("mpal").alias("mpal"))
     grid = report_grid(records, "date", "reg_number")
     return grid.join(sums, KEY, "left").select(
         "report_id", "date", "reg_number", M.as_double(F.coalesce("mpal", F.lit(0))).alias("mpal")
@@ -167,8 +169,11 @@ def completeness_check(records: DataFrame) -> DataFrame:
     return count_matrix(records).withColumn("color", M.count_color("n_totals"))
 
 
-def count_colors(check: DataFrame) -> DataFrame:
-    return check.select("n_totals").distinct().select("n_totals", M.count_color("n_totals").alias("color"))
+def count_colors(records: DataFrame) -> DataFrame:
+    """Each total count that occurs in a check table, with its colour."""
+    empty = completeness_rate(records).where("n_orange > 0").select(F.lit(0).cast("bigint").alias("n_totals"))
+    counts = daily_total_count(records).select("n_totals").unionByName(empty).distinct()
+    return counts.select("n_totals", M.count_color("n_totals").alias("color"))
 
 
 def missing_vehicle_days(records: DataFrame) -> DataFrame:
@@ -177,14 +182,22 @@ def missing_vehicle_days(records: DataFrame) -> DataFrame:
     return report_grid(records, "reg_number", "date").join(present, KEY, "left_anti").select(*KEY)
 
 
-def completeness_rate(check: DataFrame) -> DataFrame:
+def completeness_rate(records: DataFrame) -> DataFrame:
+    """Check cells of each report by colour.  Cells without a total are those
+    that remain of vehicles times dates, so no grid is built."""
     def n(color: str):
-        return F.sum(F.when(F.col("color") == color, 1).otherwise(0)).cast("bigint").alias(f"n_{color}")
-
-    return (
-        check.groupBy("report_id")
-        .agg(F.count(F.lit(1)).alias("n_cells"), n("orange"), n("red"), n("green"), n("blue"))
-        .withColumn("green_share", F.col("n_green") / F.col("n_cells"))
+        return F.count_if(M.count_color("n_totals") == color).alias(f"n_{color}")
+
+    cells = (F.count_distinct("reg_number") * F.count_distinct("date")).alias("n_cells")
+    rates = daily_total_count(records).groupBy("report_id").agg(cells, F.count("*").alias("n_days"), n("red"), n("green"), n("blue"))
+    return rates.select(
+        "report_id",
+        "n_cells",
+        (F.col("n_cells") - F.col("n_days")).alias("n_orange"),
+        "n_red",
+        "n_green",
+        "n_blue",
+        (F.col("n_green") / F.col("n_cells")).alias("green_share"),
     )
 
 
@@ -211,6 +224,12 @@ def stops_matrix(records: DataFrame) -> DataFrame:
     )
 
 
+def dated_stops(records: DataFrame) -> DataFrame:
+    """Stops per calendar day and vehicle of each report, on days with totals."""
+    dated, _ = with_parsed_day(records)
+    return dated.groupBy("report_id", "day", "reg_number").agg(F.sum("stops").alias("stops"))
+
+
 def calendar_fill(stops: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Daily stops of every vehicle on each day from ``start`` to ``end``.
 
@@ -285,15 +304,77 @@ def vehicle_month_history(records: DataFrame) -> DataFrame:
         F.col("month").isNotNull()
     )
     per_report = dated.groupBy("reg_number", "month", "report_id").agg(
-        F.sum("mpal").alias("mpal"), F.sum("stops").alias("stops")
+        M.total("mpal").alias("mpal"), F.sum("stops").alias("stops")
     )
     return (
         per_report.groupBy("reg_number", "month")
-        .agg(F.count(F.lit(1)).alias("n_reports"), F.sum("mpal").alias("mpal"), F.sum("stops").alias("stops"))
+        .agg(F.count(F.lit(1)).alias("n_reports"), M.total("mpal").alias("mpal"), F.sum("stops").alias("stops"))
         .select("reg_number", "month", "n_reports", _dbl("mpal"), "stops")
     )
 
 
+# --- settlement questions ------------------------------------------------------
+
+
+def with_settlement_day(records: DataFrame) -> DataFrame:
+    """Adds ``month_start`` of the report and ``day``, read as lies nearer to it;
+    both null where the report is not named after a month."""
+    dated = records.withColumn("month_start", D.report_month_start(F.col("report_id")))
+    return dated.withColumn("day", D.nearest_day("date", "month_start"))
+
+
+def vehicle_day_gaps(records: DataFrame) -> DataFrame:
+    """Longest run of days without a record, per vehicle and month in which a
+    report has it; the earliest of equally long ones."""
+    dated = with_settlement_day(records)
+    months = dated.where("month_start is not null").select("reg_number", "month_start").distinct()
+    days = dated.where("day is not null").select("reg_number", "day").distinct()
+    used = months.join(days.withColumn("month_start", F.trunc("day", "month").cast("date")), ["reg_number", "month_start"], "left")
+    # At most 31 days each; those before and after the month close it off.
+    edges = used.groupBy("reg_number", "month_start").agg(F.sort_array(F.collect_set("day")).alias("days")).withColumn(
+        "days",
+        F.concat(F.array(F.date_sub("month_start", 1)), "days", F.array(F.date_add(F.last_day("month_start"), 1))),
+    )
+
+    def gap(day, i):
+        after = F.get("days", i + 1)
+        length = F.coalesce(F.datediff(after, day) - 1, F.lit(0))
+        return F.struct(length.alias("n"), (-i).alias("order"), F.date_add(day, 1).alias("first"), F.date_sub(after, 1).alias("last"))
+
+    longest = edges.withColumn("gap", F.array_max(F.transform("days", gap)))
+    return longest.select(
+        "reg_number",
+        F.date_format("month_start", "yyyy_MM").alias("month"),
+        F.col("gap.n").cast("bigint").alias("gap_days"),
+        F.when(F.col("gap.n") > 0, F.col("gap.first")).alias("gap_start"),
+        F.when(F.col("gap.n") > 0, F.col("gap.last")).alias("gap_end"),
+    )
+
+
+def vehicle_days_by_report(records: DataFrame, name_chars: int) -> DataFrame:
+    """Sums per vehicle (the first ``name_chars`` characters of its plate), day and report."""
+    vehicle = F.substr("reg_number", F.lit(1), F.lit(name_chars)).alias("vehicle")
+    dated = with_settlement_day(records).where("day is not null")
+    return dated.groupBy(vehicle, "day", "report_id").agg(M.total("mpal").alias("mpal"), F.sum("stops").alias("stops"))
+
+
+def double_settled_days(vehicle_days: DataFrame) -> DataFrame:
+    """Rows of vehicle-days that two or more reports settle, with their number."""
+    reports = vehicle_days.groupBy("vehicle", "day").agg(F.count("*").alias("n_reports")).where("n_reports > 1")
+    return vehicle_days.join(reports, ["vehicle", "day"]).select("vehicle", "day", "report_id", "mpal", "stops", "n_reports")
+
+
+def vehicle_settlement_values(records: DataFrame) -> DataFrame:
+    """Paid amount per vehicle of each report, in all and per stop.  A total
+    whose line doesn't end in an amount in PLN counts in ``n_no_amount``."""
+    pieces = F.split("line", " ", -1)
+    amount = F.when(F.element_at(pieces, -1) == "PLN", M.parse_amount(F.element_at(pieces, -2)))
+    paid = records.withColumn("amount", amount).groupBy("report_id", "reg_number").agg(
+        M.total("amount").alias("amount"), F.count_if(F.col("amount").isNull()).alias("n_no_amount"), F.sum("stops").alias("stops")
+    )
+    return paid.withColumn("amount_per_stop", F.when(F.col("stops") > 0, F.col("amount") / F.col("stops")))
+
+
 # --- ranking and spreading ----------------------------------------------------
 
 

@@ -8,14 +8,21 @@ Sheets, in their long form ``report_id, sheet, reg_number, date, slot, value``:
 * ``stops``: stops grid of calendar day (``yyyy-MM-dd``) by vehicle (slot 0).
 * ``del_rec``: completeness check counts, zeros included (slot 0).
 
-The run first settles rejects (fail, or write them and withhold their
-reports), then writes the validated records once and derives every sheet
-from that written table, so the sheets never recompute the line pipeline and
-a lost executor only repeats the step it was running.
+The run writes the kept totals once and derives rejects, records and sheets
+from them, so a lost executor only repeats the step it was running, and the
+cost follows the reports of the run, not those written before.
+
+Every row carries the version of its run, and ``versions`` says which one
+counts for each report.  It is written last: until then readers see the earlier
+tables, afterwards only the new ones, also where a report has fewer than before.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -27,7 +34,6 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from fleetledger.functions import measures as M
 from fleetledger.operators import reports as R
 from fleetledger.plans.records import RecordSet, records_from_kept
 from fleetledger.session import run_folder
@@ -53,7 +59,7 @@ RECORD_SCHEMA = StructType(
         StructField("line", StringType()),
         StructField("reg_number", StringType()),
         StructField("date", StringType()),
-        StructField("mpal", M.MPAL_DECIMAL),
+        StructField("mpal", DoubleType()),
         StructField("stops", LongType()),
     ]
 )
@@ -81,7 +87,7 @@ def _long(df: DataFrame, reg, date, slot, value) -> DataFrame:
     )
 
 
-def sheet_tables(records: DataFrame, mpal_width: int) -> dict[str, DataFrame]:
+def sheet_tables(records: DataFrame) -> dict[str, DataFrame]:
     """The five sheets of ``records`` in the long sheet schema."""
     summary = R.vehicle_summary(records)
     stop_rows = summary.select(
@@ -90,66 +96,68 @@ def sheet_tables(records: DataFrame, mpal_width: int) -> dict[str, DataFrame]:
             F.struct(F.lit(2).alias("slot"), F.col("stops").cast("double").alias("value")),
         )).alias("cell")
     )
-    per_day = R.mpal_columns(R.daily_mpal_list(records), mpal_width).where(F.col("mpal").isNotNull())
+    per_day = R.daily_mpal_list(records).select(*R.KEY, F.posexplode("mpal_list").alias("before", "mpal"))
     stops = R.stops_matrix(records)
     return {
         "mpal_stop": _long(stop_rows, "reg_number", F.lit(None), F.col("cell.slot"), F.col("cell.value")),
         "mpal": _long(R.mpal_matrix(records), "reg_number", F.col("date"), 0, F.col("mpal")),
-        "mpal-perday": _long(per_day, "reg_number", F.col("date"), F.col("slot"), F.col("mpal")),
+        "mpal-perday": _long(per_day, "reg_number", F.col("date"), F.col("before") + 1, F.col("mpal")),
         "stops": _long(stops, "reg_number", F.date_format("day", "yyyy-MM-dd"), 0, F.col("stops")),
         "del_rec": _long(R.completeness_check(records), "reg_number", F.col("date"), 0, F.col("n_totals")),
     }
 
 
-def write_bundle(spark: SparkSession, result: RecordSet, out_dir: str, *, on_error: str = "quarantine") -> DataFrame:
+def write_bundle(
+    spark: SparkSession, result: RecordSet, out_dir: str, *, on_error: str = "quarantine", reports: DataFrame | None = None
+) -> RecordSet:
     """Write rejects, records and the five sheets under ``out_dir``.
 
     ``on_error="fail"`` raises before anything is written when any kept total
     does not parse; ``"quarantine"`` writes those totals to ``rejects`` and
-    leaves their reports out of every table.  Each dataset is partitioned by
-    report, and a rerun replaces the partitions of the reports it writes.
-    Returns the validated records as written.
+    leaves their reports out of every other table.  All earlier tables of the
+    run's reports are replaced: those of ``reports`` (``report_id``), or, when it
+    is not given, of the reports with kept totals.  Returns the tables of this run.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError(f"unknown on_error {on_error!r}")
-    # Rejects, the withheld check and the records all read the kept totals;
-    # writing them once keeps the line pipeline from running per output.
     kept = stage(spark, result.kept, run_folder(spark, "stage/kept"))
     result = records_from_kept(kept)
-    if on_error == "fail":
-        if result.rejects.limit(1).count() > 0:
-            raise RejectedReports("some kept totals have measures that do not parse")
-    else:
-        write_by_report(result.rejects, f"{out_dir}/rejects")
-
-    write_by_report(result.records.select(*RECORD_SCHEMA.fieldNames()), f"{out_dir}/records")
-    records = read_by_report(spark, f"{out_dir}/records", RECORD_SCHEMA)
-    # Width of the per-day sheet: one number brought to the driver.
-    width = R.daily_total_count(records).agg(F.max("n_totals")).first()[0] or 0
-    tables = [t.withColumn("sheet", F.lit(name)) for name, t in sheet_tables(records, width).items()]
-    sheets = tables[0]
-    for t in tables[1:]:
-        sheets = sheets.unionByName(t)
+    if on_error == "fail" and result.rejects.limit(1).count() > 0:
+        raise RejectedReports("some kept totals have measures that do not parse")
+    version = uuid.uuid4().hex
+
+    def write(table: DataFrame, name: str, *partitions: str) -> None:
+        write_by_report(table.withColumn("version", F.lit(version)), f"{out_dir}/{name}", extra_partitions=partitions)
+
+    write(result.rejects, "rejects")
+    write(result.records.select(*RECORD_SCHEMA.fieldNames()), "records")
+    tables = [t.withColumn("sheet", F.lit(name)) for name, t in sheet_tables(result.records).items()]
     # One write job for all five sheets: ``sheets/sheet=<name>`` is the
     # dataset of one sheet, partitioned by report below it.
-    write_by_report(sheets, sheet_root(out_dir), extra_partitions=("sheet",))
-    return records
+    write(reduce(DataFrame.unionByName, tables), "sheets", "sheet")
+    written = (kept if reports is None else reports).select("report_id").distinct()
+    written.select("report_id", F.lit(version).alias("version"), F.lit(time.time_ns()).alias("at")).write.mode("append").parquet(f"{out_dir}/versions")
+    return result
 
 
-def sheet_root(out_dir: str) -> str:
-    return f"{out_dir}/sheets"
+def _read(spark: SparkSession, out_dir: str, name: str, schema: StructType) -> DataFrame:
+    """Rows of each report's latest version."""
+    versions = spark.read.schema("report_id string, version string, at long").parquet(f"{out_dir}/versions")
+    latest = versions.groupBy("report_id").agg(F.max_by("version", "at").alias("version"))
+    rows = read_by_report(spark, f"{out_dir}/{name}", StructType([*schema.fields, StructField("version", StringType())]))
+    return rows.join(latest, ["report_id", "version"], "left_semi").select(*schema.fieldNames())
 
 
-def read_sheet(spark: SparkSession, out_dir: str, sheet: str) -> DataFrame:
-    """One sheet of a written bundle (``report_id, reg_number, date, slot, value``)."""
-    return read_by_report(spark, f"{sheet_root(out_dir)}/sheet={sheet}", SHEET_SCHEMA)
+def read_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Validated records of a written bundle."""
+    return _read(spark, out_dir, "records", RECORD_SCHEMA)
 
 
 def read_bundle(spark: SparkSession, out_dir: str) -> DataFrame:
     """All five sheets of a written bundle in one long table."""
     schema = StructType([*SHEET_SCHEMA.fields, StructField("sheet", StringType())])
-    return read_by_report(spark, sheet_root(out_dir), schema).select(*BUNDLE_COLUMNS)
+    return _read(spark, out_dir, "sheets", schema).select(*BUNDLE_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_by_report(spark, f"{out_dir}/rejects", REJECT_SCHEMA)
+    return _read(spark, out_dir, "rejects", REJECT_SCHEMA)

@@ -149,8 +149,8 @@ def process_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     tables written per report into a fresh run folder.  Returns the records
     as written."""
     out = run_folder(spark, "process_reports")
-    written = B.write_bundle(spark, REC.build_records(_lines(spark, data_dir)), out)
-    return REC.records_output(written)
+    B.write_bundle(spark, REC.build_records(_lines(spark, data_dir)), out)
+    return REC.records_output(B.read_records(spark, out))
 
 
 def write_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +229,7 @@ def completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_color(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.count_colors(R.completeness_check(_staged_records(spark, data_dir, "count_color")))
+    return R.count_colors(_records(spark, data_dir))
 
 
 def missing_vehicle_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,11 +237,11 @@ def missing_vehicle_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completeness_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.completeness_rate(R.completeness_check(_staged_records(spark, data_dir, "completeness_rate")))
+    return R.completeness_rate(_records(spark, data_dir))
 
 
 def calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.calendar_fill(R.stops_matrix(_staged_records(spark, data_dir, "calendar_fill")), CALENDAR_START, CALENDAR_END)
+    return R.calendar_fill(R.dated_stops(_staged_records(spark, data_dir, "calendar_fill")), CALENDAR_START, CALENDAR_END)
 
 
 def daily_fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,8 +357,7 @@ def skewed_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     # A one-row table (the limit is the feature: pick the largest report), so
     # broadcasting it is bounded by construction.
     largest = sizes.orderBy(F.col("n").desc(), F.col("report_id").asc()).limit(1).select("report_id")
-    records = REC.build_records(lines).records.join(F.broadcast(largest), "report_id", "left_semi")
-    return R.vehicle_summary(records)
+    return R.vehicle_summary(REC.build_records(lines.join(F.broadcast(largest), "report_id", "left_semi")).records)
 
 
 # --- 15-column reports ----------------------------------------------------------
@@ -386,15 +385,28 @@ def process_wide_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     and returns daily stops on the September 2024 calendar."""
     out = run_folder(spark, "process_wide_reports")
     wide = tables.wide_report_lines(spark, data_dir)
-    records = B.write_bundle(spark, REC.build_records(wide, WIDE_LAYOUT), out)
-    dated, _ = R.with_parsed_day(records)
-    sums = dated.groupBy("report_id", "day", "reg_number").agg(F.sum("stops").alias("stops"))
-    vehicles = dated.select("report_id", "reg_number").distinct()
-    days = F.sequence(F.lit(CALENDAR_START), F.lit(CALENDAR_END), F.expr("interval 1 day"))
-    calendar = vehicles.select("report_id", "reg_number", F.explode(days).alias("day"))
-    return calendar.join(sums, ["report_id", "reg_number", "day"], "left").select(
-        "report_id", "reg_number", "day", F.coalesce("stops", F.lit(0)).cast("bigint").alias("stops")
-    )
+    written = B.write_bundle(spark, REC.build_records(wide, WIDE_LAYOUT), out)
+    return R.calendar_fill(R.dated_stops(written.records), CALENDAR_START, CALENDAR_END)
+
+
+# --- settlement questions -------------------------------------------------------
+
+
+def vehicle_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of days without a kept total, per vehicle and month."""
+    return R.vehicle_day_gaps(_staged_records(spark, data_dir, "vehicle_day_gaps"))
+
+
+def double_settled_days(spark: SparkSession, data_dir: str, name_chars: int = 3) -> DataFrame:
+    """Vehicle-days that more than one report settles.  Vehicles are told apart
+    by the first characters of their plates, which is their fleet."""
+    days = R.vehicle_days_by_report(_records(spark, data_dir), name_chars)
+    return R.double_settled_days(stage(spark, days, run_folder(spark, "stage/double_settled_days")))
+
+
+def vehicle_settlement_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each vehicle is paid in each report, in all and per stop."""
+    return R.vehicle_settlement_values(_records(spark, data_dir))
 
 
 # --- input folder -----------------------------------------------------------------
@@ -408,3 +420,8 @@ def report_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports whose file arrived more than once."""
     return MF.manifest_resends(tables.report_files(spark, data_dir))
+
+
+def late_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that arrived more than 12 days after their settlement month."""
+    return MF.late_report_files(tables.report_files(spark, data_dir))

@@ -78,7 +78,7 @@ def kept_totals(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> Data
     """Placed totals after keep-first, with ``copies`` and the parsed measures.
 
     ``reason`` is ``'mpal'`` or ``'stops'`` for a total whose measure does not
-    parse, else null.  ``mpal`` is an exact decimal here.
+    parse, else null.
     """
     placed = placed_totals(lines, layout).withColumn("_tokens_key", T.token_key("line"))
     group = ["report_id", "_tokens_key"]
@@ -109,7 +109,7 @@ class RecordSet:
     * ``rejects``: kept totals whose measures fail; their reports are withheld.
     * ``withheld``: one row per withheld ``report_id``.
     * ``records``: validated records of the reports that are not withheld,
-      with exact decimal ``mpal``.
+      each with its quantity and stops.
     """
 
     kept: DataFrame

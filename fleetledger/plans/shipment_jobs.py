@@ -99,21 +99,22 @@ def shipment_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     report's text against the report's kept totals.
 
     ``n_shipments`` and ``shipment_mpal`` come from the shipment rows of the
-    vehicle-day section (decimal-comma quantities summed exactly);
+    vehicle-day section (decimal-comma quantities summed);
     ``n_totals`` and ``total_mpal`` from its validated records.  A side with
     nothing gives 0 and null sums; ``mpal_gap`` is total minus shipments when
-    both exist.  Withheld reports contribute no totals.
+    both exist.  Withheld reports have no rows.
     """
     ships = shipments_by_vehicle_day(spark, data_dir).where(
         F.col("reg_number").isNotNull() & F.col("date").isNotNull()
     )
-    qty = F.replace(F.col("mpal"), F.lit(","), F.lit(".")).try_cast(M.MPAL_DECIMAL)
+    qty = M.parse_mpal("mpal")
     ship_sums = ships.groupBy("report_id", "reg_number", "date").agg(
-        F.count(F.lit(1)).alias("n_shipments"), F.sum(qty).alias("shipment_mpal")
+        F.count(F.lit(1)).alias("n_shipments"), M.total(qty).alias("shipment_mpal")
     )
-    records = REC.build_records(tables.report_lines(spark, data_dir)).records
-    total_sums = records.groupBy("report_id", "reg_number", "date").agg(
-        F.count(F.lit(1)).alias("n_totals"), F.sum("mpal").alias("total_mpal")
+    result = REC.build_records(tables.report_lines(spark, data_dir))
+    ship_sums = ship_sums.join(result.withheld, "report_id", "left_anti")
+    total_sums = result.records.groupBy("report_id", "reg_number", "date").agg(
+        F.count(F.lit(1)).alias("n_totals"), M.total("mpal").alias("total_mpal")
     )
     both = ship_sums.join(total_sums, ["report_id", "reg_number", "date"], "full")
     return both.select(
@@ -126,3 +127,18 @@ def shipment_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
         F.col("total_mpal").cast("double").alias("total_mpal"),
         (F.col("total_mpal") - F.col("shipment_mpal")).cast("double").alias("mpal_gap"),
     )
+
+
+def shipment_cost_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments and amounts per month, cost code and account, with subtotals
+    per cost code and per month (``level`` tells them apart)."""
+    amount = M.parse_amount("kwota")
+    codes = ["month", "kosztow", "konto"]
+    accounts = _page_shipments(spark, data_dir).withColumn("month", F.substr("report_id", F.lit(1), F.lit(7))).groupBy(*codes).agg(
+        F.count("*").alias("n"), M.total(amount).alias("paid"), F.count_if(amount.isNull()).alias("bad")
+    )
+    level = F.element_at(F.create_map(*[F.lit(x) for x in (0, "account", 1, "cost_code", 3, "month")]), F.col("left_out").cast("int"))
+    sums = accounts.rollup(*codes).agg(
+        F.grouping_id().alias("left_out"), F.sum("n").alias("n_shipments"), M.total("paid").alias("amount"), F.sum("bad").alias("n_no_amount")
+    )
+    return sums.where("left_out < 7").select(level.alias("level"), *codes, "n_shipments", F.coalesce("amount", F.lit(0.0)).alias("amount"), "n_no_amount")

@@ -5,9 +5,9 @@ WITH lines AS (
 ),
 markers AS (
     SELECT report_id, line_no, line,
-           CASE WHEN starts_with(line, 'Data') OR starts_with(line, 'Razem') THEN NULL
-                ELSE nullif(CASE WHEN starts_with(line, 'Nr rej. ') THEN replace(line, 'Nr rej. ', '') ELSE line END, '')
-           END AS reg0,
+           nullif(regexp_replace(
+               CASE WHEN starts_with(line, 'Nr rej. ') THEN replace(line, 'Nr rej. ', '') ELSE line END,
+               '^(Data|Razem)[^\n]*', ''), '') AS reg0,
            CASE WHEN starts_with(line, 'Data')
                 THEN nullif(regexp_extract(replace(line, 'Data', ''), '\d{2}-\d{2}-\d{2}'), '')
            END AS date0

@@ -7,10 +7,8 @@ Structured Streaming source.  Each micro-batch is handled by ``foreachBatch``:
    (no bytes, or no lines for its report), ``failed`` (a total of the report
    does not parse) or ``processed``;
 2. the report job runs on the lines of the batch's accepted reports only, and
-   writes their bundle with per-report partition overwrite, so a resent
-   report replaces its earlier tables;
-3. the vehicle summary of processed reports is upserted per report;
-4. the outcomes of the batch are written once under ``batch_id=<epoch>``.
+   writes their bundle, which replaces all earlier tables of these reports;
+3. the outcomes of the batch are written once under ``batch_id=<epoch>``.
 
 All writes are keyed by report or by batch, so replaying a batch after a
 failure rewrites the same partitions and adds no duplicates; the checkpoint
@@ -26,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
-    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -36,10 +33,8 @@ from pyspark.sql.types import (
 
 from fleetledger.layout import DEFAULT_LAYOUT, ReportLayout
 from fleetledger.operators import manifest as MF
-from fleetledger.operators import reports as R
 from fleetledger.plans import bundle as B
 from fleetledger.plans.records import build_records
-from fleetledger.sinks.files import read_by_report, write_by_report
 from fleetledger.sources.csv_reports import read_report_csv
 
 ARRIVAL_SCHEMA = StructType(
@@ -60,14 +55,6 @@ OUTCOME_SCHEMA = StructType(
         StructField("arrived_at", TimestampType()),
     ]
 )
-SUMMARY_SCHEMA = StructType(
-    [
-        StructField("report_id", StringType()),
-        StructField("reg_number", StringType()),
-        StructField("mpal", DoubleType()),
-        StructField("stops", LongType()),
-    ]
-)
 COUNT_SCHEMA = StructType(
     [StructField("day", DateType()), StructField("status", StringType()), StructField("n_files", LongType())]
 )
@@ -134,15 +121,9 @@ class ArrivalProcessor:
         lines = self.load_lines(accepted)
         result = build_records(lines, self.layout)
         bundle_dir = f"{self.out_dir}/bundle"
-        records = B.write_bundle(spark, result, bundle_dir)
-        # Written rejects of this batch's reports decide which were withheld.
-        withheld = (
-            B.read_rejects(spark, bundle_dir).join(accepted, "report_id", "left_semi").select("report_id").distinct()
-        )
+        written = B.write_bundle(spark, result, bundle_dir, reports=accepted)
         present = lines.select("report_id").distinct()
-        summary = R.vehicle_summary(records.join(accepted, "report_id", "left_semi"))
-        write_by_report(summary, f"{self.out_dir}/vehicle_summary")
-        outcomes = classify(arrivals, present, withheld)
+        outcomes = classify(arrivals, present, written.withheld)
         outcomes.write.mode("overwrite").parquet(self.outcome_path(epoch_id))
 
 
@@ -203,7 +184,13 @@ def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_vehicle_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_by_report(spark, f"{out_dir}/vehicle_summary", SUMMARY_SCHEMA)
+    """Quantity and stops per vehicle, from the latest tables of each report."""
+    rows = B.read_bundle(spark, f"{out_dir}/bundle").where("sheet = 'mpal_stop'")
+
+    def slot(number: int):
+        return F.max(F.when(F.col("slot") == number, F.col("value")))
+
+    return rows.groupBy("report_id", "reg_number").agg(slot(1).alias("mpal"), slot(2).cast("bigint").alias("stops"))
 
 
 def run_outcome_counts(spark: SparkSession, out_dir: str, *, available_now: bool = True):

@@ -17,6 +17,8 @@ from fleetledger.streaming import shipments as SS
 from support import sf_dir
 from test_report_rules import EDGE, SAMPLE, report
 
+SAMPLE_B = ["Nr rej. QZ7", "Data 03-03-25", "Razem 4,25 0 7 / 9 3 8,00 PLN"]
+
 
 def test_bundle_rerun_keeps_one_copy(spark):
     out = tempfile.mkdtemp(prefix="bundle-")
@@ -49,6 +51,29 @@ def test_quarantine_writes_rejects(spark):
     assert {r.report_id for r in B.read_bundle(spark, out).collect()} == {"OK"}
 
 
+def test_resend_replaces_a_report_and_nothing_else(spark):
+    # Made-up reports; the second version of A has a corrupted total.
+    out = tempfile.mkdtemp(prefix="bundle-resend-")
+
+    def write(lines, name):
+        return B.write_bundle(spark, build_records(report(spark, lines, name)), out).withheld.count()
+
+    def tables():
+        sheets = {r.report_id for r in B.read_bundle(spark, out).collect()}
+        records = {(r.report_id, r.mpal) for r in B.read_records(spark, out).collect()}
+        return sheets, records, {r.report_id for r in B.read_rejects(spark, out).collect()}
+
+    day = ["Nr rej. XY1", "Data 02-03-25"]
+    good, bad, other = ([*day, f"Razem {q} 0 4 / 5 2 1,00 PLN"] for q in ("1,5", "abc", "2,5"))
+    assert write(SAMPLE_B, "B") == 0 and write(good, "A") == 0
+    kept = {("B", 4.25)}
+    assert tables() == ({"A", "B"}, kept | {("A", 1.5)}, set())
+    assert write(bad, "A") == 1
+    assert tables() == ({"B"}, kept, {"A"})
+    assert write(other, "A") == 0
+    assert tables() == ({"A", "B"}, kept | {("A", 2.5)}, set())
+
+
 def test_shipment_csv_round_trip(spark):
     rows = [("r", 1, 0, "Łódź", None, "Skład & Log", "450,5")]
     df = spark.createDataFrame(rows, "report_id string, page_no int, line_pos int, a string, b string, c string, d string")

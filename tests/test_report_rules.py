@@ -20,12 +20,12 @@ from fleetledger.plans.records import build_records, kept_totals
 # Report lines below are made up for these tests, including the malformed
 # totals used to trigger withholding.
 SAMPLE = [
-    "Nr rej. TK1503U",
-    "Data 03-03-25 KM Stopy KM+Stopy+Dodatki Stawka Wartość",
-    "Razem 13,4 0 4540 / 5367 4 583,99 PLN",
-    "Nr rej. DEF456",
-    "Data 2024-09-02",
-    "Razem 15,3 x x x x 3",
+    "Nr rej. WX4410K",
+    "Data 11-06-24 Kilometry Stopy",
+    "Razem 8,6 0 312 / 330 5 97,40 PLN",
+    "Nr rej. LMN77",
+    "Data 2024-06-12",
+    "Razem 6,2 - - - - 9",
 ]
 
 EDGE = [
@@ -74,9 +74,9 @@ def test_filter_keeps_all_sample_lines(spark):
 
 
 def test_vehicle_key(spark):
-    df = report(spark, SAMPLE[:2] + ["  Razem 1", "Suma Razem 9", "Nr rej. "])
+    df = report(spark, SAMPLE[:2] + ["  Razem 1", "Suma Razem 9", "Nr rej. ", "Nr rej. Razem 5", "Data 1\nrest"])
     got = one(df.orderBy("line_no").select(T.vehicle_key("line").alias("v")), "v")
-    assert got == ["TK1503U", None, "  Razem 1", "Suma Razem 9", None]
+    assert got == ["WX4410K", None, "  Razem 1", "Suma Razem 9", None, None, "\nrest"]
 
 
 def test_dates(spark):
@@ -101,7 +101,7 @@ def test_tokens_and_measures(spark):
     df = spark.createDataFrame([(SAMPLE[2],), ("Razem",), ("Razem  1,0 0 1 / 1 2",)], "line string")
     toks = df.select(T.total_tokens("line").alias("t"))
     rows = toks.select(T.pick_token("t", 1).alias("m"), T.pick_token("t", 6).alias("s")).collect()
-    assert (rows[0].m, rows[0].s) == ("13,4", "4")
+    assert (rows[0].m, rows[0].s) == ("8,6", "5")
     assert (rows[1].m, rows[1].s) == (None, None)
     assert (rows[2].m, rows[2].s) == ("", "1")
 
@@ -120,6 +120,15 @@ def test_parse_measures(spark):
     assert [r.why for r in rows[3:]] == ["mpal"] * 4
 
 
+def test_quantities_of_any_length(spark):
+    long = "9" * 27
+    df = spark.createDataFrame([(long,), ("0,0000000000001",), ("4\r",), ("0,1",), ("0,2",)], "m string")
+    parsed = df.select("m", M.parse_mpal("m").alias("q"))
+    assert one(parsed, "q") == [float(long), 1e-13, None, 0.1, 0.2]
+    assert one(parsed.where("m in ('0,1', '0,2')").select(M.total("q").alias("t")), "t") == [0.3]
+    assert one(parsed.select(M.total("q").alias("t")), "t") == [float(long)]
+
+
 def test_count_colors(spark):
     df = spark.createDataFrame([(0,), (1,), (2,), (3,), (-1,)], "n long")
     assert one(df.select(M.count_color("n").alias("c")), "c") == ["orange", "red", "green", "blue", "white"]
@@ -128,7 +137,7 @@ def test_count_colors(spark):
 def test_sample_summary(spark):
     summary = R.vehicle_summary(build_records(report(spark, SAMPLE)).records)
     got = sorted((r.reg_number, r.mpal, r.stops) for r in summary.collect())
-    assert got == [("DEF456", 15.3, 3), ("TK1503U", 13.4, 4)]
+    assert got == [("LMN77", 6.2, 9), ("WX4410K", 8.6, 5)]
 
 
 # --- the edge-case report ------------------------------------------------------
