@@ -24,8 +24,9 @@ def language_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def near_copy_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each class of near copies."""
-    return keep_one_copy(docs)
+    """Keeps one document of each class of near copies: texts that have four
+    fifths of their five-word runs in common."""
+    return keep_one_copy(docs, run=5, percent=80)
 
 
 def repeat_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

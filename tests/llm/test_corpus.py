@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetledger.llm import bpe, decontamination, fingerprints, jaccard, language, licenses, repeats, scoring, toxicity, urls
 from fleetledger.llm.graph import components
 from fleetledger.llm.suffixes import suffix_array
@@ -72,6 +73,12 @@ def test_near_copies_match_all_pairs(docs):
     assert kept.count() == len({x for x, s in zip(label, sets) if s}) + sum(not s for s in sets)
 
 
+def test_pipeline_drops_copies_with_a_longer_tail(spark):
+    words = [f"w{i}" for i in range(230)]
+    table = spark.createDataFrame([(1, " ".join(words[:200])), (2, " ".join(words)), (3, " ".join(words[100:]))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_copy_stage(spark, table, "").collect()} == {1, 3}
+
+
 def test_suffix_array_sorts_suffixes():
     import numpy as np
 
