@@ -136,13 +136,16 @@ def _links(blocks: DataFrame, run: int, percent: int) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id, n_links`` for every row.
+    """``doc_id, text_key, n_shingles, component_id, n_links, class_key`` for
+    every row.
 
     Two documents are linked when their shingles in common make ``percent`` of
     all their shingles.  ``component_id`` is the smallest id that links lead
     to, and ``n_links`` counts the rows a document is linked with.  Null texts
     and texts without words have no shingles and stay alone; repeated rows are
     copies of each other; null ids never name a component unless all are null.
+    ``class_key`` tells classes apart also where ids are null or repeated; it is
+    null for texts without words and differs from run to run.
     """
     rows = checkpointed(_described(docs, run, percent))
     some = rows.filter("n_shingles > 0")
@@ -173,11 +176,12 @@ def near_copies(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Data
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = joined.join(links, "node").join(sets.select("node", "digest", "least_id"), "node")
     least = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    linked = linked.join(least, "component").select("digest", "component_id", "links")
-    of_set = sets.select("digest", "least_id", "copies").join(linked, "digest", "left").select(
+    linked = linked.join(least, "component").select("digest", "component", "component_id", "links")
+    of_set = sets.select("digest", "node", "least_id", "copies").join(linked, "digest", "left").select(
         "digest",
         F.coalesce("component_id", "least_id").alias("component_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        F.coalesce("component", "node").alias("class_key"),
     )
     alone = F.col("n_shingles") == 0
     return rows.join(of_set, "digest", "left").select(
@@ -186,12 +190,13 @@ def near_copies(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Data
         "n_shingles",
         F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.when(alone, 0).otherwise(F.col("n_links")).alias("n_links"),
+        "class_key",
     )
 
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies of every document."""
-    return near_copies(read_table(spark, folder, "documents")).drop("text_key")
+    return near_copies(read_table(spark, folder, "documents")).drop("text_key", "class_key")
 
 
 def keep_one_copy(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> DataFrame:
@@ -200,8 +205,8 @@ def keep_one_copy(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Da
     are no copies of each other and all stay, as do all columns."""
     classes = near_copies(docs, run, percent)
     name = [F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("no_id"), "text_key"]
-    order = Window.partitionBy("component_id").orderBy("no_id", "id", "text_key")
-    kept = classes.filter("n_shingles > 0").select("component_id", *name).withColumn("nth", F.row_number().over(order)).filter("nth = 1")
+    order = Window.partitionBy("class_key").orderBy("no_id", "id", "text_key")
+    kept = classes.filter("n_shingles > 0").select("class_key", *name).withColumn("nth", F.row_number().over(order)).filter("nth = 1")
     marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", text_key().alias("text_key")).select("row", *name)
     worded = F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     again = Window.partitionBy("id", "no_id", "text_key").orderBy("nth")

@@ -73,6 +73,13 @@ def test_near_copies_match_all_pairs(docs):
     assert kept.count() == len({x for x, s in zip(label, sets) if s}) + sum(not s for s in sets)
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1] + " tail"), (7, texts[2]), (7, texts[3]), (7, texts[3])]
+    kept = jaccard.keep_one_copy(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(r.text[0] for r in kept.collect()) == Counter("abcd")
+
+
 def test_pipeline_drops_copies_with_a_longer_tail(spark):
     words = [f"w{i}" for i in range(230)]
     table = spark.createDataFrame([(1, " ".join(words[:200])), (2, " ".join(words)), (3, " ".join(words[100:]))], "doc_id long, text string")
