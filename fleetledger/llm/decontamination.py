@@ -7,8 +7,11 @@
    in a multi-index: four blocks of 15 bits, each stored with every value up to
    two bits away.  Of two fingerprints that differ in at most 11 bits, one block
    differs in at most two, so none within that radius is missed.
-3. Pairs within the radius are compared exactly: shared over all shingles, each
-   weighted by the times it occurs.
+3. Similar texts can differ in more bits.  An item lacks few of its shingles in
+   a window similar to it, so one more than that, the rarest in the benchmark,
+   are looked up too: one of them is in every such window.
+4. All pairs found are compared exactly: shared over all shingles, each weighted
+   by the times it occurs.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.licenses import license_words
@@ -72,6 +75,17 @@ def _bounded(index: DataFrame) -> DataFrame:
     return F.broadcast(index) if index.count() <= BROADCAST_ROWS else index
 
 
+def _telling_shingles(items: DataFrame, min_similarity: float) -> DataFrame:
+    """``item_id, shingle``: the rarest shingles of each item, one more than a
+    window with ``min_similarity`` can lack."""
+    listed = items.select("item_id", "shingles", F.explode("shingles").alias("shingle"))
+    rarity = listed.groupBy("shingle").agg(F.count("*").alias("n_items"))
+    order = Window.partitionBy("item_id", "shingles").orderBy("n_items", "shingle")
+    lacking = F.floor(F.size("shingles") * (1 - min_similarity) + 1e-6)
+    ranked = listed.join(rarity, "shingle").withColumn("nth", F.row_number().over(order))
+    return ranked.filter(F.col("nth") <= lacking + 1).select("item_id", "shingle").distinct()
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Benchmark items found in documents:
     ``doc_id, text_key, item_id, start_word, n_words, distance, similarity``,
@@ -116,13 +130,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8) -
         .select("item_id", "item_fingerprint", "block", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
     )
     place = ["doc_id", "text_key", "start_word", "n_words"]
-    compared = (
+    within = (
         windows.select(*place, "fingerprint", "shingles", F.inline(F.array(*keys)))
         .join(_bounded(index), ["block", "value"])
-        .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))))
-        .filter(F.col("distance") <= RADIUS)
+        .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
+    )
+    sharing = windows.select(*place, "fingerprint", "shingles", F.explode("shingles").alias("shingle")).join(
+        _bounded(checkpointed(_telling_shingles(items, min_similarity))), "shingle"
+    )
+    pair = [*place, "fingerprint", "shingles", "item_id"]
+    compared = (
+        within.select(pair)
+        .unionByName(sharing.select(pair))
         .dropDuplicates([*place, "item_id"])
-        .join(items.select(F.col("item_id").alias("id"), F.col("shingles").alias("wanted")), F.col("item_id").eqNullSafe(F.col("id")))
+        .join(
+            items.select(F.col("item_id").alias("id"), F.col("fingerprint").alias("item_fingerprint"), F.col("shingles").alias("wanted")),
+            F.col("item_id").eqNullSafe(F.col("id")),
+        )
+        .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))))
         .withColumn("similarity", F.size(F.array_intersect("shingles", "wanted")) / F.size(F.array_union("shingles", "wanted")))
         .filter(F.col("similarity") >= min_similarity)
     )

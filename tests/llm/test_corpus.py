@@ -185,6 +185,17 @@ def test_leaks_are_found_and_dropped(spark, docs):
     assert kept.filter("text is null").count() == 1
 
 
+def test_leaks_far_in_fingerprint_are_found(spark):
+    """Made-up items, whose last words are others in the documents."""
+    rnd = random.Random(4)
+    items = [(i, [f"w{rnd.randrange(10**6)}" for _ in range(44)]) for i in range(300)]
+    texts = [(i, " ".join(words[:40] + ["other", "words", "stand", "here"])) for i, words in items]
+    table, wanted = spark.createDataFrame(texts, "doc_id long, text string"), [(i, " ".join(words)) for i, words in items]
+    found = decontamination.find_leaks(table, spark.createDataFrame(wanted, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
+    assert max(r.distance for r in found) > decontamination.RADIUS
+
+
 def test_languages_and_toxicity_learn_from_labels(spark):
     """Made-up languages and a made-up insult."""
     rnd = random.Random(8)
