@@ -6,6 +6,8 @@
 2. Strings around an anchor that lie in equal pieces of text are repeats.
 3. Where pieces with one anchor differ, one of each kind is sorted in a suffix
    array.  Neighbours in it with ``length`` bytes in common are repeats too.
+4. An anchor with more different pieces than one array should hold has the hash
+   of each string counted instead, over all tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from fleetledger.llm.tables import checkpointed, read_table, text_key
 
 LENGTH = 400
 ANCHOR_BYTES = 200
-# Text that one suffix array holds, on average.
+# Text that one suffix array holds, on average, and the most from one anchor.
 SORTED_BYTES = 2_000_000
 COLUMNS = ("anchor", "piece", "first", "last", "times")
 PLACE = 20  # low bits of an anchor's hash that give way to its place
@@ -38,7 +40,7 @@ def find_anchors(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
     Such runs are known to be repeats: one of them stands for all, with their
     number as ``times``, and joined ranges that cover them follow with 0.
     """
-    run = min(ANCHOR_BYTES, length)
+    run = min(ANCHOR_BYTES, (length + 1) // 2)
     found = []
     step = SLAB_BYTES // 2  # places within a slab fit into PLACE bits
     for base in range(0, max(0, len(data) - length + 1), step):
@@ -111,6 +113,28 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.r_[True, cut]], starts[np.r_[cut, True]]
 
 
+def _counted_strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """``doc_id, text_key, start, stop`` of the strings that start from ``first``
+    to ``last`` at one of ``places`` and at another start among them."""
+
+    @F.pandas_udf("array<struct<first: int, copies: bigint, strings: array<bigint>>>")
+    def hashed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, places in batches:
+            rows = []
+            for text, wanted in zip(texts, places):
+                data = np.frombuffer(text.encode(), np.uint8)
+                parts = [data[w["first"] : w["last"] + length] for w in wanted]
+                rows.append([(w["first"], w["copies"], window_hashes(p, length).view(np.int64).tolist()) for w, p in zip(wanted, parts)])
+            yield pd.Series(rows)
+
+    wanted = places.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last", "copies")).alias("places"))
+    found = join_rows(docs.dropDuplicates(["doc_id", "text_key"]), wanted, "inner").select("doc_id", "text_key", F.inline(hashed("text", "places")))
+    strings = checkpointed(found.select("doc_id", "text_key", "first", "copies", F.posexplode("strings").alias("at", "string")))
+    twice = strings.groupBy("string").agg(F.count("*").alias("starts")).filter("starts > 1")
+    start = F.col("first") + F.col("at")
+    return strings.filter("copies = 1").join(twice, "string").select("doc_id", "text_key", start.alias("start"), (start + length).alias("stop"))
+
+
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, text_key, spans``: the byte ranges ``(start, stop)``, which may
     overlap, that strings of ``length`` bytes cover which also start elsewhere,
@@ -124,12 +148,14 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .withColumn("nth", F.row_number().over(same_piece.orderBy("doc_id", "text_key", "first")))
         .withColumn("with_anchor", F.sum("times").over(same_anchor))
         .withColumn("sorts", F.expr("nth = 1 and copies < with_anchor"))
+        .withColumn("load", F.sum(F.expr(f"if(sorts, last - first + {length}, 0)")).over(same_anchor))
         .withColumn("copies", F.expr("if(times = 0, 2, copies)"))
         .filter("sorts or copies > 1")
     )
-    counted = checkpointed(counted.select("doc_id", "text_key", "anchor", "first", "last", "copies", "sorts"))
-    total = counted.filter("sorts").agg(F.sum(F.expr(f"last - first + {length}"))).first()[0] or 0
-    buckets = total // SORTED_BYTES + 1
+    counted = checkpointed(counted.select("doc_id", "text_key", "anchor", "first", "last", "copies", "sorts", F.expr(f"load > {SORTED_BYTES}").alias("crowded")))
+    size = F.expr(f"last - first + {length}")
+    total, crowded = counted.filter("sorts").agg(F.sum(F.when(~F.col("crowded"), size)), F.max("crowded")).first()
+    buckets = (total or 0) // SORTED_BYTES + 1
 
     @F.pandas_udf("array<struct<bucket: bigint, first: int, copies: bigint, piece: binary>>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -148,11 +174,14 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pd.DataFrame(out, columns=["doc_id", "text_key", "start", "stop"]).astype({"doc_id": "Int64"})
 
     place = F.struct(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"), "first", "last", "copies")
-    wanted = counted.filter("sorts").groupBy("doc_id", "text_key").agg(F.collect_list(place).alias("places"))
+    wanted = counted.filter("sorts and not crowded").groupBy("doc_id", "text_key").agg(F.collect_list(place).alias("places"))
     pieces = join_rows(docs.dropDuplicates(["doc_id", "text_key"]), wanted, "inner").select("doc_id", "text_key", F.inline(cut("text", "places")))
     sorted_out = pieces.groupBy("bucket").applyInPandas(sort_bucket, "doc_id long, text_key long, start int, stop int")
     equal = counted.filter("copies > 1").select("doc_id", "text_key", F.col("first").alias("start"), F.expr(f"last + {length}").alias("stop"))
-    spans = equal.unionByName(sorted_out).groupBy("doc_id", "text_key")
+    spans = equal.unionByName(sorted_out)
+    if crowded:
+        spans = spans.unionByName(_counted_strings(docs, counted.filter("sorts and crowded"), length))
+    spans = spans.groupBy("doc_id", "text_key")
     return spans.agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 
 

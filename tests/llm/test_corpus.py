@@ -97,7 +97,9 @@ def test_suffix_array_sorts_suffixes():
         assert suffix_array(np.array(text, np.int16)).tolist() == sorted(keyed, key=keyed.get)
 
 
-def test_repeats_match_counted_strings(docs):
+@pytest.mark.parametrize("sorted_bytes", [repeats.SORTED_BYTES, 100])
+def test_repeats_match_counted_strings(docs, monkeypatch, sorted_bytes):
+    monkeypatch.setattr(repeats, "SORTED_BYTES", sorted_bytes)
     length, rows = 40, corpus()
     data = [(r[1] or "").encode() for r in rows]
     seen = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
@@ -113,6 +115,24 @@ def test_repeats_match_counted_strings(docs):
     assert cut.columns == docs.columns and cut.count() == len(rows)
 
 
+def test_no_suffix_array_grows_with_the_texts_around_a_passage(spark, monkeypatch):
+    rnd = random.Random(6)
+    passage = "".join(rnd.choices("abcdefgh ", k=60))
+    texts = ["".join(rnd.choices("ijklmnop ", k=80)) + passage + "".join(rnd.choices("qrstuvwx ", k=80)) for _ in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted, crowded = repeats._counted_strings, []
+    monkeypatch.setattr(repeats, "SORTED_BYTES", 1000)
+    monkeypatch.setattr(repeats, "_counted_strings", lambda docs, places, length: crowded.append(places.count()) or counted(docs, places, length))
+    found = repeats.find_repeats(table, 40).collect()
+    assert crowded and crowded[0] >= 200
+    seen = Counter(t[i : i + 40] for t in texts for i in range(len(t) - 39))
+    for row in found:
+        text = texts[row.doc_id]
+        expected = {j for i in range(len(text) - 39) if seen[text[i : i + 40]] > 1 for j in range(i, i + 40)}
+        assert {j for span in row.spans for j in range(*span)} == expected
+    assert len(found) == 200
+
+
 def test_scores_match_word_counts(docs):
     rows = [(r[0], [*re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(r[1])), None]) for r in corpus()]
     counts = Counter(w for i, words in rows if i is not None and i % 3 for w in words)
