@@ -30,8 +30,9 @@ def near_copy_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def repeat_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts long passages that occur more than once; ``n_chars`` follows the text."""
-    cut = drop_repeats(docs)
+    """Cuts passages of over 50 words, or of 400 bytes, that occur more than once;
+    ``n_chars`` follows the text."""
+    cut = drop_repeats(docs, n_words=51)
     return cut.withColumn("n_chars", F.length("text").cast(cut.schema["n_chars"].dataType)) if "n_chars" in cut.columns else cut
 
 

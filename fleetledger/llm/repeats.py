@@ -8,6 +8,9 @@
    array.  Neighbours in it with ``length`` bytes in common are repeats too.
 4. An anchor with more different pieces than one array should hold has the hash
    of each string counted instead, over all tasks.
+
+Passages can be counted in words as well: then word hashes stand for the bytes,
+and hashes of strings are compared in place of a suffix array.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetledger.llm.shingles import SLAB_BYTES, U64, mix, window_hashes
+from fleetledger.llm.shingles import SLAB_BYTES, U64, mix, window_hashes, word_hashes, word_places
 from fleetledger.llm.suffixes import suffix_array
 from fleetledger.llm.tables import checkpointed, read_table, text_key
 
@@ -32,6 +35,12 @@ COLUMNS = ("anchor", "piece", "first", "last", "times")
 PLACE = 20  # low bits of an anchor's hash that give way to its place
 
 
+def _units(text: str | None, words: bool) -> np.ndarray:
+    """The bytes of a text, or the hashes of its words."""
+    data = (text or "").encode()
+    return word_hashes([data])[0] if words else np.frombuffer(data, np.uint8)
+
+
 def find_anchors(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
     """For each run of string starts with one anchor: its hash, the hash of the
     text that these strings cover, the first and last start, and ``times`` 1.
@@ -71,12 +80,12 @@ def find_anchors(data: np.ndarray, length: int) -> dict[str, np.ndarray]:
     return dict(zip(COLUMNS, map(np.concatenate, parts)))
 
 
-def _anchors(text: Column, length: int) -> Column:
+def _anchors(text: Column, length: int, words: bool) -> Column:
     kind = "array<struct<anchor: bigint, piece: bigint, first: int, last: int, times: int>>"
 
     @F.arrow_udf(kind)
     def anchors(texts: pa.Array) -> pa.Array:
-        each = [find_anchors(np.frombuffer((t or "").encode(), np.uint8), length) for t in texts.to_pylist()]
+        each = [find_anchors(_units(t, words), length) for t in texts.to_pylist()]
         offsets = np.cumsum([0, *(len(e["anchor"]) for e in each)])
         columns = [
             pa.array(np.concatenate([e[name] for e in each]).astype(U64).view(np.int64).astype(dtype))
@@ -107,13 +116,21 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
     return [np.flatnonzero(t) for t in np.split(twice, stops[:-1])]
 
 
+def repeated_word_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
+    """The same for pieces of word hashes."""
+    each = [window_hashes(np.frombuffer(p, U64), length) for p in pieces]
+    _, group, times = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
+    stops = np.cumsum([len(e) for e in each])
+    return [np.flatnonzero(t) for t in np.split(times[group] > 1, stops[:-1])]
+
+
 def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last of each run of consecutive numbers."""
     cut = np.diff(starts) != 1
     return starts[np.r_[True, cut]], starts[np.r_[cut, True]]
 
 
-def _counted_strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
+def _counted_strings(docs: DataFrame, places: DataFrame, length: int, words: bool) -> DataFrame:
     """``doc_id, text_key, start, stop`` of the strings that start from ``first``
     to ``last`` at one of ``places`` and at another start among them."""
 
@@ -122,7 +139,7 @@ def _counted_strings(docs: DataFrame, places: DataFrame, length: int) -> DataFra
         for texts, places in batches:
             rows = []
             for text, wanted in zip(texts, places):
-                data = np.frombuffer(text.encode(), np.uint8)
+                data = _units(text, words)
                 parts = [data[w["first"] : w["last"] + length] for w in wanted]
                 rows.append([(w["first"], w["copies"], window_hashes(p, length).view(np.int64).tolist()) for w, p in zip(wanted, parts)])
             yield pd.Series(rows)
@@ -135,12 +152,13 @@ def _counted_strings(docs: DataFrame, places: DataFrame, length: int) -> DataFra
     return strings.filter("copies = 1").join(twice, "string").select("doc_id", "text_key", start.alias("start"), (start + length).alias("stop"))
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def find_repeats(docs: DataFrame, length: int = LENGTH, words: bool = False) -> DataFrame:
     """``doc_id, text_key, spans``: the byte ranges ``(start, stop)``, which may
     overlap, that strings of ``length`` bytes cover which also start elsewhere,
-    in any document.  Texts without one, null and short ones are left out."""
+    in any document.  Texts without one, null and short ones are left out.
+    With ``words``, length and ranges count words instead of bytes."""
     docs = docs.select("doc_id", text_key().alias("text_key"), "text")
-    anchors = docs.select("doc_id", "text_key", F.inline(_anchors(F.col("text"), length)))
+    anchors = docs.select("doc_id", "text_key", F.inline(_anchors(F.col("text"), length, words)))
     same_anchor = Window.partitionBy("anchor")
     same_piece = Window.partitionBy("anchor", "piece")
     counted = (
@@ -162,13 +180,13 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for texts, places in batches:
             rows = []
             for text, wanted in zip(texts, places):
-                data = text.encode()
-                rows.append([(w["bucket"], w["first"], w["copies"], data[w["first"] : w["last"] + length]) for w in wanted])
+                data = _units(text, words)
+                rows.append([(w["bucket"], w["first"], w["copies"], data[w["first"] : w["last"] + length].tobytes()) for w in wanted])
             yield pd.Series(rows)
 
     def sort_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for row, starts in zip(rows.itertuples(), repeated_starts(rows.piece.tolist(), length)):
+        out, search = [], repeated_word_starts if words else repeated_starts
+        for row, starts in zip(rows.itertuples(), search(rows.piece.tolist(), length)):
             if row.copies == 1 and len(starts):
                 out += [(row.doc_id, row.text_key, row.first + a, row.first + b + length) for a, b in zip(*_runs(starts))]
         return pd.DataFrame(out, columns=["doc_id", "text_key", "start", "stop"]).astype({"doc_id": "Int64"})
@@ -180,7 +198,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     equal = counted.filter("copies > 1").select("doc_id", "text_key", F.col("first").alias("start"), F.expr(f"last + {length}").alias("stop"))
     spans = equal.unionByName(sorted_out)
     if crowded:
-        spans = spans.unionByName(_counted_strings(docs, counted.filter("sorts and crowded"), length))
+        spans = spans.unionByName(_counted_strings(docs, counted.filter("sorts and crowded"), length, words))
     spans = spans.groupBy("doc_id", "text_key")
     return spans.agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 
@@ -214,12 +232,34 @@ def remove_spans(text: Column, spans: Column) -> Column:
     return remove(text, spans)
 
 
-def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` with repeated strings removed from ``text``.  Characters that a
+def _in_bytes(text: Column, spans: Column) -> Column:
+    """Byte ranges, in order, for ``spans`` of which some count words."""
+
+    @F.pandas_udf("array<struct<start: int, stop: int>>")
+    def convert(texts: pd.Series, ranges: pd.Series) -> pd.Series:
+        rows = []
+        for text, found in zip(texts, ranges):
+            starts, ends = word_places(np.frombuffer((text or "").encode() + b"\n", np.uint8))
+            spans = [(int(starts[s["start"]]), int(ends[s["stop"] - 1])) if s["words"] else (s["start"], s["stop"]) for s in found]
+            rows.append(sorted(spans))
+        return pd.Series(rows)
+
+    return convert(text, spans)
+
+
+def drop_repeats(docs: DataFrame, length: int = LENGTH, n_words: int | None = None) -> DataFrame:
+    """``docs`` with repeated strings removed from ``text``, and with ``n_words``
+    also repeated passages of so many words, however short.  Characters that a
     cut leaves incomplete go too.  All rows and columns stay; null stays null."""
     found = find_repeats(docs, length)
+    if n_words:
+        both = [f.select("doc_id", "text_key", F.inline("spans"), F.lit(w).alias("words")) for f, w in ((found, False), (find_repeats(docs, n_words, words=True), True))]
+        found = both[0].unionByName(both[1]).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop", "words")).alias("spans"))
     keyed = docs.withColumn("text_key", text_key())
-    cut = join_rows(keyed, found, "left").withColumn("kept", F.when(F.col("spans").isNotNull(), remove_spans(F.col("text"), F.col("spans"))["kept"]))
+    joined = join_rows(keyed, found, "left")
+    if n_words:
+        joined = joined.withColumn("spans", F.when(F.col("spans").isNotNull(), _in_bytes(F.col("text"), F.coalesce("spans", F.array()))))
+    cut = joined.withColumn("kept", F.when(F.col("spans").isNotNull(), remove_spans(F.col("text"), F.col("spans"))["kept"]))
     clean = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", ""))
     return cut.withColumn("text", clean).select(docs.columns)
 

@@ -38,13 +38,13 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def window_hashes(data: np.ndarray, width: int | np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
-    """Hashes of the ``width`` bytes at each of ``starts``, or at every start.
-    A-Z hash like any other byte here."""
+    """Hashes of the ``width`` bytes, or word hashes, at each of ``starts``, or at
+    every start.  A-Z hash like any other byte here."""
     if starts is None:
         starts = np.arange(max(0, len(data) - width + 1))
     powers, inverse = _powers(max(SLAB_BYTES * 2, 1 << int(len(data)).bit_length()))
-    codes = mix(np.arange(1, 257, dtype=U64) * BASE)
-    total = np.r_[U64(0), np.cumsum(codes[data] * powers[: len(data)])]
+    codes = data if data.dtype == U64 else mix(np.arange(1, 257, dtype=U64) * BASE)[data]
+    total = np.r_[U64(0), np.cumsum(codes * powers[: len(data)])]
     return mix((total[starts + width] - total[starts]) * inverse[starts])
 
 
@@ -62,13 +62,18 @@ def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
     return out + _hash_slab(slab) if slab else out
 
 
-def _hash_slab(texts: list[bytes]) -> list[np.ndarray]:
-    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words in bytes that end with white space."""
     white = np.zeros(256, bool)
     white[list(WHITE)] = True
     inside = np.r_[False, ~white[data]]
     change = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = change[::2], change[1::2]
+    return change[::2], change[1::2]
+
+
+def _hash_slab(texts: list[bytes]) -> list[np.ndarray]:
+    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    starts, ends = word_places(data)
     powers, inverse = _powers(max(SLAB_BYTES * 2, 1 << int(len(data)).bit_length()))
     total = np.r_[U64(0), np.cumsum(_byte_codes()[data] * powers[: len(data)])]
     hashes = mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(U64))

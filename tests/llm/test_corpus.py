@@ -122,7 +122,7 @@ def test_no_suffix_array_grows_with_the_texts_around_a_passage(spark, monkeypatc
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     counted, crowded = repeats._counted_strings, []
     monkeypatch.setattr(repeats, "SORTED_BYTES", 1000)
-    monkeypatch.setattr(repeats, "_counted_strings", lambda docs, places, length: crowded.append(places.count()) or counted(docs, places, length))
+    monkeypatch.setattr(repeats, "_counted_strings", lambda docs, places, *how: crowded.append(places.count()) or counted(docs, places, *how))
     found = repeats.find_repeats(table, 40).collect()
     assert crowded and crowded[0] >= 200
     seen = Counter(t[i : i + 40] for t in texts for i in range(len(t) - 39))
@@ -133,6 +133,21 @@ def test_no_suffix_array_grows_with_the_texts_around_a_passage(spark, monkeypatc
     assert len(found) == 200
 
 
+@pytest.mark.parametrize("sorted_bytes", [repeats.SORTED_BYTES, 60])
+def test_pipeline_cuts_passages_of_over_50_short_words(spark, monkeypatch, sorted_bytes):
+    monkeypatch.setattr(repeats, "SORTED_BYTES", sorted_bytes)
+    passage, short, long = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("p", 51), ("s", 50), ("long" * 5, 20)))
+    around = [[" ".join(f"{side}{doc}x{i}" for i in range(30)) for side in "ab"] for doc in range(6)]
+    texts = [f"{a}é {p} {b}" for (a, b), p in zip(around, [passage, passage, short, short, long, long])]
+    table = spark.createDataFrame([*enumerate(texts), (9, None)], "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in corpus_pipeline.repeat_stage(spark, table, "").collect()}
+    assert all(passage.split()[i] not in cut[d].split() for d in (0, 1) for i in range(51))
+    assert all(long.split()[i] not in cut[d].split() for d in (4, 5) for i in range(20))
+    assert cut[2] == texts[2] and cut[3] == texts[3] and cut[9] is None
+    # A string of bytes also takes what both texts share beside the passage.
+    assert all(a[:-3] in cut[d] and b[1:] in cut[d] for d, (a, b) in enumerate(around))
+
+
 def test_scores_match_word_counts(docs):
     rows = [(r[0], [*re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(r[1])), None]) for r in corpus()]
     counts = Counter(w for i, words in rows if i is not None and i % 3 for w in words)
