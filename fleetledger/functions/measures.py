@@ -43,6 +43,12 @@ def parse_amount(text) -> Column:
     return F.when(_col(text).rlike(r"\A[0-9]+(,[0-9]+)?\z"), comma_as_point(text).try_cast("double"))
 
 
+def paid_amount(line) -> Column:
+    """Amount in PLN at the end of a total line, else null."""
+    pieces = F.split(_col(line), " ", -1)
+    return F.when(F.element_at(pieces, -1) == "PLN", parse_amount(F.try_element_at(pieces, F.lit(-2))))
+
+
 def parse_stops(text) -> Column:
     """Stop count from text; null unless unsigned digits (so '4,0' fails)."""
     t = comma_as_point(text)

@@ -154,3 +154,16 @@ def positions(
     return numbered.join(offsets, ["_part", *partition_by]).select(
         *df.columns, (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int").alias(name)
     )
+
+
+def sequence_keys(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], value: str, *, name: str = "content") -> DataFrame:
+    """``partition_by`` and a key of each group's values in order: equal keys
+    mean equal sequences, null being equal to null only.
+
+    Every value is hashed with its position, twice with 64 bits, and the hashes
+    are combined in any order, so a large group is summed up by many tasks.
+    """
+    told = df.select(*partition_by, *order_by, F.col(value).isNull().alias("_null"), F.xxhash64(value).alias("_a"), F.xxhash64(F.lit(1), value).alias("_b"))
+    placed = positions(told, partition_by, order_by, name="_pos")
+    halves = [F.hex(F.bit_xor(F.xxhash64("_pos", "_null", h))) for h in ("_a", "_b")]
+    return placed.groupBy(*partition_by).agg(F.concat_ws("-", F.count("*").cast("string"), *halves).alias(name))

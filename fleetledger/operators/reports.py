@@ -367,9 +367,7 @@ def double_settled_days(vehicle_days: DataFrame) -> DataFrame:
 def vehicle_settlement_values(records: DataFrame) -> DataFrame:
     """Paid amount per vehicle of each report, in all and per stop.  A total
     whose line doesn't end in an amount in PLN counts in ``n_no_amount``."""
-    pieces = F.split("line", " ", -1)
-    amount = F.when(F.element_at(pieces, -1) == "PLN", M.parse_amount(F.element_at(pieces, -2)))
-    paid = records.withColumn("amount", amount).groupBy("report_id", "reg_number").agg(
+    paid = records.withColumn("amount", M.paid_amount("line")).groupBy("report_id", "reg_number").agg(
         M.total("amount").alias("amount"), F.count_if(F.col("amount").isNull()).alias("n_no_amount"), F.sum("stops").alias("stops")
     )
     return paid.withColumn("amount_per_stop", F.when(F.col("stops") > 0, F.col("amount") / F.col("stops")))

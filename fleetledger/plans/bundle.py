@@ -12,15 +12,19 @@ The run writes the kept totals once and derives rejects, records and sheets
 from them, so a lost executor only repeats the step it was running, and the
 cost follows the reports of the run, not those written before.
 
-Every row carries the version of its run, and ``versions`` says which one
-counts for each report.  It is written last: until then readers see the earlier
-tables, afterwards only the new ones, also where a report has fewer than before.
+Nothing is ever overwritten.  Every run writes its tables under a version of its
+own (``records/version=<v>/report_id=<r>``), then lists its reports in
+``versions``, and last adds one row to ``commits``.  Until that row is there,
+readers see the tables of earlier runs; afterwards each report's latest version
+counts, also where it has fewer rows than before.  A run that stops on the way
+leaves files that nobody reads.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +41,10 @@ from pyspark.sql.types import (
 from fleetledger.operators import reports as R
 from fleetledger.plans.records import RecordSet, records_from_kept
 from fleetledger.session import run_folder
-from fleetledger.sinks.files import read_by_report, stage, write_by_report
+from fleetledger.sinks.files import append_version, read_by_report, remove_versions, stage
 
 SHEETS = ("mpal_stop", "mpal", "mpal-perday", "stops", "del_rec")
+TABLES = ("rejects", "records", *SHEETS)
 
 SHEET_SCHEMA = StructType(
     [
@@ -108,7 +113,14 @@ def sheet_tables(records: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_bundle(
-    spark: SparkSession, result: RecordSet, out_dir: str, *, on_error: str = "quarantine", reports: DataFrame | None = None
+    spark: SparkSession,
+    result: RecordSet,
+    out_dir: str,
+    *,
+    on_error: str = "quarantine",
+    reports: DataFrame | None = None,
+    tables: Collection[str] = TABLES,
+    version: str | None = None,
 ) -> RecordSet:
     """Write rejects, records and the five sheets under ``out_dir``.
 
@@ -116,36 +128,57 @@ def write_bundle(
     does not parse; ``"quarantine"`` writes those totals to ``rejects`` and
     leaves their reports out of every other table.  All earlier tables of the
     run's reports are replaced: those of ``reports`` (``report_id``), or, when it
-    is not given, of the reports with kept totals.  Returns the tables of this run.
+    is not given, of the reports with kept totals.  ``tables`` names those that
+    are needed; the others are not worked out.  ``version`` names the run, for
+    callers that clean up after themselves.  Returns the tables of this run.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError(f"unknown on_error {on_error!r}")
+    if unknown := set(tables) - set(TABLES):
+        raise ValueError(f"unknown tables {sorted(unknown)}")
     kept = stage(spark, result.kept, run_folder(spark, "stage/kept"))
     result = records_from_kept(kept)
     if on_error == "fail" and result.rejects.limit(1).count() > 0:
         raise RejectedReports("some kept totals have measures that do not parse")
-    version = uuid.uuid4().hex
-
-    def write(table: DataFrame, name: str, *partitions: str) -> None:
-        write_by_report(table.withColumn("version", F.lit(version)), f"{out_dir}/{name}", extra_partitions=partitions)
-
-    write(result.rejects, "rejects")
-    write(result.records.select(*RECORD_SCHEMA.fieldNames()), "records")
-    tables = [t.withColumn("sheet", F.lit(name)) for name, t in sheet_tables(result.records).items()]
-    # One write job for all five sheets: ``sheets/sheet=<name>`` is the
-    # dataset of one sheet, partitioned by report below it.
-    write(reduce(DataFrame.unionByName, tables), "sheets", "sheet")
+    version = version or uuid.uuid4().hex
+    if "rejects" in tables:
+        append_version(result.rejects, f"{out_dir}/rejects", version)
+    if "records" in tables:
+        append_version(result.records.select(*RECORD_SCHEMA.fieldNames()), f"{out_dir}/records", version)
+    sheets = [t.withColumn("sheet", F.lit(name)) for name, t in sheet_tables(result.records).items() if name in tables]
+    if sheets:
+        # One write job for all sheets: ``sheets/sheet=<name>`` is the dataset
+        # of one sheet, partitioned by report below it.
+        append_version(reduce(DataFrame.unionByName, sheets), f"{out_dir}/sheets", version, "sheet")
     written = (kept if reports is None else reports).select("report_id").distinct()
-    written.select("report_id", F.lit(version).alias("version"), F.lit(time.time_ns()).alias("at")).write.mode("append").parquet(f"{out_dir}/versions")
+    written.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{out_dir}/versions")
+    commit = spark.range(1).select(F.lit(version).alias("version"), F.lit(time.time_ns()).alias("at"))
+    commit.coalesce(1).write.mode("append").parquet(f"{out_dir}/commits")
     return result
 
 
+def latest_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``report_id, version``: the version that counts for each report."""
+    versions = spark.read.schema("report_id string, version string").parquet(f"{out_dir}/versions")
+    commits = spark.read.schema("version string, at long").parquet(f"{out_dir}/commits")
+    return versions.join(commits, "version").groupBy("report_id").agg(F.max_by("version", "at").alias("version"))
+
+
+def remove_superseded(spark: SparkSession, out_dir: str, own_versions: Collection[str]) -> list[str]:
+    """Remove the tables of those of ``own_versions`` that no report needs any
+    more, and return them.  Only for versions that the caller has written
+    itself; a version that some report still has stays whole."""
+    needed = latest_versions(spark, out_dir).where(F.col("version").isin(*own_versions)).select("version").distinct()
+    unneeded = sorted(set(own_versions) - {r.version for r in needed.collect()})
+    for name, levels in (("rejects", ""), ("records", ""), *[("sheets", f"sheet={s}/") for s in SHEETS]):
+        remove_versions(spark, f"{out_dir}/{name}/{levels}", unneeded)
+    return unneeded
+
+
 def _read(spark: SparkSession, out_dir: str, name: str, schema: StructType) -> DataFrame:
     """Rows of each report's latest version."""
-    versions = spark.read.schema("report_id string, version string, at long").parquet(f"{out_dir}/versions")
-    latest = versions.groupBy("report_id").agg(F.max_by("version", "at").alias("version"))
     rows = read_by_report(spark, f"{out_dir}/{name}", StructType([*schema.fields, StructField("version", StringType())]))
-    return rows.join(latest, ["report_id", "version"], "left_semi").select(*schema.fieldNames())
+    return rows.join(latest_versions(spark, out_dir), ["report_id", "version"], "left_semi").select(*schema.fieldNames())
 
 
 def read_records(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -37,7 +37,11 @@ def _uses(body: str, ctes: tuple[str, ...]) -> bool:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for job ``name``."""
-    body = _read(name)
+    return completed(_read(name))
+
+
+def completed(body: str) -> str:
+    """A statement with the shared steps that it reads."""
     bases = [_read(b) for b, ctes in _BASES.items() if _uses(body, ctes)]
     if not bases:
         return body

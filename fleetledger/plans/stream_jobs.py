@@ -9,26 +9,29 @@ content of an arrived report file is that report's rows of
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.plans.bundle import TABLES
 from fleetledger.session import run_folder
-from fleetledger.sources import tables
+from fleetledger.sources import tables as T
 from fleetledger.streaming import arrivals as A
 from fleetledger.streaming import shipments as SS
 
 
 def _lines_loader(spark: SparkSession, data_dir: str) -> A.LineLoader:
     def load(reports: DataFrame) -> DataFrame:
-        lines = tables.report_lines(spark, data_dir)
+        lines = T.report_lines(spark, data_dir)
         return lines.join(reports, "report_id", "left_semi")
 
     return load
 
 
-def _run_arrivals(spark: SparkSession, data_dir: str, job: str) -> str:
+def _run_arrivals(spark: SparkSession, data_dir: str, job: str, tables: Collection[str] = TABLES) -> str:
     out = run_folder(spark, job)
     stream = A.arrival_stream(spark, data_dir, "report_files.parquet")
-    A.run_arrivals(spark, stream, _lines_loader(spark, data_dir), out).awaitTermination()
+    A.run_arrivals(spark, stream, _lines_loader(spark, data_dir), out, tables=tables).awaitTermination()
     return out
 
 
@@ -39,14 +42,14 @@ def process_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per UTC arrival day and outcome, counted by a streaming aggregate."""
-    out = _run_arrivals(spark, data_dir, "arrival_counts")
+    out = _run_arrivals(spark, data_dir, "arrival_counts", tables=())
     A.run_outcome_counts(spark, out).awaitTermination()
     return A.read_outcome_counts(spark, out)
 
 
 def stream_vehicle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle summary kept current per report as report files arrive."""
-    return A.read_vehicle_summary(spark, _run_arrivals(spark, data_dir, "stream_summary"))
+    return A.read_vehicle_summary(spark, _run_arrivals(spark, data_dir, "stream_summary", tables=("mpal_stop",)))
 
 
 def stream_shipment_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Writers for report outputs.
 
-Every dataset is written with Spark's writers into a folder the caller
-names; report tables are partitioned by ``report_id`` with dynamic partition
-overwrite, so rewriting a report replaces exactly its partitions.
+Every dataset is written with Spark's writers into a folder the caller names.
+Tables of one run are partitioned by ``report_id``, and rewriting a report
+replaces exactly its partitions; tables that outlive a run keep versions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -23,29 +24,36 @@ def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
 
 
-def write_by_report(df: DataFrame, path: str, fmt: str = "parquet", extra_partitions: tuple[str, ...] = ()) -> None:
-    """Write ``df`` partitioned by ``extra_partitions`` then ``report_id``;
-    only the partitions present in ``df`` are replaced.
+def write_by_report(df: DataFrame, path: str) -> None:
+    """Write ``df`` partitioned by ``report_id``; only the partitions present in
+    ``df`` are replaced.
 
     The rebalance hint gathers each partition into one writer task, so it
     gets one file, while adaptive execution splits a dominant report across
     tasks and packs small ones together.
     """
-    keys = [*extra_partitions, "report_id"]
-    (
-        df.hint("rebalance", *keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .format(fmt)
-        .save(path)
-    )
-
-
-def read_by_report(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a dataset written by ``write_by_report``; ``schema`` names
-    ``report_id`` as text so partition values are never reinterpreted."""
-    return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
+    writer = df.hint("rebalance", "report_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("report_id").parquet(path)
+
+
+def append_version(df: DataFrame, path: str, version: str, *above: str) -> None:
+    """Add ``df`` as a version of its own, partitioned by the columns ``above``
+    it and by ``report_id`` below it.  Files of other versions stay as they are."""
+    versioned = df.withColumn("version", F.lit(version)).hint("rebalance", *above, "report_id")
+    versioned.write.mode("append").partitionBy(*above, "version", "report_id").parquet(path)
+
+
+def remove_versions(spark: SparkSession, path: str, versions: list[str]) -> None:
+    """Remove versions that ``append_version`` has written in this run."""
+    for version in versions:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version={version}")
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def read_by_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a dataset partitioned by report; ``schema`` names ``report_id`` as
+    text so partition values are never reinterpreted."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

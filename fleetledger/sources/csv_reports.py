@@ -1,24 +1,11 @@
 """Report CSV files read into the ordered line table.
 
-A report file is a CSV export: a header record, then one record per line of
-the report.  One-column files hold the line text; spreadsheet (15-column)
-files hold the line's first cell in column ``A``.
-
-File order carries meaning, and CSV has no row index, so positions are
-rebuilt from the scan itself:
-
-* inside one read task rows arrive in file order, and
-  ``monotonically_increasing_id`` taken directly on the scan numbers them in
-  that order;
-* a task reads whole file blocks, so rows of one ``(file, block)`` are
-  consecutive ids;
-* counting rows per block (a small table) and summing the counts of earlier
-  blocks of the same file gives each block's offset; the position is
-  ``offset + (id - first id of the block) + 1``.
-
-Files are split into blocks as usual, so a large report is read by many
-tasks; nothing is ever gathered per file.  A file with any record of the
-wrong width is rejected whole.
+A report file is a CSV export with one record per line of the report, mostly
+after a header record.  One-column files hold the line text; spreadsheet
+(15-column) files hold the line's first cell in column ``A``.  File order
+carries meaning: ``csv_records`` finds each record and its position, however
+the file is cut into parts.  A file with any record of the wrong width is
+rejected whole, and so is one whose quotes don't close.
 """
 
 from __future__ import annotations
@@ -26,14 +13,12 @@ from __future__ import annotations
 import string
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+
+from fleetledger.sources.csv_records import BLANK, parsed_fields, read_csv_records
 
 _BAD = "_bad_record"
-# Marks a null cell; it never occurs in report text, so a quoted empty field
-# reads back as the empty string and an unquoted one as null only when asked.
-_NULL_MARK = "\u0000"
 
 
 @dataclass(frozen=True)
@@ -44,73 +29,42 @@ class ReportFiles:
     rejected: DataFrame
 
 
-def _schema(width: int) -> StructType:
-    names = [c for c in string.ascii_lowercase[:width]]
-    return StructType([StructField(n, StringType()) for n in names] + [StructField(_BAD, StringType())])
+def file_name(path: str | Column) -> Column:
+    return F.regexp_extract(path, r"([^/]*)\z", 1)
 
 
-def read_report_csv(spark: SparkSession, paths: str | list[str], *, width: int = 1) -> ReportFiles:
+def read_report_csv(spark: SparkSession, paths: str | list[str], *, width: int = 1, header: bool = True) -> ReportFiles:
     """Read report CSV files of ``width`` columns into ordered lines.
 
-    ``report_id`` is the file name without its final ``.csv``.  For one
-    column the record text is the line; for more columns the first cell is
-    the line (null when empty) and records whose cells are all empty are
-    skipped.  ``line_no`` is the 1-based position among the kept records.
+    ``report_id`` is the file name without its final ``.csv``.  For one column
+    the record text is the line; for more columns the first cell is the line
+    (null when empty) and records whose cells are all empty are skipped.
+    ``line_no`` is the 1-based position among the kept records; with ``header``
+    the first one is the column names and no line.
     """
-    schema = _schema(width)
-    cells = [f.name for f in schema.fields if f.name != _BAD]
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _BAD)
-        .option("nullValue", _NULL_MARK)
-        .option("escape", "\"")
-        .option("multiLine", False)
-        .csv(paths)
-    )
-    meta = raw.select(
-        "*",
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-    )
-    if width == 1:
-        kept = meta.select("_file", "_block", F.col("a").alias("line"), _BAD)
-    else:
-        any_cell = F.greatest(*[F.length(F.coalesce(F.col(c), F.lit(""))) for c in cells]) > 0
-        kept = meta.where(any_cell | F.col(_BAD).isNotNull()).select(
-            "_file", "_block", F.nullif(F.col("a"), F.lit("")).alias("line"), _BAD
-        )
-    # Numbered right on the scan, before any exchange.
-    numbered = kept.withColumn("_id", F.monotonically_increasing_id())
-
-    # Per block: first id, row count and bad records.  Rows are counted as
-    # those with text plus those without, which reads the line cell and keeps
-    # this scan parsing whole records (Spark refuses a scan that needs only
-    # the bad-record column).
-    blocks = numbered.groupBy("_file", "_block").agg(
-        F.min("_id").alias("_first"),
-        (F.count("line") + F.count_if(F.col("line").isNull())).alias("_n"),
-        F.count(_BAD).alias("_bad_n"),
-    )
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        "_file",
-        "_block",
-        "_first",
-        "_n",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_bad_n").over(Window.partitionBy("_file")).alias("_file_bad"),
-    )
-    report_id = F.regexp_replace(F.col("_file"), r"\.csv$", "")
-    # Both branches read the row count, so each keeps parsing whole records.
-    has_rows = F.col("_n") > 0
-    good = offsets.where(has_rows & (F.col("_file_bad") == 0)).drop("_file_bad")
-    bad_files = offsets.where(has_rows & (F.col("_file_bad") > 0)).select("_file").distinct()
-    lines = numbered.join(good, ["_file", "_block"]).select(
-        report_id.alias("report_id"),
-        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
-        "line",
+    empty_cells = rf'\A(""|)(,(""|)){{{width - 1}}}\r?\z'
+    found = read_csv_records(spark, paths, skip=BLANK if width == 1 else f"{BLANK}|{empty_cells}")
+    names = string.ascii_lowercase[:width]
+    schema = ", ".join(f"{name} string" for name in [*names, _BAD])
+    parsed = found.records.select("path", "record_no", parsed_fields("record", schema, _BAD).alias("cells"))
+    wrong = parsed.where(F.col(f"cells.{_BAD}").isNotNull()).select("path").unionByName(found.unclosed).distinct()
+    named = F.regexp_replace(file_name("path"), r"\.csv\z", "").alias("report_id")
+    line = F.col("cells.a") if width == 1 else F.nullif(F.col("cells.a"), F.lit(""))
+    first = 1 if header else 0
+    lines = parsed.where(F.col("record_no") > first).join(wrong, "path", "left_anti")
+    return ReportFiles(
+        lines=lines.select(named, (F.col("record_no") - first).alias("line_no"), line.alias("line")),
+        rejected=wrong.select(named, file_name("path").alias("file_name")),
     )
-    rejected = bad_files.select(report_id.alias("report_id"), F.col("_file").alias("file_name"))
-    return ReportFiles(lines=lines, rejected=rejected)
+
+
+def read_line_archive(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``record_no, delivery_id, line_no, line`` of an archive of delivered
+    lines: CSV files with these columns after the first, and a header record.
+
+    ``record_no`` is the position in the file, from 1 after the header.  ``line``
+    is the exact text, with its line breaks; an empty field is null.
+    """
+    fields = parsed_fields("record", f"delivery_id long, line_no long, line string, {_BAD} string", _BAD)
+    rows = read_csv_records(spark, paths).records.where("record_no > 1").select((F.col("record_no") - 1).alias("record_no"), fields.alias("r"))
+    return rows.select("record_no", "r.delivery_id", "r.line_no", F.nullif("r.line", F.lit("")).alias("line"))

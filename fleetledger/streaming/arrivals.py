@@ -7,18 +7,21 @@ Structured Streaming source.  Each micro-batch is handled by ``foreachBatch``:
    (no bytes, or no lines for its report), ``failed`` (a total of the report
    does not parse) or ``processed``;
 2. the report job runs on the lines of the batch's accepted reports only, and
-   writes their bundle, which replaces all earlier tables of these reports;
-3. the outcomes of the batch are written once under ``batch_id=<epoch>``.
-
-All writes are keyed by report or by batch, so replaying a batch after a
-failure rewrites the same partitions and adds no duplicates; the checkpoint
-records which arrivals were consumed, so a restart resumes after them.
+   writes those of their tables that are asked for, which replace all earlier
+   tables of these reports;
+3. the outcomes of the batch are written once under ``batch_id=<epoch>``;
+4. tables that this run has written and no report needs any more are removed.
+
+A batch that is replayed after a failure replaces its own tables and adds no
+duplicates; the checkpoint records which arrivals were consumed, so a restart
+resumes after them.
 Reports never affect each other: each one's tables come only from its lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,20 +99,22 @@ def classify(arrivals: DataFrame, present: DataFrame, withheld: DataFrame) -> Da
 
 
 class ArrivalProcessor:
-    """``foreachBatch`` handler writing bundles, summaries and outcomes under
-    ``out_dir``."""
+    """``foreachBatch`` handler writing report tables and outcomes under
+    ``out_dir``; ``tables`` names the report tables that are needed."""
 
-    def __init__(self, load_lines: LineLoader, out_dir: str, layout: ReportLayout = DEFAULT_LAYOUT):
+    def __init__(self, load_lines: LineLoader, out_dir: str, layout: ReportLayout = DEFAULT_LAYOUT, tables: Collection[str] = B.TABLES):
         self.load_lines = load_lines
         self.out_dir = out_dir
         self.layout = layout
+        self.tables = tables
+        self.versions: list[str] = []
 
     def outcome_path(self, epoch_id: int) -> str:
         return f"{self.out_dir}/outcomes/batch_id={epoch_id}"
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        if _written(spark, self.outcome_path(epoch_id)):
+        if written(spark, self.outcome_path(epoch_id)):
             return  # this batch was completed before a restart
         arrivals = batch.select(*ARRIVAL_SCHEMA.fieldNames())
         latest = F.max(F.struct("arrived_at", "file_id", "path")).getField("path")
@@ -121,10 +126,14 @@ class ArrivalProcessor:
         lines = self.load_lines(accepted)
         result = build_records(lines, self.layout)
         bundle_dir = f"{self.out_dir}/bundle"
-        written = B.write_bundle(spark, result, bundle_dir, reports=accepted)
+        self.versions.append(uuid.uuid4().hex)
+        result = B.write_bundle(spark, result, bundle_dir, reports=accepted, tables=self.tables, version=self.versions[-1])
         present = lines.select("report_id").distinct()
-        outcomes = classify(arrivals, present, written.withheld)
+        outcomes = classify(arrivals, present, result.withheld)
         outcomes.write.mode("overwrite").parquet(self.outcome_path(epoch_id))
+        if len(self.versions) > 1:
+            gone = B.remove_superseded(spark, bundle_dir, self.versions)
+            self.versions = [v for v in self.versions if v not in gone]
 
 
 def csv_folder_loader(spark: SparkSession, root: str, width: int = 1) -> LineLoader:
@@ -133,7 +142,8 @@ def csv_folder_loader(spark: SparkSession, root: str, width: int = 1) -> LineLoa
     Arrival paths are relative to ``root``.  The batch's paths are the file
     list Spark reads (file listing always happens on the driver); the files
     are then read, split and numbered by executors like any CSV input.
-    Files of the wrong width are left out, so their arrivals come out empty.
+    Files of the wrong width are left out, so their arrivals come out empty
+    (``streaming.folders`` records them as such).
     Spark's file sources skip names starting with ``_`` or ``.`` as hidden
     files, so such arrivals also come out empty with this loader.
     """
@@ -148,7 +158,7 @@ def csv_folder_loader(spark: SparkSession, root: str, width: int = 1) -> LineLoa
     return load
 
 
-def _written(spark: SparkSession, path: str) -> bool:
+def written(spark: SparkSession, path: str) -> bool:
     """True when a complete dataset (with its ``_SUCCESS`` marker) exists."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
@@ -163,14 +173,17 @@ def run_arrivals(
     out_dir: str,
     *,
     layout: ReportLayout = DEFAULT_LAYOUT,
+    tables: Collection[str] = B.TABLES,
     available_now: bool = True,
 ):
     """Start the arrival stream; with ``available_now`` it processes what has
     arrived and stops.  Returns the streaming query."""
-    writer = (
-        arrivals.writeStream.foreachBatch(ArrivalProcessor(load_lines, out_dir, layout))
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/arrivals")
-    )
+    return start(arrivals, ArrivalProcessor(load_lines, out_dir, layout, tables), f"{out_dir}/_checkpoints/arrivals", available_now)
+
+
+def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool):
+    """Start a stream whose batches ``handler`` takes, once or every minute."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -185,7 +198,11 @@ def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_vehicle_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """Quantity and stops per vehicle, from the latest tables of each report."""
-    rows = B.read_bundle(spark, f"{out_dir}/bundle").where("sheet = 'mpal_stop'")
+    return summary_of(B.read_bundle(spark, f"{out_dir}/bundle"))
+
+
+def summary_of(bundle: DataFrame) -> DataFrame:
+    rows = bundle.where("sheet = 'mpal_stop'")
 
     def slot(number: int):
         return F.max(F.when(F.col("slot") == number, F.col("value")))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("report_lines", "wide_lines", "pdf_pages", "report_files")
+TABLES = ("report_lines", "wide_lines", "pdf_pages", "report_files", "deliveries", "delivery_lines")
 
 
 def data_root() -> str:

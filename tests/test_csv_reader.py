@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
+import pytest
+
 from fleetledger.sources.csv_reports import read_report_csv
 
 
@@ -63,3 +66,51 @@ def test_wide_files_keep_first_cell(spark):
         ("w1", 4, "Razem 1,0 0 1 / 1 2 3,00 PLN"),
     ]
     assert [r.report_id for r in result.rejected.collect()] == ["w2"]
+
+
+def plain_records(text: str) -> list[str]:
+    """Records of a file, read from its start to its end."""
+    out, record, inside = [], "", False
+    for line in text.split("\n"):
+        record += line
+        inside ^= line.count('"') % 2 == 1
+        if inside:
+            record += "\n"
+        else:
+            out.append(record.removesuffix("\r"))
+            record = ""
+    return [r for r in out if r.strip()]
+
+
+@pytest.mark.parametrize("block", [700, 1 << 20])
+def test_line_breaks_in_quotes_at_every_place(spark, block):
+    """Invented remarks with breaks, quotes and blank lines inside, cut into
+    blocks at any place; the other file has no breaks."""
+    rnd = random.Random(block)
+    parts = ["\n", "\n\n", '""', ",", "\r\n", " ", "Razem 1,5", "é", "x" * 40, '\n""\n']
+    records = ['"' + "".join(rnd.choices(parts, k=rnd.randint(0, 9))) + '"' + rnd.choice(["", "\r"]) for _ in range(400)]
+    text = "A\n" + "".join(r + "\n" * rnd.choice([1, 1, 1, 2]) for r in records)
+    folder = tempfile.mkdtemp(prefix="csv-breaks-")
+    write(folder, "2024_03 +é.csv", text)
+    write(folder, "plain.csv", "A\n" + "".join(f'"line {i}"\n\n' for i in range(400)))
+    write(folder, "unclosed.csv", 'A\n"one"\n"two\nthree\n')
+    options = {"spark.sql.files.maxPartitionBytes": str(block), "spark.sql.files.openCostInBytes": "0"}
+    old = {k: spark.conf.get(k) for k in options}
+    for k, v in options.items():
+        spark.conf.set(k, v)
+    try:
+        read = read_report_csv(spark, folder)
+        got, rejected = read.lines.collect(), read.rejected.collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    expected = [r[1:-1].replace('""', '"') for r in plain_records(text)[1:]]
+    assert sorted((r.line_no, r.line) for r in got if r.report_id == "2024_03 +é") == [*enumerate(expected, 1)]
+    assert sorted((r.line_no, r.line) for r in got if r.report_id == "plain") == [(i + 1, f"line {i}") for i in range(400)]
+    assert [r.report_id for r in rejected] == ["unclosed"]
+
+
+def test_files_without_a_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-bare-")
+    write(folder, "a.csv", '"Nr rej. X"\n\n"Data 01-02-24"\n')
+    assert sorted(tuple(r) for r in read_report_csv(spark, folder, header=False).lines.collect()) == [("a", 1, "Nr rej. X"), ("a", 2, "Data 01-02-24")]

@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from fleetledger.plans import bundle as B
 from fleetledger.plans.records import build_records
 from fleetledger.sinks.files import read_csv_text, write_csv
 from fleetledger.streaming import arrivals as A
+from fleetledger.streaming import folders as F
 from fleetledger.streaming import shipments as SS
 
 from support import sf_dir
@@ -74,6 +77,74 @@ def test_resend_replaces_a_report_and_nothing_else(spark):
     assert tables() == ({"A", "B"}, kept | {("A", 2.5)}, set())
 
 
+@pytest.mark.parametrize("failing", range(5))
+def test_a_stopped_run_leaves_the_old_tables(spark, monkeypatch, failing):
+    """The writes of a run: rejects, records, sheets, versions and the commit."""
+    out = tempfile.mkdtemp(prefix="bundle-stop-")
+    B.write_bundle(spark, build_records(report(spark, EDGE, "A").unionByName(report(spark, SAMPLE, "B"))), out)
+
+    def tables():
+        return [sorted(map(tuple, read(spark, out).collect()), key=str) for read in (B.read_bundle, B.read_records, B.read_rejects)]
+
+    before, n, write = tables(), [0], DataFrameWriter.parquet
+
+    def stopping(self, path, *args, **kwargs):
+        if path.startswith(out):
+            n[0] += 1
+            if n[0] > failing:
+                raise RuntimeError("stopped")
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        B.write_bundle(spark, build_records(report(spark, SAMPLE_B, "A")), out)
+    assert tables() == before
+    monkeypatch.undo()
+    B.write_bundle(spark, build_records(report(spark, SAMPLE_B, "A")), out)
+    assert {r.mpal for r in B.read_records(spark, out).where("report_id = 'A'").collect()} == {4.25}
+
+
+def test_only_superseded_tables_of_the_run_are_removed(spark):
+    out = tempfile.mkdtemp(prefix="bundle-clean-")
+
+    def write(version, *names):
+        lines = reduce(DataFrame.unionByName, [report(spark, SAMPLE_B, n) for n in names])
+        B.write_bundle(spark, build_records(lines), out, version=version)
+
+    write("v1", "A", "B")
+    write("v2", "A")
+    write("v3", "C")
+    write("v4", "A", "C")
+    before = sorted(map(tuple, B.read_bundle(spark, out).collect()), key=str)
+    assert B.remove_superseded(spark, out, ["v1", "v2", "v4"]) == ["v2"]
+    left = {f for _, folders, _ in os.walk(out) for f in folders if f.startswith("version=")}
+    assert left == {"version=v1", "version=v3", "version=v4"}
+    assert sorted(map(tuple, B.read_bundle(spark, out).collect()), key=str) == before
+
+
+def test_files_of_a_folder_have_outcomes_of_their_own(spark):
+    # Made-up files: b has a corrupted total, c two fields, d only blank lines, +é a line break in quotes.
+    inbox, out = tempfile.mkdtemp(prefix="folder-"), tempfile.mkdtemp(prefix="folder-out-")
+
+    def put(name, lines):
+        with open(os.path.join(inbox, name), "w", encoding="utf-8") as fh:
+            fh.write("".join(f"{ln}\n" for ln in lines))
+
+    put("a.csv", [f'"{ln}"' for ln in SAMPLE_B] + ["", '""', '" "'])
+    put("b.csv", [f'"{ln}"' for ln in [*SAMPLE_B, "Razem abc 0 1 / 1 2"]])
+    put("c.csv", ['"x","y"'])
+    put("d.csv", ["", ""])
+    put("+é %41.csv", ['"Uwagi\nRazem"', *[f'"{ln}"' for ln in SAMPLE_B]])
+    put("f.txt", ["x"])
+    F.run_folder_stream(spark, inbox, out, header=False).awaitTermination()
+    expected = {("a", "processed", 4, 1), ("b", "failed", 4, 0), ("c", "wrong_width", None, 0), ("d", "processed", 0, 0), ("+é %41", "processed", 4, 1)}
+    assert {tuple(r) for r in F.read_outcomes(spark, out).collect()} == expected
+    put("g.csv", [f'"{ln}"' for ln in SAMPLE_B])
+    F.run_folder_stream(spark, inbox, out, header=False).awaitTermination()
+    assert {tuple(r) for r in F.read_outcomes(spark, out).collect()} == expected | {("g", "processed", 3, 1)}
+    assert {r.report_id for r in B.read_records(spark, f"{out}/bundle").collect()} == {"a", "+é %41", "g"}
+
+
 def test_shipment_csv_round_trip(spark):
     rows = [("r", 1, 0, "Łódź", None, "Skład & Log", "450,5")]
     df = spark.createDataFrame(rows, "report_id string, page_no int, line_pos int, a string, b string, c string, d string")
