@@ -43,6 +43,12 @@ def parse_amount(text) -> Column:
     return F.when(_col(text).rlike(r"\A[0-9]+(,[0-9]+)?\z"), comma_as_point(text).try_cast("double"))
 
 
+def difference(a, b) -> Column:
+    """``a - b`` of two quantities, exact where decimals can hold them."""
+    exact = _col(a).try_cast(_EXACT) - _col(b).try_cast(_EXACT)
+    return F.coalesce(exact.cast("double"), _col(a) - _col(b))
+
+
 def paid_amount(line) -> Column:
     """Amount in PLN at the end of a total line, else null."""
     pieces = F.split(_col(line), " ", -1)

@@ -13,10 +13,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.operators import corrections as C
 from fleetledger.plans.bundle import TABLES
 from fleetledger.session import run_folder
 from fleetledger.sources import tables as T
 from fleetledger.streaming import arrivals as A
+from fleetledger.streaming import deliveries as D
 from fleetledger.streaming import shipments as SS
 
 
@@ -52,6 +54,43 @@ def stream_vehicle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.read_vehicle_summary(spark, _run_arrivals(spark, data_dir, "stream_summary", tables=("mpal_stop",)))
 
 
+# --- recurring deliveries -------------------------------------------------------
+
+
+def _run_deliveries(spark: SparkSession, data_dir: str, job: str, **how) -> str:
+    out = run_folder(spark, job)
+
+    def load(wanted: DataFrame) -> DataFrame:
+        return T.delivery_lines(spark, data_dir).join(wanted, "delivery_id", "left_semi")
+
+    stream = T.delivery_stream(spark, data_dir)
+    D.run_deliveries(stream, load, out, **how).awaitTermination()
+    return out
+
+
+def process_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every delivery, with the tables of processed reports written."""
+    out = _run_deliveries(spark, data_dir, "deliveries")
+    return D.delivery_outcomes(D.read_outcomes(spark, out))
+
+
+def running_fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals of every vehicle over the reports in force."""
+    return D.read_fleet_totals(spark, _run_deliveries(spark, data_dir, "fleet_totals", tables=(), monthly=True))
+
+
+def correction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle-days that each corrected report changes."""
+    out = _run_deliveries(spark, data_dir, "corrections", tables=())
+    return C.correction_changes(D.read_outcomes(spark, out), D.read_vehicle_days(spark, out))
+
+
+def month_close_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reports were worth at the close of their month, and are worth now."""
+    out = _run_deliveries(spark, data_dir, "month_close", tables=())
+    return C.month_close_adjustments(D.read_outcomes(spark, out), D.read_vehicle_days(spark, out))
+
+
 def stream_shipment_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipment rows of page text, extracted as the pages arrive."""
     out = run_folder(spark, "shipment_stream")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 REPORT_LINES = ("report_id", "line_no", "line")
@@ -35,7 +35,24 @@ def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival log of the input folder.  ``arrived_at`` is a UTC wall-clock
     time; it is published as that instant, whatever the session's time zone."""
     files = read_table(spark, data_dir, "report_files")
-    arrived = F.col("arrived_at")
-    if dict(files.dtypes)["arrived_at"] == "timestamp_ntz":
-        arrived = F.concat(arrived.cast("string"), F.lit("Z")).cast("timestamp")
-    return files.select("file_id", "path", "file_name", "size_bytes", arrived.alias("arrived_at"))
+    return files.select("file_id", "path", "file_name", "size_bytes", _utc(files, "arrived_at"))
+
+
+def _utc(df: DataFrame, column: str) -> Column:
+    """A time as an instant; without a zone it is a UTC wall-clock time."""
+    time = F.col(column)
+    if dict(df.dtypes)[column] == "timestamp_ntz":
+        time = F.concat(time.cast("string"), F.lit("Z")).cast("timestamp")
+    return time.alias(column)
+
+
+def delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered lines of each delivery: ``delivery_id, line_no, line``."""
+    return read_table(spark, data_dir, "delivery_lines").select("delivery_id", "line_no", "line")
+
+
+def delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery log as a stream, ``arrived_at`` as an instant."""
+    schema = read_table(spark, data_dir, "deliveries").schema
+    log = spark.readStream.schema(schema).option("pathGlobFilter", "deliveries.parquet").parquet(data_dir)
+    return log.select("delivery_id", "report_id", _utc(log, "arrived_at"))
