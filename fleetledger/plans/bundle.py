@@ -150,11 +150,15 @@ def write_bundle(
         # One write job for all sheets: ``sheets/sheet=<name>`` is the dataset
         # of one sheet, partitioned by report below it.
         append_version(reduce(DataFrame.unionByName, sheets), f"{out_dir}/sheets", version, "sheet")
-    written = (kept if reports is None else reports).select("report_id").distinct()
-    written.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{out_dir}/versions")
+    commit_version(spark, out_dir, kept if reports is None else reports, version)
+    return result
+
+
+def commit_version(spark: SparkSession, out_dir: str, reports: DataFrame, version: str) -> None:
+    """From now on ``version`` counts for ``reports`` (``report_id``)."""
+    reports.select("report_id").distinct().withColumn("version", F.lit(version)).write.mode("append").parquet(f"{out_dir}/versions")
     commit = spark.range(1).select(F.lit(version).alias("version"), F.lit(time.time_ns()).alias("at"))
     commit.coalesce(1).write.mode("append").parquet(f"{out_dir}/commits")
-    return result
 
 
 def latest_versions(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from fleetledger.plans import bundle as B
 from fleetledger.plans import records as REC
 from fleetledger.session import run_folder
 from fleetledger.sinks.files import read_by_report, stage, write_by_report
+from fleetledger.sinks.sheets import grid_sheets, read_sheets, write_sheets
 from fleetledger.sources import tables
 
 CHECK_SCHEMA = StructType(
@@ -160,6 +161,14 @@ def write_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.read_bundle(spark, out)
 
 
+def report_grid_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each report's grids as sheets with its own columns; return their rows."""
+    out = run_folder(spark, "grid_sheets")
+    records = _staged_records(spark, data_dir, "grid_sheets")
+    write_sheets(spark, grid_sheets(records), records, out)
+    return read_sheets(spark, out)
+
+
 def quarantine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept totals whose measures do not parse; each withholds its report.
 

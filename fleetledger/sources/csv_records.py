@@ -106,6 +106,19 @@ def read_csv_records(spark: SparkSession, paths: str | list[str], *, skip: str =
     return CsvRecords(records.select("path", "record_no", ended.alias("record")), files.where("unclosed").select("path"))
 
 
+def quoted(text: str | Column) -> Column:
+    """Text as a quoted CSV field."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def split_fields(record: str | Column) -> Column:
+    """All fields of a record as an array, for records of any width.  Empty
+    fields must be quoted."""
+    fields = F.regexp_extract_all(record, F.lit(r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,"]++)'), 1)
+    return F.transform(fields, lambda f: F.when(f.startswith('"'), F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+
+
 def parsed_fields(record: str | Column, schema: str, bad_column: str) -> Column:
     """Fields of a record as a struct.  Text is kept exactly; an empty field
     without quotes is null.  ``bad_column``, which ``schema`` names too, holds the

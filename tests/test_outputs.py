@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from fleetledger.plans import bundle as B
 from fleetledger.plans.records import build_records
+from fleetledger.sinks import sheets as S
 from fleetledger.sinks.files import read_csv_text, write_csv
 from fleetledger.streaming import arrivals as A
 from fleetledger.streaming import folders as F
@@ -238,3 +239,23 @@ def test_arrivals_from_csv_files(spark):
         ("2025_03_a", "BB200", 15.0, 15),
         ("2025_03_a", "Suma Razem 99", 1.5, 1),
     ]
+
+
+def test_sheets_keep_labels_and_replace_those_of_a_report(spark):
+    """Invented plates with quotes, commas, dots and line breaks."""
+    out = tempfile.mkdtemp(prefix="sheets-")
+    plates = ['a "b", c.d', "b\nb", " é ", "zz"]
+    lines = [ln for i, p in enumerate(plates) for ln in (f"Nr rej. {p}", "Data 02-03-25", f"Razem {i},5 0 4 / 5 {i} 1,00 PLN")]
+
+    def write(*text):
+        records = build_records(report(spark, list(text), "A").unionByName(report(spark, SAMPLE_B, "B"))).records
+        S.write_sheets(spark, S.grid_sheets(records), spark.createDataFrame([("A",), ("B",)], "report_id string"), out)
+        return {(r.report_id, r.sheet, r.row_label): (r.pos, r.col_labels, r.cells) for r in S.read_sheets(spark, out).collect()}
+
+    found = write(*lines)
+    assert found["A", "mpal", "02-03-25"] == (1, sorted(plates), [2.5, 0.5, 1.5, 3.5])
+    assert [found["A", "del_rec", p] for p in sorted(plates)] == [(i, ["02-03-25"], [1.0]) for i in range(1, 5)]
+    assert found["B", "stops", "2025-03-03"] == (1, ["QZ7"], [3.0])
+    again = write("Nr rej. X", "Data 41-41-25", "Razem 1 0 4 / 5 2 1,00 PLN")
+    assert {k for k in again if k[0] == "A"} == {("A", "mpal", "41-41-25"), ("A", "del_rec", "X")}
+    assert {k for k in again if k[0] == "B"} == {k for k in found if k[0] == "B"}
