@@ -1,21 +1,23 @@
 """Join of documents whose word shingles overlap: classes of near copies.
 
 1. Documents with the same set of shingles are one node from the start.
-2. Candidates: two sets of similar size that share enough differ in at most
-   ``d`` shingles.  Dealt by hash into ``d + 1`` parts, they have one part in
-   common, so sets that share no part cannot be linked.  Sets joined by common
-   parts form groups.
-3. Within a group a T-occurrence search finds the links: of a set's inverted
+2. Linked sets lack few of each other's shingles.  So of any part of its
+   shingles, chosen by hash, a set must have most in common with other sets;
+   all others are done.
+3. Of the sets that are left, each is listed under its rarest shingles, as many
+   as it may lack and one more.  Linked sets meet in one of these lists at
+   least.  Sets that meet, and are of similar size, form groups.
+4. Within a group a T-occurrence search finds the links: of a set's inverted
    lists the short ones are merged, for a partner must be in one of them, and
    the long ones are only probed for these candidates (DivideSkip).  Groups of
    any size are split into blocks, and every pair of blocks is compared.
-4. Linked sets are joined into connected components.
+5. Linked sets are joined into connected components.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from functools import lru_cache
+import math
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.graph import components
-from fleetledger.llm.shingles import U64, mix, shingle_set, word_hashes
+from fleetledger.llm.shingles import U64, shingle_set, word_hashes
 from fleetledger.llm.tables import checkpointed, read_table, text_key
 
 RUN = 3
@@ -34,47 +36,95 @@ PERCENT = 90
 BLOCK_SETS, BLOCK_SHINGLES = 2_000, 1_000_000
 
 
-@lru_cache(maxsize=4)
-def _size_classes(percent: int) -> list[int]:
-    """Lower ends of size classes, such that linked sets are in the same class
-    or in neighbouring ones."""
-    ends = [1]
-    while ends[-1] < 1 << 40:
-        ends.append(ends[-1] * 100 // percent + 1)
-    return ends
+def may_lack(size, percent: int):
+    """How many of a set's shingles a linked set can lack."""
+    return size - -(-percent * size // 100)
 
 
-def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set, for its size class and for the next one,
-    where it may meet larger sets.  Empty parts count: they can be common too."""
-    classes, out = _size_classes(percent), []
-    own = bisect_right(classes, len(shingles)) - 1
-    for size_class in (own, own + 1) if len(shingles) else ():
-        largest = classes[size_class + 1] - 1
-        parts = largest * (100 - percent) // percent + 1
-        if parts > 1:  # else only equal sets are linked
-            sums = np.zeros(parts, U64)
-            np.add.at(sums, (shingles % U64(parts)).astype(np.int64), mix(shingles))
-            out.append(mix(sums + mix(np.arange(parts, dtype=U64) + U64(size_class << 40))))
-    return np.concatenate(out) if out else np.zeros(0, U64)
+def _sampled(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles below a hash, about twice as many as a linked set may lack;
+    the same ones in every set."""
+    return shingles[shingles <= U64(max(1, min(100, 2 * (100 - percent))) * ((1 << 64) // 100) - 1)]
 
 
 def _described(docs: DataFrame, run: int, percent: int) -> DataFrame:
-    @F.arrow_udf("struct<n_shingles: bigint, digest: binary, parts: array<bigint>>")
+    """Size and digest of each row's set, and how many of its sampled shingles
+    must be in other sets if it is linked (``needed``)."""
+
+    @F.arrow_udf("struct<n_shingles: bigint, digest: binary, needed: bigint>")
     def describe(texts: pa.Array) -> pa.Array:
-        counts, digests, parts = [], [], []
+        counts, digests, needed = [], [], []
         for words in word_hashes([(t or "").encode() for t in texts.to_pylist()]):
             found = shingle_set(words, run)
             counts.append(len(found))
             digests.append(blake2b(found.tobytes(), digest_size=16).digest())
-            parts.append(part_hashes(found, percent).view(np.int64))
-        offsets = np.cumsum([0, *map(len, parts)])
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts) if parts else [], pa.int64()))
-        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), lists], ["n_shingles", "digest", "parts"])
+            needed.append(len(_sampled(found, percent)) - may_lack(len(found), percent))
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(needed, pa.int64())], ["n_shingles", "digest", "needed"])
 
     return docs.select("doc_id", text_key().alias("text_key"), describe(F.col("text")).alias("d")).select("doc_id", "text_key", "d.*")
 
 
+def _shared_counts(docs: DataFrame, run: int, percent: int) -> DataFrame:
+    """``set, shared``: how many sampled shingles of a set other sets have too,
+    at least (copies of a document add up).
+
+    A batch of documents counts what they share among themselves, and passes on
+    two sets at most for each shingle; however frequent it is, no task gets all
+    the documents that have it."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(w, run) for w in word_hashes([(t or "").encode() for t in batch.column(0).to_pylist()])]
+            names = np.array([int.from_bytes(blake2b(s.tobytes(), digest_size=16).digest()[:8], "big", signed=True) for s in sets], np.int64)
+            names, first = np.unique(names, return_index=True)
+            sets = [_sampled(sets[i], percent) for i in first]
+            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            shingles = np.concatenate([*sets, np.zeros(0, U64)])
+            order = np.argsort(shingles, kind="stable")
+            shingles, owner = shingles[order], owner[order]
+            starts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]][: len(shingles)])
+            ends = np.r_[starts[1:], len(shingles)]
+            several = ends - starts > 1
+            known = np.bincount(owner[np.repeat(several, ends - starts)], minlength=len(names))
+            alone, many = starts[~several], starts[several]
+            parts = [
+                (shingles[alone].view(np.int64), names[owner[alone]], np.ones(len(alone), np.int64), False),
+                (shingles[many].view(np.int64), names[owner[many]], np.zeros(len(many), np.int64), False),
+                (shingles[many].view(np.int64), names[owner[ends[several] - 1]], np.zeros(len(many), np.int64), False),
+                (names, names, known, True),
+            ]
+            columns = [pa.array(np.concatenate([p[i] for p in parts])) for i in range(3)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.repeat([p[3] for p in parts], [len(p[0]) for p in parts]))], ["shingle", "set", "n", "known"])
+
+    listed = docs.select("text").mapInArrow(index, "shingle long, set long, n long, known boolean")
+    same = Window.partitionBy("shingle", "known")
+    told = listed.withColumn("common", F.min("set").over(same) != F.max("set").over(same))
+    return told.where("known or common").groupBy("set").agg(F.sum("n").alias("shared"))
+
+
+def _groups(texts: DataFrame, run: int, percent: int) -> DataFrame:
+    """``node, component`` of sets that meet in lists of their rarest shingles;
+    ``texts`` has ``node, text``."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(w, run) for w in word_hashes([t.encode() for t in batch.column(1).to_pylist()])]
+            nodes = np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(sets).view(np.int64))], ["node", "shingle"])
+
+    every = texts.select("node", "text").mapInArrow(spread, "node long, shingle long")
+    counts = every.groupBy("shingle").agg(F.count("*").alias("n"))
+    ranked = every.join(counts, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+    size = F.size("all").cast("long")
+    rarest = ranked.select("node", size.alias("size"), F.explode(F.slice("all", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))).alias("s")).where("s.n > 1")
+    # Linked sets are in the same class of sizes or in neighbouring ones.
+    size_class = F.floor(F.log(F.col("size").cast("double")) / math.log(100.1 / percent))
+    listed = checkpointed(rarest.select("node", F.col("s.shingle").alias("shingle"), F.explode(F.array(size_class, size_class + 1)).alias("size_class")))
+    hubs = listed.groupBy("shingle", "size_class").agg(F.min("node").alias("hub"))
+    met = listed.join(hubs, ["shingle", "size_class"]).where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    return components(met)
+
+
 def search_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
     """For each set, the later ones in order of size that it is linked with.
 
@@ -153,14 +203,15 @@ def near_copies(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Data
         F.min("doc_id").alias("least_id"),
         F.count("*").alias("copies"),
         F.max("n_shingles").alias("n_shingles"),
+        F.max("needed").alias("needed"),
         F.min(F.struct("text_key", "doc_id")).alias("one"),
     )
     # Numbered once and kept: the numbers must not change when a task is repeated.
     sets = checkpointed(sets.withColumn("node", F.monotonically_increasing_id()))
-    one = some.join(sets.select("node", "one"), F.struct("text_key", "doc_id").eqNullSafe(F.col("one")))
-    listed = one.select("node", F.explode("parts").alias("part"))
-    hub = F.first("node").over(Window.partitionBy("part").orderBy("node"))
-    groups = components(listed.select("node", hub.alias("hub")).filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    name = F.conv(F.hex(F.substr("digest", F.lit(1), F.lit(8))), 16, -10).cast("long")
+    open_ = sets.withColumn("set", name).join(_shared_counts(docs, run, percent), "set").where("shared >= needed").select("node", "one")
+    texts = docs.select(F.struct(text_key().alias("text_key"), F.col("doc_id")).alias("one"), "text")
+    groups = _groups(open_.join(texts, "one").dropDuplicates(["node"]), run, percent)
     groups = groups.join(sets, "node")
     sizes = groups.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
@@ -170,7 +221,6 @@ def near_copies(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Data
         "component", "node", "one", "copies", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
         F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"),
     )
-    texts = docs.select(F.struct(text_key().alias("text_key"), F.col("doc_id")).alias("one"), "text")
     found = checkpointed(_links(dealt.join(texts, "one"), run, percent))
     joined = components(found.select(F.col("node").alias("a"), F.col("joined").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -53,22 +53,23 @@ def test_components_match_union_find(spark):
     assert {r.node: r.component for r in components(df).collect()} == label
 
 
-def test_near_copies_match_all_pairs(docs):
+@pytest.mark.parametrize("run, percent", [(3, 90), (5, 80)])
+def test_near_copies_match_all_pairs(docs, run, percent):
     rows, sets = corpus(), []
     for _, text, *_ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
-        sets.append({tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
+        sets.append({tuple(words[i : i + run]) for i in range(max(1, len(words) - run + 1))} if words else set())
     label, links = list(range(len(rows))), [0] * len(rows)
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 links[i], links[j] = links[i] + 1, links[j] + 1
                 label = [label[j] if x == label[i] else x for x in label]
     least = {x: min(r[0] for r, y in zip(rows, label) if x == y and r[0] is not None) for x in set(label)}
     expected = Counter((r[0], len(s), least[x], n) for r, s, x, n in zip(rows, sets, label, links))
-    found = jaccard.near_copies(docs).select("doc_id", "n_shingles", "component_id", "n_links").collect()
+    found = jaccard.near_copies(docs, run, percent).select("doc_id", "n_shingles", "component_id", "n_links").collect()
     assert Counter(map(tuple, found)) == expected
-    kept = jaccard.keep_one_copy(docs)
+    kept = jaccard.keep_one_copy(docs, run, percent)
     assert kept.columns == docs.columns
     assert kept.count() == len({x for x, s in zip(label, sets) if s}) + sum(not s for s in sets)
 
