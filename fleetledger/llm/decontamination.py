@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.licenses import license_words
-from fleetledger.llm.tables import checkpointed, read_table, text_key
+from fleetledger.llm.tables import checkpointed, packed, read_table, text_key, unpacked
 
 SHINGLE = 5
 BLOCKS, BLOCK_BITS, FLIPS = 4, 15, 2
@@ -159,7 +159,9 @@ def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; all columns
     and all other rows stay, those with null id or text too."""
     leaks = find_leaks(docs, items).select(F.col("doc_id").alias("leak_id"), F.col("text_key").alias("leak_key")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("leak_id")) & (text_key() == F.col("leak_key")), "left_anti")
+    rows = packed(docs)
+    clean = rows.join(leaks, rows["doc_id"].eqNullSafe(F.col("leak_id")) & (rows["text_key"] == F.col("leak_key")), "left_anti")
+    return unpacked(clean, docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

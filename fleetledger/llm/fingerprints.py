@@ -2,8 +2,10 @@
 
 A run of five words is an anchor when the smallest hash among its inner word
 pairs is the first or the last of them.  That depends on the run alone, so a
-passage has the same anchors in every document, and they can be matched with
-their positions.  A fingerprint is the 64 smallest distinct anchor hashes.
+passage has the same anchors in every document.  Each anchor is tied to the next
+one by their distance in words; two texts are alike as far as they have these
+ties in common, that is, the same anchors at the same places of a passage.  All
+anchors of a text are compared.  The 64 smallest serve as its printed digest.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ CHUNK_IDS = 1024
 
 
 def with_anchors(rows: DataFrame, text: str, out: str) -> DataFrame:
-    """Adds ``out``: an array of the anchors of ``text`` in order, null at each
-    word where none begins.  Texts of fewer than five words have one anchor, the
-    hash of the whole text; null counts as empty."""
+    """Adds ``out``: the anchors of ``text`` as ``(at, hash)`` in order of their
+    first word.  A text without any, as a short one can be, has the hash of the
+    whole text as its only anchor; null counts as empty."""
     words, pairs = f"{out}_words", f"{out}_pairs"
     inner = RUN - INNER + 1
     rows = rows.withColumn(words, F.split(F.coalesce(text, F.lit("")), GAP))
@@ -33,29 +35,37 @@ def with_anchors(rows: DataFrame, text: str, out: str) -> DataFrame:
 
     def anchor(first: Column, i: Column) -> Column:
         rest = [F.get(pairs, i + j) for j in range(1, inner)]
-        closed = F.least(first, rest[-1]) < F.least(*rest[:-1])
-        return F.when(closed, F.hash(first, *rest[1::2]))
+        closed = F.least(first, rest[-1]) <= F.least(*rest[:-1])
+        return F.when(closed, F.struct(i.alias("at"), F.xxhash64(first, *rest[1:]).alias("hash")))
 
-    whole = F.array(F.hash(F.coalesce(text, F.lit(""))))
-    runs = F.transform(F.slice(pairs, 1, F.greatest(F.size(pairs) - inner + 1, F.lit(0))), anchor)
-    return rows.withColumn(out, F.when(F.size(words) < RUN, whole).otherwise(runs)).drop(words, pairs)
+    whole = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("hash")))
+    runs = F.array_compact(F.transform(F.slice(pairs, 1, F.greatest(F.size(pairs) - inner + 1, F.lit(0))), anchor))
+    return rows.withColumn(out, runs).withColumn(out, F.when(F.size(out) == 0, whole).otherwise(F.col(out))).drop(words, pairs)
 
 
 def sketch(anchors: str) -> Column:
-    """The smallest distinct anchors, in order."""
-    return F.slice(F.sort_array(F.array_distinct(F.array_compact(anchors))), 1, KEPT)
+    """The smallest distinct anchor hashes, in order."""
+    return F.slice(F.array_sort(F.array_distinct(F.col(f"{anchors}.hash"))), 1, KEPT)
+
+
+def ties(anchors: str) -> Column:
+    """Distinct hashes of each anchor with the next one and their distance."""
+
+    def tie(anchor: Column, i: Column) -> Column:
+        after = F.get(anchors, i + 1)
+        return F.xxhash64(anchor["hash"], after["hash"], after["at"] - anchor["at"])
+
+    return F.array_distinct(F.transform(anchors, tie))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of common anchors among the smallest of both sketches (0 to 1);
-    1 where both are empty."""
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
-    common = F.size(F.array_intersect(both, F.array_intersect(a, b)))
-    return F.when(F.size(both) == 0, 1.0).otherwise(common / F.size(both))
+    """Common ties over all ties of both texts (0 to 1)."""
+    common = F.size(F.array_intersect(a, b))
+    return common / (F.size(a) + F.size(b) - common)
 
 
-def as_text(values: str) -> Column:
-    return F.array_join(F.transform(values, lambda h: F.lpad(F.hex(h.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+def as_text(values: Column) -> Column:
+    return F.array_join(F.transform(values, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -92,15 +102,15 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
     quarter = F.floor(n / 4).cast("int")
     rows = with_next_text(docs).withColumn("edited", F.concat(F.substr("text", F.lit(1), n - quarter), F.substr("next_text", F.lit(1), quarter)))
     for name in ("text", "edited", "next_text"):
-        rows = with_anchors(rows, name, f"{name}_anchors").withColumn(f"{name}_sketch", sketch(f"{name}_anchors")).drop(f"{name}_anchors")
+        rows = with_anchors(rows, name, f"{name}_anchors").withColumn(f"{name}_ties", ties(f"{name}_anchors"))
     return rows.select(
         "doc_id",
         n.cast("bigint").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        as_text("text_sketch").alias("fingerprint"),
-        as_text("edited_sketch").alias("edited_fingerprint"),
-        likeness("text_sketch", "edited_sketch").alias("near_edited"),
-        likeness("text_sketch", "next_text_sketch").alias("near_next"),
+        as_text(sketch("text_anchors")).alias("fingerprint"),
+        as_text(sketch("edited_anchors")).alias("edited_fingerprint"),
+        likeness("text_ties", "edited_ties").alias("near_edited"),
+        likeness("text_ties", "next_text_ties").alias("near_next"),
     )
 
 

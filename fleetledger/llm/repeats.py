@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.shingles import SLAB_BYTES, U64, mix, window_hashes, word_hashes, word_places
 from fleetledger.llm.suffixes import suffix_array
-from fleetledger.llm.tables import checkpointed, read_table, text_key
+from fleetledger.llm.tables import checkpointed, packed, read_table, text_key, unpacked
 
 LENGTH = 400
 ANCHOR_BYTES = 200
@@ -145,7 +145,7 @@ def _counted_strings(docs: DataFrame, places: DataFrame, length: int, words: boo
             yield pd.Series(rows)
 
     wanted = places.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last", "copies")).alias("places"))
-    found = join_rows(docs.dropDuplicates(["doc_id", "text_key"]), wanted, "inner").select("doc_id", "text_key", F.inline(hashed("text", "places")))
+    found = join_rows(docs, wanted, "inner").dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", F.inline(hashed("text", "places")))
     strings = checkpointed(found.select("doc_id", "text_key", "first", "copies", F.posexplode("strings").alias("at", "string")))
     twice = strings.groupBy("string").agg(F.count("*").alias("starts")).filter("starts > 1")
     start = F.col("first") + F.col("at")
@@ -193,7 +193,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, words: bool = False) ->
 
     place = F.struct(F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"), "first", "last", "copies")
     wanted = counted.filter("sorts and not crowded").groupBy("doc_id", "text_key").agg(F.collect_list(place).alias("places"))
-    pieces = join_rows(docs.dropDuplicates(["doc_id", "text_key"]), wanted, "inner").select("doc_id", "text_key", F.inline(cut("text", "places")))
+    pieces = join_rows(docs, wanted, "inner").dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", F.inline(cut("text", "places")))
     sorted_out = pieces.groupBy("bucket").applyInPandas(sort_bucket, "doc_id long, text_key long, start int, stop int")
     equal = counted.filter("copies > 1").select("doc_id", "text_key", F.col("first").alias("start"), F.expr(f"last + {length}").alias("stop"))
     spans = equal.unionByName(sorted_out)
@@ -255,13 +255,12 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, n_words: int | None = No
     if n_words:
         both = [f.select("doc_id", "text_key", F.inline("spans"), F.lit(w).alias("words")) for f, w in ((found, False), (find_repeats(docs, n_words, words=True), True))]
         found = both[0].unionByName(both[1]).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop", "words")).alias("spans"))
-    keyed = docs.withColumn("text_key", text_key())
-    joined = join_rows(keyed, found, "left")
+    joined = join_rows(packed(docs, "text"), found, "left")
     if n_words:
         joined = joined.withColumn("spans", F.when(F.col("spans").isNotNull(), _in_bytes(F.col("text"), F.coalesce("spans", F.array()))))
     cut = joined.withColumn("kept", F.when(F.col("spans").isNotNull(), remove_spans(F.col("text"), F.col("spans"))["kept"]))
     clean = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", ""))
-    return cut.withColumn("text", clean).select(docs.columns)
+    return unpacked(cut.withColumn("text", clean), docs.columns)
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:

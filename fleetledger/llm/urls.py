@@ -62,18 +62,39 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> Column:
     return F.coalesce(*fits)
 
 
+def resolved(link: Column, url: Column) -> Column:
+    """Address that ``link`` means on the page ``url``, which it can leave parts
+    of to: the scheme (``//host/x``), the host too (``/x``, ``?q``), or the folder
+    (``x``).  Null for links to no page, such as ``#top`` or ``mailto:``."""
+    scheme, host = F.substring_index(url, "://", 1), F.regexp_extract(url, r"^[^:/?#]*://[^/?#]*", 0)
+    page = F.regexp_extract(url, r"^[^?#]*", 0)
+    folder = F.when(page == host, F.concat(host, F.lit("/"))).otherwise(F.regexp_extract(page, r"^.*/", 0))
+    return (
+        F.when(link.rlike(r"^[A-Za-z][\w+.-]*://"), link)
+        .when((host == "") | (link == "") | link.rlike(r"^(#|[A-Za-z][\w+.-]*:)"), None)
+        .when(link.startswith("//"), F.concat(scheme, F.lit(":"), link))
+        .when(link.startswith("/"), F.concat(host, link))
+        .when(link.startswith("?"), F.concat(page, link))
+        .otherwise(F.concat(folder, link))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``a, b``: addresses of one page, from canonical links and refresh
     redirects in the HTML, and from each address to its plain form (without
-    scheme, ``www.`` or ``m.``, query, fragment, ``.html`` and closing slash),
-    to which servers redirect such variants."""
+    scheme, ``www.`` or ``m.``, fragment, ``.html`` and closing slash), to which
+    servers redirect such variants.  Addresses with different queries are
+    different pages, unless a link joins them."""
+    url = F.col("url")
     tag = F.regexp_extract("html", r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0)
     canonical = F.regexp_extract(tag, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract("html", r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    host = F.regexp_replace(url_host(F.col("url")), r"^(www|m)\.", "")
-    plain = F.concat(host, F.regexp_replace(url_path(F.col("url")), r"(\.html?|/)$", ""))
-    ends = F.explode(F.array(F.when(canonical.contains("://"), canonical), F.when(refresh.contains("://"), refresh), F.when(host != "", plain)))
-    return pages.select(F.col("url").alias("a"), ends.alias("b")).filter("a is not null and b is not null").distinct()
+    targets = pages.select(url.alias("a"), F.explode(F.array(resolved(canonical, url), resolved(refresh, url))).alias("b")).filter("a is not null and b is not null")
+    address = targets.select(F.explode(F.array("a", "b")).alias("url")).unionByName(pages.select("url")).distinct()
+    host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
+    query = F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1)
+    plain = F.concat(host, F.regexp_replace(url_path(url), r"(\.html?|/)$", ""), query)
+    return targets.unionByName(address.filter(host != "").select(url.alias("a"), plain.alias("b"))).distinct()
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules=RULES) -> DataFrame:

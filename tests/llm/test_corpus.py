@@ -210,6 +210,58 @@ def test_fingerprints_follow_the_next_document(docs):
     assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in found)
 
 
+def test_likeness_counts_common_anchors_in_place(spark):
+    """Invented words.  Every text has an anchor, also of five or six words."""
+    rnd = random.Random(7)
+    shared = [f"s{i}" for i in range(500)]
+    long = [" ".join([*(f"{side}{i}" for i in range(1500)), *shared, *(f"{side}x{i}" for i in range(1500))]) for side in "ab"]
+    short = [" ".join(f"w{rnd.randrange(10**6)}" for _ in range(n)) for n in (5, 6) for _ in range(150)]
+    five = [" ".join(["same"] * 4 + [f"end{i}"]) for i in range(20)]
+    texts = [*long, *short, *five]
+    found = {r.doc_id: r for r in fingerprints.fingerprint_report(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()}
+    assert 0.05 < found[0].near_next < 0.1
+    assert all(r.fingerprint for r in found.values()) and len({r.fingerprint for r in found.values()}) == len(texts)
+    assert all(found[i].near_next == 0 for i in range(1, 2 + len(short)))
+    rows = fingerprints.with_anchors(spark.createDataFrame([(t,) for t in texts[:9]], "text string"), "text", "found").collect()
+    pairs = {p for t in texts[:9] for p in zip(t.split(), t.split()[1:])}
+    hashes = {(r.a, r.b): r.h for r in spark.createDataFrame([*pairs], "a string, b string").withColumn("h", F.xxhash64("a", "b")).collect()}
+    for row in rows:
+        words = row.text.split()
+        inner = [hashes[p] for p in zip(words, words[1:])]
+        starts = [i for i in range(len(words) - 4) if min(inner[i : i + 4]) in (inner[i], inner[i + 3])]
+        assert [a.at for a in row.found] == (starts or [0])
+
+
+def test_pages_with_other_queries_are_other_pages(spark):
+    """Invented pages; relative links are those of the page itself."""
+
+    def page(n, url, link=""):
+        return n, url, f'<link rel="canonical" href="{link}">' if link else "<p>"
+
+    pages = [
+        page(1, "http://a.com/?p=1", "http://b.net/x"), page(2, "http://a.com/?p=2"), page(3, "http://a.com/?p=3", "?p=1"),
+        page(4, "http://b.net/y"), page(5, "http://c.com/d/e.html", "//b.net/z"), page(6, "https://www.c.com/d/e/"),
+        page(7, "http://c.com/d/f", "e"), page(8, "http://c.com/g", "#top"), page(9, "http://c.com/h", "/d/e"), page(10, None, "/x"),
+    ]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    blocked = {r.page_id for r in urls.judge_urls(table, urls.page_links(table)).filter("verdict = 'block'").collect()}
+    assert blocked == {1, 3, 4, 5, 6, 7, 9}
+
+
+@pytest.mark.parametrize("stage", ["repeats", "leaks", "copies"])
+def test_other_columns_keep_their_values(spark, stage):
+    """Columns named like working columns, in invented documents."""
+    text = " ".join(f"w{i}" for i in range(90))
+    names = ["text_key", "spans", "leak_id", "row", "kept", "node", "a.b"]
+    rows = [(i, t, *(f"{n}{i}" for n in names)) for i, t in enumerate([text + " one", text + " two two two", "other words in here", None])]
+    table = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    items = spark.createDataFrame([(1, "other words in here too")], "item_id long, text string")
+    out = {"repeats": lambda: repeats.drop_repeats(table, 100, n_words=51), "leaks": lambda: decontamination.drop_leaks(table, items), "copies": lambda: jaccard.keep_one_copy(table)}[stage]()
+    assert out.columns == table.columns
+    kept = {r[0]: tuple(r)[2:] for r in out.collect()}
+    assert len(kept) == (3 if stage == "copies" else 4) and all(kept[i] == rows[i][2:] for i in kept)
+
+
 def test_leaks_are_found_and_dropped(spark, docs):
     item = corpus()[30][1] + " " + corpus()[31][1]
     more = docs.unionByName(spark.createDataFrame([(900, f"before it {item} and after", None, None, None)], SCHEMA))
