@@ -27,13 +27,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.graph import components
-from fleetledger.llm.shingles import U64, shingle_set, word_hashes
+from fleetledger.llm.shingles import U64, mix, shingle_set, word_hashes
 from fleetledger.llm.tables import checkpointed, read_table, text_key
 
 RUN = 3
 PERCENT = 90
 # Largest block of a group, in sets and in shingles; two blocks meet in a task.
 BLOCK_SETS, BLOCK_SHINGLES = 2_000, 1_000_000
+# Shingles that are counted together.
+BUCKET = 1 << 20
+PACKED = ["bucket", "batch", "keys", "owners", "common", "names", "known"]
 
 
 def may_lack(size, percent: int):
@@ -42,9 +45,17 @@ def may_lack(size, percent: int):
 
 
 def _sampled(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles below a hash, about twice as many as a linked set may lack;
-    the same ones in every set."""
-    return shingles[shingles <= U64(max(1, min(100, 2 * (100 - percent))) * ((1 << 64) // 100) - 1)]
+    """The shingles below a hash, 2.5 times as many as a linked set may lack; the
+    same ones in every set."""
+    return shingles[shingles <= U64(max(1, min(200, 5 * (100 - percent))) * ((1 << 64) // 200) - 1)]
+
+
+def _digest(shingles: np.ndarray) -> bytes:
+    return blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
+def _set_name(digest: bytes) -> int:
+    return int.from_bytes(digest[:8], "big", signed=True)
 
 
 def _described(docs: DataFrame, run: int, percent: int) -> DataFrame:
@@ -57,54 +68,73 @@ def _described(docs: DataFrame, run: int, percent: int) -> DataFrame:
         for words in word_hashes([(t or "").encode() for t in texts.to_pylist()]):
             found = shingle_set(words, run)
             counts.append(len(found))
-            digests.append(blake2b(found.tobytes(), digest_size=16).digest())
+            digests.append(_digest(found))
             needed.append(len(_sampled(found, percent)) - may_lack(len(found), percent))
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(needed, pa.int64())], ["n_shingles", "digest", "needed"])
 
     return docs.select("doc_id", text_key().alias("text_key"), describe(F.col("text")).alias("d")).select("doc_id", "text_key", "d.*")
 
 
-def _shared_counts(docs: DataFrame, run: int, percent: int) -> DataFrame:
-    """``set, shared``: how many sampled shingles of a set other sets have too,
-    at least (copies of a document add up).
+def _shared_counts(docs: DataFrame, run: int, percent: int, n_shingles: int) -> DataFrame:
+    """``set, shared``: how many sampled shingles of a set other sets have too;
+    never too few.  ``n_shingles`` is about the number of all shingles.
+
+    Shingles go to buckets of about ``BUCKET`` of them, packed: six bytes for one
+    of a document.  What a batch of documents has in common is counted there and
+    sent once, so however frequent a shingle is, no task gets all documents that
+    have it.
+    """
+    buckets = n_shingles * min(200, 5 * (100 - percent)) // 200 // BUCKET + 1
 
-    A batch of documents counts what they share among themselves, and passes on
-    two sets at most for each shingle; however frequent it is, no task gets all
-    the documents that have it."""
+    def packed_rows(places: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        order = np.argsort(places, kind="stable")
+        return np.searchsorted(places[order], np.arange(buckets + 1)), [v[order] for v in values]
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(w, run) for w in word_hashes([(t or "").encode() for t in batch.column(0).to_pylist()])]
-            names = np.array([int.from_bytes(blake2b(s.tobytes(), digest_size=16).digest()[:8], "big", signed=True) for s in sets], np.int64)
-            names, first = np.unique(names, return_index=True)
-            sets = [_sampled(sets[i], percent) for i in first]
-            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-            shingles = np.concatenate([*sets, np.zeros(0, U64)])
-            order = np.argsort(shingles, kind="stable")
-            shingles, owner = shingles[order], owner[order]
-            starts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]][: len(shingles)])
-            ends = np.r_[starts[1:], len(shingles)]
-            several = ends - starts > 1
-            known = np.bincount(owner[np.repeat(several, ends - starts)], minlength=len(names))
-            alone, many = starts[~several], starts[several]
-            parts = [
-                (shingles[alone].view(np.int64), names[owner[alone]], np.ones(len(alone), np.int64), False),
-                (shingles[many].view(np.int64), names[owner[many]], np.zeros(len(many), np.int64), False),
-                (shingles[many].view(np.int64), names[owner[ends[several] - 1]], np.zeros(len(many), np.int64), False),
-                (names, names, known, True),
-            ]
-            columns = [pa.array(np.concatenate([p[i] for p in parts])) for i in range(3)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.repeat([p[3] for p in parts], [len(p[0]) for p in parts]))], ["shingle", "set", "n", "known"])
-
-    listed = docs.select("text").mapInArrow(index, "shingle long, set long, n long, known boolean")
-    same = Window.partitionBy("shingle", "known")
-    told = listed.withColumn("common", F.min("set").over(same) != F.max("set").over(same))
-    return told.where("known or common").groupBy("set").agg(F.sum("n").alias("shared"))
+            for low in range(0, len(batch), 1 << 16):  # so that two bytes name a document
+                sets = [shingle_set(w, run) for w in word_hashes([(t or "").encode() for t in batch.text[low : low + (1 << 16)]])]
+                names, first = np.unique([_set_name(_digest(s)) for s in sets], return_index=True)
+                sets = [_sampled(sets[i], percent) for i in first]
+                owner = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets])
+                hashes = np.concatenate([*sets, np.zeros(0, U64)])
+                _, one, group, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+                known = np.bincount(owner[times[group] > 1], minlength=len(sets)).astype(np.int32)
+                hashes = mix(hashes)
+                places, keys = (hashes >> U64(32)) % U64(buckets), hashes.astype(np.uint32)
+                alone, common = times[group] == 1, one[times > 1]
+                at, (own_keys, owners) = packed_rows(places[alone], keys[alone], owner[alone])
+                also, (common_keys,) = packed_rows(places[common], keys[common])
+                name = int.from_bytes(blake2b(names.tobytes(), digest_size=8).digest(), "big", signed=True)
+                rows = [
+                    (b, name, own_keys[at[b] : at[b + 1]].tobytes(), owners[at[b] : at[b + 1]].tobytes(), common_keys[also[b] : also[b + 1]].tobytes(), None, None)
+                    for b in np.flatnonzero((at[1:] > at[:-1]) | (also[1:] > also[:-1])).tolist()
+                ]
+                yield pd.DataFrame([*rows, (name % buckets, name, None, None, None, names.tobytes(), known.tobytes())], columns=PACKED)
+
+    def find_common(rows: pd.DataFrame) -> pd.DataFrame:
+        whole, parts = rows[rows.names.notna()], rows[rows.names.isna()]
+        keys, common = (np.frombuffer(b"".join(c), np.uint32) for c in (parts["keys"], parts.common))
+        _, group, times = np.unique(np.concatenate([keys, common, common]), return_inverse=True, return_counts=True)
+        shared = times[group[: len(keys)]] > 1
+        stops = np.cumsum([len(k) // 4 for k in parts["keys"]])
+        owners = [np.frombuffer(o, np.uint16)[s].tobytes() for o, s in zip(parts.owners, np.split(shared, stops[:-1]))]
+        return pd.concat([whole[["batch", "owners", "names", "known"]], parts[["batch", "names", "known"]].assign(owners=owners)])
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        whole = rows[rows.names.notna()].iloc[0]
+        names, known = np.frombuffer(whole["names"], np.int64), np.frombuffer(whole["known"], np.int32)
+        found = np.bincount(np.frombuffer(b"".join(rows.owners.dropna()), np.uint16), minlength=len(names))
+        return pd.DataFrame({"set": names, "shared": known + found})
+
+    rows = docs.select("text").mapInPandas(index, "bucket long, batch long, keys binary, owners binary, common binary, names binary, known binary")
+    told = rows.groupBy("bucket").applyInPandas(find_common, "batch long, owners binary, names binary, known binary")
+    return told.groupBy("batch").applyInPandas(add_up, "set long, shared long").groupBy("set").agg(F.max("shared").alias("shared"))
 
 
 def _groups(texts: DataFrame, run: int, percent: int) -> DataFrame:
     """``node, component`` of sets that meet in lists of their rarest shingles;
-    ``texts`` has ``node, text``."""
+    ``texts`` has ``node, text, n_shingles``."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,10 +143,14 @@ def _groups(texts: DataFrame, run: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(sets).view(np.int64))], ["node", "shingle"])
 
     every = texts.select("node", "text").mapInArrow(spread, "node long, shingle long")
-    counts = every.groupBy("shingle").agg(F.count("*").alias("n"))
-    ranked = every.join(counts, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
-    size = F.size("all").cast("long")
-    rarest = ranked.select("node", size.alias("size"), F.explode(F.slice("all", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))).alias("s")).where("s.n > 1")
+    # A shingle that no other set here has comes first in the order, but leads
+    # nowhere, so it only counts.
+    counts = every.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    common = every.join(counts, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    size = F.col("n_shingles")
+    wanted = size - F.ceil(size * percent / 100) + 1 - (size - F.size("common"))
+    ranked = common.join(texts.select("node", "n_shingles"), "node").where(wanted > 0)
+    rarest = ranked.select("node", size.alias("size"), F.explode(F.slice("common", 1, wanted.cast("int"))).alias("s"))
     # Linked sets are in the same class of sizes or in neighbouring ones.
     size_class = F.floor(F.log(F.col("size").cast("double")) / math.log(100.1 / percent))
     listed = checkpointed(rarest.select("node", F.col("s.shingle").alias("shingle"), F.explode(F.array(size_class, size_class + 1)).alias("size_class")))
@@ -209,19 +243,22 @@ def near_copies(docs: DataFrame, run: int = RUN, percent: int = PERCENT) -> Data
     # Numbered once and kept: the numbers must not change when a task is repeated.
     sets = checkpointed(sets.withColumn("node", F.monotonically_increasing_id()))
     name = F.conv(F.hex(F.substr("digest", F.lit(1), F.lit(8))), 16, -10).cast("long")
-    open_ = sets.withColumn("set", name).join(_shared_counts(docs, run, percent), "set").where("shared >= needed").select("node", "one")
-    texts = docs.select(F.struct(text_key().alias("text_key"), F.col("doc_id")).alias("one"), "text")
-    groups = _groups(open_.join(texts, "one").dropDuplicates(["node"]), run, percent)
+    shared = _shared_counts(docs, run, percent, sets.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0)
+    open_ = sets.withColumn("set", name).join(shared, "set").where("shared >= needed").select("node", "one", "n_shingles")
+    every = docs.select(F.struct(text_key().alias("text_key"), F.col("doc_id")).alias("one"), "text")
+    # The texts still in question are fetched once.
+    texts = checkpointed(open_.join(every, "one").dropDuplicates(["node"]).select("node", "n_shingles", "text"))
+    groups = _groups(texts, run, percent)
     groups = groups.join(sets, "node")
     sizes = groups.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
     dealt = groups.join(sizes, "component").withColumn("own", F.pmod(F.hash("node"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", "node", "one", "copies", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+        "component", "node", "copies", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
         F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"),
     )
-    found = checkpointed(_links(dealt.join(texts, "one"), run, percent))
+    found = checkpointed(_links(dealt.join(texts.select("node", "text"), "node"), run, percent))
     joined = components(found.select(F.col("node").alias("a"), F.col("joined").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = joined.join(links, "node").join(sets.select("node", "digest", "least_id"), "node")
