@@ -40,6 +40,22 @@ def day_first_day(text) -> Column:
     return F.when(t.rlike(_TWO_DIGIT), _ymd(F.concat(F.lit("20"), cc), bb, aa))
 
 
+def year_first_day(text) -> Column:
+    """``yy-MM-dd`` read year first (20yy-MM-dd), null when invalid."""
+    t = _col(text)
+    aa, bb, cc = _parts(t)
+    return F.when(t.rlike(_TWO_DIGIT), _ymd(F.concat(F.lit("20"), aa), bb, cc))
+
+
+# The orders that a date text can be written in.
+DATE_ORDERS = {"dmy": day_first_day, "mdy": month_first_day, "ymd": year_first_day}
+
+
+def ordered_day(text, order) -> Column:
+    """The day of a text written in the order that ``order`` names."""
+    return F.coalesce(*[F.when(_col(order) == name, read(text)) for name, read in DATE_ORDERS.items()])
+
+
 def parse_report_date(text) -> Column:
     """Calendar day of a report date text, month first when ambiguous.
 

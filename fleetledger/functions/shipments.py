@@ -20,6 +20,14 @@ SHIPMENT_PATTERN = (
     r"\s+([\d,]+)\s*/\s+([\d,]+)\s+\d\s+([\d,]+)?\s+(\d+)?\s+(\d+)?"
 )
 
+# What damaged rows still have: codes may keep their hyphen, the number may lack or
+# have a digit too many, and the row may be cut off after the weights.
+DAMAGED_PATTERN = (
+    r"(\d\d-\d{3}|\d{2,5})\s+([A-ZŻŹĆŁŚĄĘÓŃa-zżźćńółęąś\- ]+)\s+(\d\d-\d{3}|\d{2,5})\s+([A-ZŻŹĆŁŚĄĘÓŃa-zżźćńółęąś\- ]+)"
+    r"\s+([A-ZŻŹĆŁŚĄĘÓŃa-zżźćńółęąś0-9&\.\- ]+)\s+(\d{14,16})\s+(\d+,\d+|\d+)\s+(\d+)\s+(\w+)?\s*(\d+)?"
+    r"\s+([\d,]+)\s*/\s+([\d,]+)(?:\s+\d(?:\s+([\d,]+)(?:\s+(\d+)(?:\s+(\d+))?)?)?)?(?!\S)"
+)
+
 # Field names of the 15 groups: origin code and town, destination code and
 # town, site, shipment number, quantity, distance, zone, rate, gross weight,
 # converted weight, amount, cost code, account.
@@ -53,11 +61,12 @@ def _col(c) -> Column:
 # Every shipment row holds a 15-digit shipment number; this cheap linear test
 # runs first so the full pattern only sees lines that can match.
 _NUMBER_RUN = r"(?U)\d{15}"
+DAMAGED_RUN = r"(?U)\d{14}"
 
 
-def may_hold_shipment(line) -> Column:
+def may_hold_shipment(line, run: str = _NUMBER_RUN) -> Column:
     """Cheap necessary condition: the line holds a run of 15 digits."""
-    return _col(line).rlike(_NUMBER_RUN)
+    return _col(line).rlike(run)
 
 
 def has_shipment(line) -> Column:
@@ -66,7 +75,18 @@ def has_shipment(line) -> Column:
     return may_hold_shipment(c) & c.rlike(_UNICODE + SHIPMENT_PATTERN)
 
 
-def shipment_text(line) -> Column:
+def damaged_text(line) -> Column:
+    """``shipment_text`` of a damaged row."""
+    return shipment_text(line, DAMAGED_PATTERN, DAMAGED_RUN)
+
+
+def n_damages(start_kod, stop_kod, nr, konto) -> Column:
+    """Codes with a hyphen, a number that isn't 15 digits long, a missing account."""
+    damages = [_col(start_kod).contains("-"), _col(stop_kod).contains("-"), F.length(nr) != 15, _col(konto).isNull()]
+    return sum((d.cast("bigint") for d in damages), F.lit(0).cast("bigint"))
+
+
+def shipment_text(line, row_pattern: str = SHIPMENT_PATTERN, run: str = _NUMBER_RUN) -> Column:
     """The 15 group texts of the first match joined by a separator ('' for an
     unmatched group); the line itself when it holds no shipment row; null
     when it cannot hold one.
@@ -77,10 +97,10 @@ def shipment_text(line) -> Column:
     weights, which no group can hold, so the result differs from the line
     exactly when the line holds a shipment row.
     """
-    pattern = f"(?Us)^.*?{SHIPMENT_PATTERN}.*$"
+    pattern = f"(?Us)^.*?{row_pattern}.*$"
     replacement = _SEP.join(f"${i}" for i in range(1, len(SHIPMENT_FIELDS) + 1))
     c = _col(line)
-    return F.when(may_hold_shipment(c), F.regexp_replace(c, F.lit(pattern), F.lit(replacement)))
+    return F.when(may_hold_shipment(c, run), F.regexp_replace(c, F.lit(pattern), F.lit(replacement)))
 
 
 def matched_text(text, line) -> Column:

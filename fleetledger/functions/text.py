@@ -37,6 +37,11 @@ def strip_vehicle_marker(line, layout: ReportLayout = DEFAULT_LAYOUT) -> Column:
     return F.when(c.startswith(layout.vehicle_prefix), F.replace(c, prefix, F.lit(""))).otherwise(c)
 
 
+def trimmed(text) -> Column:
+    """Text without white space at both ends."""
+    return F.regexp_replace(_col(text), _EDGE_SPACE, "")
+
+
 def vehicle_key(line, layout: ReportLayout = DEFAULT_LAYOUT) -> Column:
     """Vehicle named by a marker line, or null.
 
@@ -67,7 +72,7 @@ def date_cell_text(line, layout: ReportLayout = DEFAULT_LAYOUT) -> Column:
     """Whole text after removing every date marker, trimmed; '' becomes null."""
     c = _col(line)
     stripped = F.replace(c, F.lit(layout.date_marker), F.lit(""))
-    return F.nullif(F.regexp_replace(stripped, _EDGE_SPACE, ""), F.lit(""))
+    return F.nullif(trimmed(stripped), F.lit(""))
 
 
 def section_date(line, layout: ReportLayout = DEFAULT_LAYOUT) -> Column:

@@ -29,7 +29,9 @@ class ReportLayout:
       an indented total, becomes the vehicle).
     * ``dedup_scope``: ``"report"`` drops a total whose tokens repeat an
       earlier total anywhere in the report; ``"vehicle_day"`` only within the
-      same vehicle and date.
+      same vehicle and date; ``"reprint"`` only where a page begins with the
+      lines that the page before ended with.
+    * ``page_pattern``: a line that begins a page.
     * ``chunk_width``: line-number span of one forward-fill chunk; it bounds
       the work of one task however large a single report is.
     """
@@ -40,6 +42,7 @@ class ReportLayout:
     total_marker: str = "Razem"
     date_pattern: str = r"\d{2}-\d{2}-\d{2}"
     date_rule: str = "token"
+    page_pattern: str = r"\AStrona [0-9]"
     mpal_token: int = 1
     stops_token: int = 6
     strict_markers: bool = False
@@ -49,7 +52,7 @@ class ReportLayout:
     def __post_init__(self) -> None:
         if self.date_rule not in ("token", "whole_cell"):
             raise ValueError(f"unknown date_rule {self.date_rule!r}")
-        if self.dedup_scope not in ("report", "vehicle_day"):
+        if self.dedup_scope not in ("report", "vehicle_day", "reprint"):
             raise ValueError(f"unknown dedup_scope {self.dedup_scope!r}")
         if self.mpal_token < 1 or self.stops_token < 1:
             raise ValueError("token positions are 1-based")

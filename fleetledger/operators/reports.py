@@ -282,6 +282,22 @@ def report_dates(records: DataFrame) -> DataFrame:
     return records.select("date").distinct().select("date", D.parse_report_date(F.col("date")).alias("day"))
 
 
+def report_date_order(records: DataFrame) -> DataFrame:
+    """The order in which each report writes its dates, told from the dates
+    themselves, and every date text read that way.
+
+    Each distinct text votes for all orders that make it a valid day of the
+    report's month.  Without votes, or with several orders ahead, the order is null.
+    """
+    texts = records.select("report_id", "date").distinct()
+    month = D.report_month_start(F.col("report_id"))
+    votes = texts.groupBy("report_id").agg(*[F.count_if(F.trunc(read("date"), "month") == month).alias(name) for name, read in D.DATE_ORDERS.items()])
+    most = F.greatest(*D.DATE_ORDERS)
+    ahead = F.filter(F.array(*[F.when(F.col(name) == most, F.lit(name)) for name in D.DATE_ORDERS]), lambda name: name.isNotNull())
+    told = votes.select("report_id", F.when((most > 0) & (F.size(ahead) == 1), ahead[0]).alias("date_order"), most.alias("n_votes"))
+    return texts.join(told, "report_id").select("report_id", "date", "date_order", "n_votes", D.ordered_day("date", "date_order").alias("day"))
+
+
 def ambiguous_dates(records: DataFrame) -> DataFrame:
     """Date texts whose month-first and day-first readings are different days."""
     per_report = records.groupBy("date", "report_id").agg(F.count(F.lit(1)).alias("n"))
@@ -364,6 +380,15 @@ def double_settled_days(vehicle_days: DataFrame) -> DataFrame:
     return vehicle_days.join(reports, ["vehicle", "day"]).select("vehicle", "day", "report_id", "mpal", "stops", "n_reports")
 
 
+def fleet_ledger(records: DataFrame) -> DataFrame:
+    """Totals per ``vehicle`` and ``day`` over all reports; records without a day
+    form one row per vehicle."""
+    paid = records.withColumn("amount", M.paid_amount("line")).groupBy("vehicle", "day")
+    return paid.agg(
+        F.count_distinct("report_id").alias("n_reports"), F.count("*").alias("n_totals"), M.total("mpal").alias("mpal"), F.sum("stops").alias("stops"), M.total("amount").alias("amount")
+    )
+
+
 def vehicle_settlement_values(records: DataFrame) -> DataFrame:
     """Paid amount per vehicle of each report, in all and per stop.  A total
     whose line doesn't end in an amount in PLN counts in ``n_no_amount``."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions import shipments as S
@@ -31,7 +33,16 @@ def extract_shipments(lines: DataFrame, keys: list[str]) -> DataFrame:
     return fields_of_matches(candidates, keys, "line")
 
 
-def fields_of_matches(lines: DataFrame, keys: list[str], line_col: str) -> DataFrame:
+def recover_shipments(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Fields of damaged shipment rows: of lines that hold no whole one.  Codes
+    lose their hyphen; ``n_damages`` counts what was wrong."""
+    damaged = lines.where(S.may_hold_shipment("line", S.DAMAGED_RUN) & ~S.has_shipment("line"))
+    found = fields_of_matches(damaged, keys, "line", S.damaged_text)
+    codes = {c: F.replace(F.col(c), F.lit("-"), F.lit("")) for c in ("start_kod", "stop_kod")}
+    return found.withColumn("n_damages", S.n_damages("start_kod", "stop_kod", "nr", "konto")).withColumns(codes)
+
+
+def fields_of_matches(lines: DataFrame, keys: list[str], line_col: str, text_of: Callable[[str], Column] = S.shipment_text) -> DataFrame:
     """Shipment fields of the rows of ``lines`` whose ``line_col`` holds a
     shipment row.
 
@@ -39,7 +50,7 @@ def fields_of_matches(lines: DataFrame, keys: list[str], line_col: str) -> DataF
     without a match are dropped by exploding an empty list rather than by a
     filter (the optimizer would copy the pattern into a pushed-down filter).
     """
-    text = lines.select(*keys, F.col(line_col).alias("_line"), S.shipment_text(line_col).alias("_text"))
+    text = lines.select(*keys, F.col(line_col).alias("_line"), text_of(line_col).alias("_text"))
     hit = F.when(S.matched_text("_text", "_line"), F.array(S.split_text("_text")))
     found = text.select(*keys, F.explode(F.coalesce(hit, F.array().cast("array<array<string>>"))).alias("_fields"))
     return found.select(*keys, *S.field_columns("_fields"))

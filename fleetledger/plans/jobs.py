@@ -189,6 +189,14 @@ def dedup_vehicle_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return REC.records_output(_records(spark, data_dir, DEFAULT_LAYOUT.with_options(dedup_scope="vehicle_day")))
 
 
+def page_reprint_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records where only totals reprinted after a page break are dropped;
+    ``restored`` marks those that the usual rule loses."""
+    found = _records(spark, data_dir, DEFAULT_LAYOUT.with_options(dedup_scope="reprint"))
+    usual = _records(spark, data_dir).select("report_id", "line_no", F.lit(False).alias("restored"))
+    return REC.records_output(found).join(usual, ["report_id", "line_no"], "left").withColumn("restored", F.coalesce("restored", F.lit(True)))
+
+
 def vehicle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total quantity and stops per vehicle in each report."""
     return R.vehicle_summary(_records(spark, data_dir))

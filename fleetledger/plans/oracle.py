@@ -18,7 +18,7 @@ _BASES = {
         "strict_records", "vd_records", "arrivals",
     ),
     "wide_records_base": ("wlines", "wmarkers", "wfilled", "wkept", "wrecords", "wparsed"),
-    "deliveries_base": ("d_outcomes", "d_records", "d_in_force"),
+    "deliveries_base": ("d_outcomes", "d_records", "d_in_force", "d_order", "d_misprints"),
     "shipments_base": ("page_lines", "page_shipments", "line_shipments"),
 }
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions import measures as M
@@ -74,17 +74,50 @@ def placed_totals(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> Da
     )
 
 
+def reprinted_lines(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """``report_id, line_no`` of marker lines that a page repeats at its start
+    from the end of the page before, as printed after a page break.
+
+    The longest such stretch counts, told by exact text; the page before still
+    has what it repeated itself.  Page lines belong to no page.  Only reports
+    that are cut into pages are looked at, and a task holds two pages at a time.
+    """
+    page_line = F.col("line").rlike(layout.page_pattern)
+    before_all = F.lit(-(1 << 63)).cast("long")
+    found = lines.where(page_line | T.is_marker_line("line", layout)).select(
+        "report_id", "line_no", F.md5("line").alias("text"), F.when(page_line, F.col("line_no")).alias("page")
+    )
+    starts = found.where("page is not null").select("report_id", "page").distinct()
+    order = Window.partitionBy("report_id").orderBy("page")
+    steps = starts.select("report_id", "page", F.coalesce(F.lag("page").over(order), before_all).alias("before"))
+    paged = found.join(starts.select("report_id").distinct(), "report_id", "left_semi")
+    filled = forward_fill(paged, ["page"], chunk_width=layout.chunk_width).withColumn("page", F.coalesce("page", before_all))
+    texts = filled.where("line_no <> page").groupBy("report_id", "page").agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("lines"))
+    last = texts.select("report_id", F.col("page").alias("before"), F.col("lines.text").alias("old"))
+    pairs = steps.join(texts, ["report_id", "page"]).join(last, ["report_id", "before"]).withColumn("new", F.col("lines.text"))
+
+    def repeats(text: Column, at: Column) -> Column:
+        """Length of the stretch from ``at`` to the end of the old page, if the new one begins with it."""
+        length = F.size("old") - at
+        return F.when((text == F.get("new", F.lit(0))) & (F.slice("new", F.lit(1), length) == F.slice("old", at + 1, length)), length)
+
+    longest = F.coalesce(F.array_max(F.transform("old", repeats)), F.lit(0))
+    return pairs.select("report_id", F.explode(F.slice("lines.line_no", F.lit(1), longest)).alias("line_no"))
+
+
 def kept_totals(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Placed totals after keep-first, with ``copies`` and the parsed measures.
 
     ``reason`` is ``'mpal'`` or ``'stops'`` for a total whose measure does not
     parse, else null.
     """
-    placed = placed_totals(lines, layout).withColumn("_tokens_key", T.token_key("line"))
-    group = ["report_id", "_tokens_key"]
-    if layout.dedup_scope == "vehicle_day":
-        group = ["report_id", "reg_number", "date", "_tokens_key"]
-    kept = keep_first(placed, group, carry=["line", "reg_number", "date"], copies_col="copies").drop("_tokens_key")
+    placed = placed_totals(lines, layout)
+    if layout.dedup_scope == "reprint":
+        kept = placed.join(reprinted_lines(lines, layout), ["report_id", "line_no"], "left_anti").withColumn("copies", F.lit(1).cast("long"))
+    else:
+        group = ["report_id", *(["reg_number", "date"] if layout.dedup_scope == "vehicle_day" else []), "_tokens_key"]
+        keyed = placed.withColumn("_tokens_key", T.token_key("line"))
+        kept = keep_first(keyed, group, carry=["line", "reg_number", "date"], copies_col="copies").drop("_tokens_key")
     pieces = F.split("line", " ", -1)
     mpal_text = F.get(pieces, layout.mpal_token)
     stops_text = F.get(pieces, layout.stops_token)

@@ -49,6 +49,11 @@ def extract_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_and_read_back(spark, _page_shipments(spark, data_dir), "shipments")
 
 
+def recover_shipment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Damaged shipment rows of page text, with the number of their damages."""
+    return SH.recover_shipments(SH.pages_to_lines(tables.pdf_pages(spark, data_dir)), PAGE_KEYS)
+
+
 def write_shipments_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write shipment rows as CSV with a header and read them back unchanged."""
     return _write_and_read_back(spark, _page_shipments(spark, data_dir), "shipments_csv")

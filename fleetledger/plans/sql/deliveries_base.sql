@@ -54,4 +54,34 @@ d_records AS (
            CASE WHEN pieces[-1] = 'PLN' AND regexp_full_match(pieces[-2], '[0-9]+(,[0-9]+)?')
                 THEN CAST(replace(pieces[-2], ',', '.') AS DECIMAL(38, 12)) END AS amount
     FROM d_kept k JOIN d_outcomes o USING (delivery_id) WHERE status = 'processed'
+),
+d_texts AS (
+    SELECT DISTINCT report_id, date, CAST(try_strptime('20' || date[7:8] || date[4:5] || date[1:2], '%Y%m%d') AS DATE) AS dmy,
+           CAST(try_strptime('20' || date[7:8] || date[1:2] || date[4:5], '%Y%m%d') AS DATE) AS mdy,
+           CAST(try_strptime('20' || date[1:2] || date[4:5] || date[7:8], '%Y%m%d') AS DATE) AS ymd
+    FROM d_records WHERE delivery_id IN (SELECT delivery_id FROM d_in_force)
+),
+d_votes AS (
+    SELECT report_id, count(*) FILTER (strftime(dmy, '%Y_%m') = report_id[1:7]) AS n1,
+           count(*) FILTER (strftime(mdy, '%Y_%m') = report_id[1:7]) AS n2, count(*) FILTER (strftime(ymd, '%Y_%m') = report_id[1:7]) AS n3
+    FROM d_texts GROUP BY report_id
+),
+d_order AS (
+    SELECT report_id, greatest(n1, n2, n3) AS n_votes,
+           CASE WHEN n1 > greatest(n2, n3) THEN 'dmy' WHEN n2 > greatest(n1, n3) THEN 'mdy' WHEN n3 > greatest(n1, n2) THEN 'ymd' END AS date_order
+    FROM d_votes
+),
+delivered AS (
+    SELECT DISTINCT delivery_id, trim(replace(line, 'Nr rej. ', ''), ' ' || chr(9) || chr(10) || chr(13) || chr(160)) AS plate
+    FROM delivery_lines WHERE starts_with(line, 'Nr rej. ')
+),
+plates AS (SELECT plate, count(*) AS n FROM delivered WHERE plate <> '' GROUP BY plate),
+d_misprints AS (
+    SELECT a.plate AS misprint, b.plate AS plate, a.n AS n_misprint, b.n AS n_plate
+    FROM plates a JOIN plates b ON a.n < b.n AND abs(length(a.plate) - length(b.plate)) <= 1
+    WHERE len(list_filter(range(1, greatest(length(a.plate), length(b.plate)) + 1), lambda i:
+              substr(a.plate, 1, i - 1) = substr(b.plate, 1, i - 1)
+              AND substr(a.plate, CASE WHEN length(a.plate) < length(b.plate) THEN i ELSE i + 1 END)
+                = substr(b.plate, CASE WHEN length(b.plate) < length(a.plate) THEN i ELSE i + 1 END))) > 0
+      AND NOT EXISTS (SELECT 1 FROM delivered x JOIN delivered y USING (delivery_id) WHERE x.plate = a.plate AND y.plate = b.plate)
 )

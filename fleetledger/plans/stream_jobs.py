@@ -13,8 +13,14 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.functions.dates import ordered_day
+from fleetledger.functions.text import trimmed
+from fleetledger.layout import DEFAULT_LAYOUT
 from fleetledger.operators import corrections as C
-from fleetledger.plans.bundle import TABLES
+from fleetledger.operators import plates as P
+from fleetledger.operators import reports as R
+from fleetledger.plans.bundle import TABLES, read_records
+from fleetledger.plans.records import build_records
 from fleetledger.session import run_folder
 from fleetledger.sources import tables as T
 from fleetledger.streaming import arrivals as A
@@ -91,6 +97,32 @@ def month_close_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.month_close_adjustments(D.read_outcomes(spark, out), D.read_vehicle_days(spark, out))
 
 
+def report_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order of day, month and year in each report in force, and its dates."""
+    out = _run_deliveries(spark, data_dir, "date_order", tables=("records",))
+    return R.report_date_order(read_records(spark, f"{out}/bundle"))
+
+
+def misprinted_plates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plates that are probably misprints of another plate one character away."""
+    return P.misprinted_plates(P.delivered_plates(T.delivery_lines(spark, data_dir)))
+
+
+def fleet_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every vehicle carried and was paid per day, over all reports in
+    force, with genuine plates, dates in their report's own order, and only
+    reprinted totals dropped."""
+    out = _run_deliveries(spark, data_dir, "ledger", tables=("records",))
+    lines = T.delivery_lines(spark, data_dir)
+    in_force = D.latest_processed(D.read_outcomes(spark, out)).select("delivery_id", "report_id")
+    layout = DEFAULT_LAYOUT.with_options(strict_markers=True, dedup_scope="reprint")
+    records = build_records(lines.join(in_force, "delivery_id").select("report_id", "line_no", "line"), layout).records
+    dates = R.report_date_order(read_records(spark, f"{out}/bundle")).select("report_id", "date_order").distinct()
+    dated = records.join(dates, "report_id", "left").withColumn("day", ordered_day("date", "date_order"))
+    named = P.corrected(dated.withColumn("vehicle", trimmed("reg_number")), P.misprinted_plates(P.delivered_plates(lines)))
+    return R.fleet_ledger(named)
+
+
 def stream_shipment_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipment rows of page text, extracted as the pages arrive."""
     out = run_folder(spark, "shipment_stream")
