@@ -1,7 +1,7 @@
 """Report rules on small hand-built reports.
 
-The first group restates the classic unit cases of the report processor;
-the edge-case report exercises every rule that is easy to get wrong.
+The first group checks single rules; the edge-case report exercises every one
+that is easy to get wrong.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from fleetledger.plans.records import build_records, kept_totals
 # Report lines below are made up for these tests, including the malformed
 # totals used to trigger withholding.
 SAMPLE = [
-    "Nr rej. WX4410K",
-    "Data 11-06-24 Kilometry Stopy",
-    "Razem 8,6 0 312 / 330 5 97,40 PLN",
-    "Nr rej. LMN77",
-    "Data 2024-06-12",
-    "Razem 6,2 - - - - 9",
+    "Rozliczenie miesięczne",
+    "Nr rej. GD 5T61",
+    "Data 07-11-24 Kilometry Stopy",
+    "80100 Gdańsk 81300 Gdynia Port",
+    "Razem 3,25 0 118 / 126 7 212,00 PLN",
+    "Razem 0,75 0 12 / 12 1 18,40 PLN",
+    "Data 08-11-24 Kilometry Stopy",
+    "Razem 12 0 64 / 70 2 99,99 PLN",
 ]
 
 EDGE = [
@@ -61,22 +63,25 @@ def one(df, col):
 
 
 def test_strip_vehicle_marker(spark):
-    df = spark.createDataFrame([("Nr rej. TK1503U",), ("Something else",), ("  Nr rej. X",), ("Nr rej. Q Nr rej. ",)], "line string")
-    got = one(df.select(T.strip_vehicle_marker("line").alias("s")), "s")
-    assert got == ["TK1503U", "Something else", "  Nr rej. X", "Q "]
+    cases = {"Nr rej. Q Nr rej. ": "Q ", "  Nr rej. X": "  Nr rej. X", "Nr rej.X": "Nr rej.X", "Nr rej. ": "", "Uwagi": "Uwagi"}
+    df = spark.createDataFrame([(line,) for line in cases], "line string")
+    assert {r.line: r.s for r in df.select("line", T.strip_vehicle_marker("line").alias("s")).collect()} == cases
 
 
-def test_filter_keeps_all_sample_lines(spark):
-    df = report(spark, SAMPLE + ["razem 1", "DATA 1", None, "Nr rejestracyjny"])
-    kept = df.where(T.is_marker_line("line"))
-    assert kept.count() == 7
-    assert "Nr rejestracyjny" in one(kept, "line")
+def test_marker_lines_hold_a_marker_word(spark):
+    others = ["razem 1", "DATA 1", None, "Data", "Rozliczenie miesięczne", "80100 Gdańsk 81300 Gdynia Port"]
+    kept = report(spark, [*SAMPLE, *others, "Nr rejestracyjny", "w Razem"]).where(T.is_marker_line("line"))
+    assert not set(one(kept, "line")) & set(others)
+    assert kept.count() == 8
 
 
 def test_vehicle_key(spark):
-    df = report(spark, SAMPLE[:2] + ["  Razem 1", "Suma Razem 9", "Nr rej. ", "Nr rej. Razem 5", "Data 1\nrest"])
-    got = one(df.orderBy("line_no").select(T.vehicle_key("line").alias("v")), "v")
-    assert got == ["WX4410K", None, "  Razem 1", "Suma Razem 9", None, None, "\nrest"]
+    named = {
+        "Nr rej. GD 5T61": "GD 5T61", "Data 07-11-24": None, "  Razem 1": "  Razem 1", "Suma Razem 9": "Suma Razem 9",
+        "Nr rej. ": None, "Nr rej. Razem 5": None, "Data 1\nrest": "\nrest",
+    }
+    df = spark.createDataFrame([(line,) for line in named], "line string")
+    assert {r.line: r.v for r in df.select("line", T.vehicle_key("line").alias("v")).collect()} == named
 
 
 def test_dates(spark):
@@ -98,24 +103,24 @@ def test_whole_cell_date_trims_unicode_space(spark):
 
 
 def test_tokens_and_measures(spark):
-    df = spark.createDataFrame([(SAMPLE[2],), ("Razem",), ("Razem  1,0 0 1 / 1 2",)], "line string")
+    df = spark.createDataFrame([(SAMPLE[4],), ("Razem",), ("Razem  1,0 0 1 / 1 2",)], "line string")
     toks = df.select(T.total_tokens("line").alias("t"))
     rows = toks.select(T.pick_token("t", 1).alias("m"), T.pick_token("t", 6).alias("s")).collect()
-    assert (rows[0].m, rows[0].s) == ("8,6", "5")
+    assert (rows[0].m, rows[0].s) == ("3,25", "7")
     assert (rows[1].m, rows[1].s) == (None, None)
     assert (rows[2].m, rows[2].s) == ("", "1")
 
 
 def test_parse_measures(spark):
     df = spark.createDataFrame(
-        [("10,5", "2"), ("15,3", "3"), ("7", "4,0"), ("nan", "1"), ("1e3", "1"), ("", "1"), ("1,2,3", "1")],
+        [("0,25", "12"), ("118", "0"), ("7", "4,0"), ("nan", "1"), ("1e3", "1"), ("", "1"), ("1,2,3", "1")],
         "m string, s string",
     )
     rows = df.select(
         M.as_double(M.parse_mpal("m")).alias("mpal"), M.parse_stops("s").alias("stops"), M.reject_reason("m", "s").alias("why")
     ).collect()
-    assert (rows[0].mpal, rows[0].stops, rows[0].why) == (10.5, 2, None)
-    assert (rows[1].mpal, rows[1].stops) == (15.3, 3)
+    assert (rows[0].mpal, rows[0].stops, rows[0].why) == (0.25, 12, None)
+    assert (rows[1].mpal, rows[1].stops) == (118.0, 0)
     assert (rows[2].mpal, rows[2].stops, rows[2].why) == (7.0, None, "stops")
     assert [r.why for r in rows[3:]] == ["mpal"] * 4
 
@@ -137,7 +142,7 @@ def test_count_colors(spark):
 def test_sample_summary(spark):
     summary = R.vehicle_summary(build_records(report(spark, SAMPLE)).records)
     got = sorted((r.reg_number, r.mpal, r.stops) for r in summary.collect())
-    assert got == [("LMN77", 6.2, 9), ("WX4410K", 8.6, 5)]
+    assert got == [("GD 5T61", 16.0, 10)]
 
 
 # --- the edge-case report ------------------------------------------------------
