@@ -4,8 +4,8 @@
 2. Linked sets lack few of each other's shingles.  So of any part of its
    shingles, chosen by hash, a set must have most in common with other sets;
    all others are done.
-3. Of the sets that are left, each is listed under its rarest shingles, as many
-   as it may lack and one more.  Linked sets meet in one of these lists at
+3. Of the sets that are left, each is listed under the rarest shingles of that
+   part, as many as it may lack and one more.  Linked sets meet in one of these lists at
    least.  Sets that meet, and are of similar size, form groups.
 4. Within a group a T-occurrence search finds the links: of a set's inverted
    lists the short ones are merged, for a partner must be in one of them, and
@@ -34,8 +34,9 @@ RUN = 3
 PERCENT = 90
 # Largest block of a group, in sets and in shingles; two blocks meet in a task.
 BLOCK_SETS, BLOCK_SHINGLES = 2_000, 1_000_000
-# Shingles that are counted together.
-BUCKET = 1 << 20
+# Shingles that are counted together, and documents that are packed together; two
+# bytes name a document among them.
+BUCKET, BATCH_DOCS = 1 << 20, 1 << 12
 PACKED = ["bucket", "batch", "keys", "owners", "common", "names", "known"]
 
 
@@ -92,8 +93,8 @@ def _shared_counts(docs: DataFrame, run: int, percent: int, n_shingles: int) ->
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for low in range(0, len(batch), 1 << 16):  # so that two bytes name a document
-                sets = [shingle_set(w, run) for w in word_hashes([(t or "").encode() for t in batch.text[low : low + (1 << 16)]])]
+            for low in range(0, len(batch), BATCH_DOCS):
+                sets = [shingle_set(w, run) for w in word_hashes([(t or "").encode() for t in batch.text[low : low + BATCH_DOCS]])]
                 names, first = np.unique([_set_name(_digest(s)) for s in sets], return_index=True)
                 sets = [_sampled(sets[i], percent) for i in first]
                 owner = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets])
@@ -138,18 +139,27 @@ def _groups(texts: DataFrame, run: int, percent: int) -> DataFrame:
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(w, run) for w in word_hashes([t.encode() for t in batch.column(1).to_pylist()])]
-            nodes = np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(sets).view(np.int64))], ["node", "shingle"])
-
-    every = texts.select("node", "text").mapInArrow(spread, "node long, shingle long")
+            lists, owners, sizes = [], [], []
+            for node, words in zip(batch.column(0).to_pylist(), word_hashes([t.encode() for t in batch.column(1).to_pylist()])):
+                found = shingle_set(words, run)
+                some = _sampled(found, percent)
+                # Where a linked set can lack all sampled shingles, its like are
+                # also looked for among all shingles, in lists of their own.
+                for listed in [some] if len(some) > may_lack(len(found), percent) else [some, mix(found)]:
+                    lists.append(listed)
+                    owners.append(2 * node + (listed is not some))
+                    sizes.append(len(listed))
+            columns = np.repeat(np.array(owners, np.int64), sizes), np.concatenate(lists).view(np.int64), np.repeat(np.array(sizes, np.int64), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["entry", "shingle", "listed"])
+
+    every = texts.select("node", "text").mapInArrow(spread, "entry long, shingle long, listed long")
     # A shingle that no other set here has comes first in the order, but leads
     # nowhere, so it only counts.
     counts = every.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    common = every.join(counts, "shingle").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    common = every.join(counts, "shingle").groupBy("entry").agg(F.max("listed").alias("listed"), F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
     size = F.col("n_shingles")
-    wanted = size - F.ceil(size * percent / 100) + 1 - (size - F.size("common"))
-    ranked = common.join(texts.select("node", "n_shingles"), "node").where(wanted > 0)
+    wanted = size - F.ceil(size * percent / 100) + 1 - (F.col("listed") - F.size("common"))
+    ranked = common.withColumn("node", F.expr("entry div 2")).join(texts.select("node", "n_shingles"), "node").where(wanted > 0)
     rarest = ranked.select("node", size.alias("size"), F.explode(F.slice("common", 1, wanted.cast("int"))).alias("s"))
     # Linked sets are in the same class of sizes or in neighbouring ones.
     size_class = F.floor(F.log(F.col("size").cast("double")) / math.log(100.1 / percent))
