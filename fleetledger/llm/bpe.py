@@ -238,33 +238,28 @@ def _ready(content: bytes) -> _Pieces:
     return _Pieces(Transducer(parse_ranks(content)))
 
 
-def encode_text(text: Column, rank_content: bytes) -> Column:
-    """Token ids of a whole text; none for an empty or null one."""
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        pieces = _ready(rank_content)
-        ids = [b"".join(map(pieces.__getitem__, PIECE.findall(t))) if t else b"" for t in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-
-    return encode(text)
+def encode_and_decode(text: Column, rank_content: bytes) -> Column:
+    """``(token_ids, decoded)`` of a whole text: its token ids, and the text that
+    they give back.  Both are empty for an empty or null text.
 
+    One function does both, so that a task needs one worker with a vocabulary.
+    """
 
-def decode_ids(ids: Column, rank_content: bytes) -> Column:
-    """Text of token ids; empty for null."""
-
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        tokens = _ready(rank_content).transducer.tokens
-        out = []
-        for row in rows:
-            values = row.values.to_numpy().tolist() if row.is_valid else []
-            chunks = (values[i : i + DECODE_TOKENS] for i in range(0, len(values), DECODE_TOKENS))
-            out.append("".join(decode_stream(chunks, tokens)))
-        return pa.array(out, pa.string())
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def convert(texts: pa.Array) -> pa.Array:
+        pieces = _ready(rank_content)
+        tokens = pieces.transducer.tokens
+        ids, decoded = [], []
+        for text in texts:
+            own = np.frombuffer(b"".join(map(pieces.__getitem__, PIECE.findall(text.as_py() or ""))), np.int32)
+            chunks = (own[i : i + DECODE_TOKENS].tolist() for i in range(0, len(own), DECODE_TOKENS))
+            ids.append(own)
+            decoded.append("".join(decode_stream(chunks, tokens)))
+        offsets = np.cumsum([0, *map(len, ids)])
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
+        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["token_ids", "decoded"])
 
-    return decode(ids)
+    return convert(text)
 
 
 def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
@@ -276,8 +271,9 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
 def tokenize(docs: DataFrame, rank_content: bytes) -> DataFrame:
     """``docs`` with ``token_ids`` and the text they give back, ``decoded``;
     columns of these names are replaced."""
-    encoded = docs.withColumn("token_ids", encode_text(F.col("text"), rank_content))
-    return encoded.withColumn("decoded", decode_ids(F.col("token_ids"), rank_content))
+    others = [c for c in docs.columns if c not in ("token_ids", "decoded")]
+    row = F.struct(*[F.col(f"`{c}`") for c in others]).alias("row")
+    return docs.select(row, encode_and_decode(F.col("text"), rank_content).alias("found")).select("row.*", "found.*")
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
