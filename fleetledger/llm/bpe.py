@@ -28,6 +28,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.llm.memory import releases_memory
 from fleetledger.llm.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -246,6 +247,7 @@ def encode_and_decode(text: Column, rank_content: bytes) -> Column:
     """
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    @releases_memory
     def convert(texts: pa.Array) -> pa.Array:
         pieces = _ready(rank_content)
         tokens = pieces.transducer.tokens

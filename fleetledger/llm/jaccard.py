@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.llm.graph import components
+from fleetledger.llm.memory import release_memory, releases_memory
 from fleetledger.llm.shingles import U64, mix, shingle_set, word_hashes
 from fleetledger.llm.tables import checkpointed, read_table, text_key
 
@@ -64,6 +65,7 @@ def _described(docs: DataFrame, run: int, percent: int) -> DataFrame:
     must be in other sets if it is linked (``needed``)."""
 
     @F.arrow_udf("struct<n_shingles: bigint, digest: binary, needed: bigint>")
+    @releases_memory
     def describe(texts: pa.Array) -> pa.Array:
         counts, digests, needed = [], [], []
         for words in word_hashes([(t or "").encode() for t in texts.to_pylist()]):
@@ -112,7 +114,9 @@ def _shared_counts(docs: DataFrame, run: int, percent: int, n_shingles: int) ->
                     for b in np.flatnonzero((at[1:] > at[:-1]) | (also[1:] > also[:-1])).tolist()
                 ]
                 yield pd.DataFrame([*rows, (name % buckets, name, None, None, None, names.tobytes(), known.tobytes())], columns=PACKED)
+        release_memory()
 
+    @releases_memory
     def find_common(rows: pd.DataFrame) -> pd.DataFrame:
         whole, parts = rows[rows.names.notna()], rows[rows.names.isna()]
         keys, common = (np.frombuffer(b"".join(c), np.uint32) for c in (parts["keys"], parts.common))
@@ -122,6 +126,7 @@ def _shared_counts(docs: DataFrame, run: int, percent: int, n_shingles: int) ->
         owners = [np.frombuffer(o, np.uint16)[s].tobytes() for o, s in zip(parts.owners, np.split(shared, stops[:-1]))]
         return pd.concat([whole[["batch", "owners", "names", "known"]], parts[["batch", "names", "known"]].assign(owners=owners)])
 
+    @releases_memory
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         whole = rows[rows.names.notna()].iloc[0]
         names, known = np.frombuffer(whole["names"], np.int64), np.frombuffer(whole["known"], np.int32)
@@ -151,6 +156,7 @@ def _groups(texts: DataFrame, run: int, percent: int) -> DataFrame:
                     sizes.append(len(listed))
             columns = np.repeat(np.array(owners, np.int64), sizes), np.concatenate(lists).view(np.int64), np.repeat(np.array(sizes, np.int64), sizes)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["entry", "shingle", "listed"])
+        release_memory()
 
     every = texts.select("node", "text").mapInArrow(spread, "entry long, shingle long, listed long")
     # A shingle that no other set here has comes first in the order, but leads
@@ -212,6 +218,7 @@ def _links(blocks: DataFrame, run: int, percent: int) -> DataFrame:
     """Per block and linked set: ``node``, a set that it is joined to, and the
     number of documents that it is linked with there."""
 
+    @releases_memory
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["node", "side"]).reset_index(drop=True)
         left, right = (rows.side != 1).to_numpy(), (rows.side != 0).to_numpy()

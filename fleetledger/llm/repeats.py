@@ -15,7 +15,7 @@ and hashes of strings are compared in place of a suffix array.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetledger.llm.memory import release_memory, releases_memory
 from fleetledger.llm.shingles import SLAB_BYTES, U64, mix, window_hashes, word_hashes, word_places
 from fleetledger.llm.suffixes import suffix_array
 from fleetledger.llm.tables import checkpointed, packed, read_table, text_key, unpacked
@@ -84,6 +85,7 @@ def _anchors(text: Column, length: int, words: bool) -> Column:
     kind = "array<struct<anchor: bigint, piece: bigint, first: int, last: int, times: int>>"
 
     @F.arrow_udf(kind)
+    @releases_memory
     def anchors(texts: pa.Array) -> pa.Array:
         each = [find_anchors(_units(t, words), length) for t in texts.to_pylist()]
         offsets = np.cumsum([0, *(len(e["anchor"]) for e in each)])
@@ -184,6 +186,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, words: bool = False) ->
                 rows.append([(w["bucket"], w["first"], w["copies"], data[w["first"] : w["last"] + length].tobytes()) for w in wanted])
             yield pd.Series(rows)
 
+    @releases_memory
     def sort_bucket(rows: pd.DataFrame) -> pd.DataFrame:
         out, search = [], repeated_word_starts if words else repeated_starts
         for row, starts in zip(rows.itertuples(), search(rows.piece.tolist(), length)):
@@ -210,9 +213,18 @@ def join_rows(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return docs.join(found, on, how).drop("found_id", "found_key")
 
 
+def _in_bytes(data: bytes, spans: Iterable) -> list[tuple[int, int]]:
+    """Byte ranges, in order, for ``spans``; those marked ``words`` count words."""
+    if not any("words" in s and s["words"] for s in spans):
+        return sorted((s["start"], s["stop"]) for s in spans)
+    starts, ends = word_places(np.frombuffer(data + b"\n", np.uint8))
+    return sorted((int(starts[s["start"]]), int(ends[s["stop"] - 1])) if s["words"] else (s["start"], s["stop"]) for s in spans)
+
+
 def remove_spans(text: Column, spans: Column) -> Column:
-    """``(kept binary, n_bytes, n_removed, n_spans)`` after removing byte ranges
-    in order of their start; those that touch or overlap count as one."""
+    """``(kept binary, n_bytes, n_removed, n_spans)`` after removing ranges of
+    bytes, or of words where they are marked ``words``; those that touch or overlap
+    count as one."""
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def remove(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -220,33 +232,19 @@ def remove_spans(text: Column, spans: Column) -> Column:
             rows = []
             for text, found in zip(texts, ranges):
                 data, kept, stop, n_spans = (text or "").encode(), [], 0, 0
-                for span in found if found is not None else ():
-                    if span["start"] > stop or not n_spans:
-                        kept.append(data[stop : span["start"]])
+                for first, last in _in_bytes(data, found) if found is not None else ():
+                    if first > stop or not n_spans:
+                        kept.append(data[stop:first])
                         n_spans += 1
-                    stop = max(stop, span["stop"])
+                    stop = max(stop, last)
                 kept = b"".join([*kept, data[stop:]])
                 rows.append((kept, len(data), len(data) - len(kept), n_spans))
             yield pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
+        release_memory()
 
     return remove(text, spans)
 
 
-def _in_bytes(text: Column, spans: Column) -> Column:
-    """Byte ranges, in order, for ``spans`` of which some count words."""
-
-    @F.pandas_udf("array<struct<start: int, stop: int>>")
-    def convert(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-        rows = []
-        for text, found in zip(texts, ranges):
-            starts, ends = word_places(np.frombuffer((text or "").encode() + b"\n", np.uint8))
-            spans = [(int(starts[s["start"]]), int(ends[s["stop"] - 1])) if s["words"] else (s["start"], s["stop"]) for s in found]
-            rows.append(sorted(spans))
-        return pd.Series(rows)
-
-    return convert(text, spans)
-
-
 def drop_repeats(docs: DataFrame, length: int = LENGTH, n_words: int | None = None) -> DataFrame:
     """``docs`` with repeated strings removed from ``text``, and with ``n_words``
     also repeated passages of so many words, however short.  Characters that a
@@ -256,8 +254,6 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, n_words: int | None = No
         both = [f.select("doc_id", "text_key", F.inline("spans"), F.lit(w).alias("words")) for f, w in ((found, False), (find_repeats(docs, n_words, words=True), True))]
         found = both[0].unionByName(both[1]).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop", "words")).alias("spans"))
     joined = join_rows(packed(docs, "text"), found, "left")
-    if n_words:
-        joined = joined.withColumn("spans", F.when(F.col("spans").isNotNull(), _in_bytes(F.col("text"), F.coalesce("spans", F.array()))))
     cut = joined.withColumn("kept", F.when(F.col("spans").isNotNull(), remove_spans(F.col("text"), F.col("spans"))["kept"]))
     clean = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", ""))
     return unpacked(cut.withColumn("text", clean), docs.columns)
