@@ -38,7 +38,7 @@ def _lines_loader(spark: SparkSession, data_dir: str) -> A.LineLoader:
 
 def _run_arrivals(spark: SparkSession, data_dir: str, job: str, tables: Collection[str] = TABLES) -> str:
     out = run_folder(spark, job)
-    stream = A.arrival_stream(spark, data_dir, "report_files.parquet")
+    stream = A.arrival_stream(spark, T.stream_path(data_dir, "report_files"), "*")
     A.run_arrivals(spark, stream, _lines_loader(spark, data_dir), out, tables=tables).awaitTermination()
     return out
 
