@@ -45,6 +45,7 @@ def root() -> str:
 @pytest.mark.parametrize("name", [
     "arrival_outcome_counts",
     "correction_changes",
+    "fleet_ledger",
 ])
 def test_folders_give_the_rows_of_single_files(spark, root, name):
     job = getattr(stream_jobs, name)
