@@ -46,6 +46,7 @@ def root() -> str:
     "arrival_outcome_counts",
     "correction_changes",
     "fleet_ledger",
+    "month_close_adjustments",
 ])
 def test_folders_give_the_rows_of_single_files(spark, root, name):
     job = getattr(stream_jobs, name)
