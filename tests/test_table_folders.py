@@ -47,6 +47,7 @@ def root() -> str:
     "correction_changes",
     "fleet_ledger",
     "month_close_adjustments",
+    "process_arrivals",
 ])
 def test_folders_give_the_rows_of_single_files(spark, root, name):
     job = getattr(stream_jobs, name)
