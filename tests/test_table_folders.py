@@ -48,6 +48,7 @@ def root() -> str:
     "fleet_ledger",
     "month_close_adjustments",
     "process_arrivals",
+    "process_deliveries",
 ])
 def test_folders_give_the_rows_of_single_files(spark, root, name):
     job = getattr(stream_jobs, name)
