@@ -49,6 +49,7 @@ def root() -> str:
     "month_close_adjustments",
     "process_arrivals",
     "process_deliveries",
+    "running_fleet_totals",
 ])
 def test_folders_give_the_rows_of_single_files(spark, root, name):
     job = getattr(stream_jobs, name)
