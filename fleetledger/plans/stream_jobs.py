@@ -126,6 +126,6 @@ def fleet_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_shipment_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipment rows of page text, extracted as the pages arrive."""
     out = run_folder(spark, "shipment_stream")
-    pages = SS.page_stream(spark, data_dir, "pdf_pages.parquet")
+    pages = SS.page_stream(spark, T.stream_path(data_dir, "pdf_pages"), "*")
     SS.run_shipment_stream(pages, out).awaitTermination()
     return SS.read_shipments(spark, out)

@@ -51,6 +51,7 @@ def root() -> str:
     "process_deliveries",
     "running_fleet_totals",
     "report_date_order",
+    "stream_shipment_extraction",
 ])
 def test_folders_give_the_rows_of_single_files(spark, root, name):
     job = getattr(stream_jobs, name)
