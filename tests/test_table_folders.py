@@ -52,6 +52,7 @@ def root() -> str:
     "running_fleet_totals",
     "report_date_order",
     "stream_shipment_extraction",
+    "stream_vehicle_summary",
 ])
 def test_folders_give_the_rows_of_single_files(spark, root, name):
     job = getattr(stream_jobs, name)
