@@ -12,13 +12,13 @@ and the small table of blocks tells where every block begins:
 * In a file whose lines all have an even number of quotes, each line that isn't
   blank is a record, and its position is its number within the block plus the
   records of earlier blocks.
-* The lines of other files are dealt out by block.  The quotes before a line
-  tell if it continues a record, and the pieces of a record are put together,
-  wherever the blocks end.
+* The lines of other files are dealt out by chunks of a block.  The quotes before
+  a line tell if it continues a record, and the pieces of a record are put
+  together, wherever the chunks end.
 
-No task holds more than one block, and one record.  Quotes must only stand in
-quoted fields, doubled, as CSV writers put them.  A file whose last quote isn't
-closed has no records.
+No group that is sorted holds more than one chunk, or one record.  Quotes must
+only stand in quoted fields, doubled, as CSV writers put them.  A file whose last
+quote isn't closed has no records.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ from fleetledger.session import run_folder
 from fleetledger.sinks.files import stage
 
 BLANK = r"\A[\x00-\x20]*\z"
-_BLOCK = ["path", "block"]
+_CHUNK = ["path", "block", "chunk"]
+_CHUNK_BITS = 16  # at most 65,536 lines are sorted together
 
 
 @dataclass(frozen=True)
@@ -57,32 +58,34 @@ def _scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def _numbered(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Lines with ``id``, ascending within a block, written once."""
-    return stage(spark, lines.withColumn("id", F.monotonically_increasing_id()), run_folder(spark, "stage/csv_lines"))
+    """Lines with ``id``, ascending within a block, and the chunk of the block
+    that each is in, written once."""
+    numbered = stage(spark, lines.withColumn("id", F.monotonically_increasing_id()), run_folder(spark, "stage/csv_lines"))
+    return numbered.withColumn("chunk", F.shiftright("id", _CHUNK_BITS))
 
 
 def _earlier(column: str) -> Column:
-    """Sum over the earlier blocks of the file."""
-    order = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    """Sum over the earlier chunks of the file."""
+    order = Window.partitionBy("path").orderBy("block", "chunk").rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(column).over(order), F.lit(0))
 
 
 def _lines_as_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    places = blocks.select(*_BLOCK, (_earlier("n") - F.col("first") + 1).alias("shift"))
-    return lines.join(places, _BLOCK).select("path", (F.col("id") + F.col("shift")).alias("record_no"), F.col("line").alias("record"))
+    places = blocks.select(*_CHUNK, (_earlier("n") - F.col("first") + 1).alias("shift"))
+    return lines.join(places, _CHUNK).select("path", (F.col("id") + F.col("shift")).alias("record_no"), F.col("line").alias("record"))
 
 
 def _joined_lines(lines: DataFrame, skip: str) -> DataFrame:
     """Records of files in which some go over several lines."""
-    before = Window.partitionBy(*_BLOCK).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    begins = lines.groupBy(*_BLOCK).agg(F.sum("quotes").alias("n")).select(*_BLOCK, _earlier("n").alias("earlier"))
+    before = Window.partitionBy(*_CHUNK).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    begins = lines.groupBy(*_CHUNK).agg(F.sum("quotes").alias("n")).select(*_CHUNK, _earlier("n").alias("earlier"))
     quotes_before = F.col("earlier") + F.coalesce(F.sum("quotes").over(before), F.lit(0))
-    told = lines.join(begins, _BLOCK).withColumn("inside", quotes_before % 2 == 1)
+    told = lines.join(begins, _CHUNK).withColumn("inside", quotes_before % 2 == 1)
     told = told.where(F.col("inside") | ~F.col("line").rlike(skip))
     told = told.withColumn("ends", (F.col("inside") == (F.col("quotes") % 2 == 1)).cast("int"))
     told = told.withColumn("nth", F.coalesce(F.sum("ends").over(before), F.lit(0)))
-    ended = told.groupBy(*_BLOCK).agg(F.sum("ends").alias("n")).select(*_BLOCK, _earlier("n").alias("shift"))
-    pieces = told.join(ended, _BLOCK).withColumn("record_no", F.col("nth") + F.col("shift") + 1)
+    ended = told.groupBy(*_CHUNK).agg(F.sum("ends").alias("n")).select(*_CHUNK, _earlier("n").alias("shift"))
+    pieces = told.join(ended, _CHUNK).withColumn("record_no", F.col("nth") + F.col("shift") + 1)
     alone = ~F.col("inside") & (F.col("ends") == 1)
     parts = F.array_sort(F.collect_list(F.struct("block", "id", "line")))
     several = pieces.where(~alone).groupBy("path", "record_no").agg(F.array_join(parts["line"], "\n").alias("record"))
@@ -93,7 +96,7 @@ def read_csv_records(spark: SparkSession, paths: str | list[str], *, skip: str =
     """Records of CSV files in file order; lines outside quotes that match the
     pattern ``skip`` are no records."""
     lines = _numbered(spark, _scan(spark, paths).where(~F.col("line").rlike(skip)))
-    blocks = lines.groupBy(*_BLOCK).agg(F.min("id").alias("first"), F.count("*").alias("n"), F.sum("quotes").alias("quotes"), F.count_if(F.col("quotes") % 2 == 1).alias("odd"))
+    blocks = lines.groupBy(*_CHUNK).agg(F.min("id").alias("first"), F.count("*").alias("n"), F.sum("quotes").alias("quotes"), F.count_if(F.col("quotes") % 2 == 1).alias("odd"))
     blocks = stage(spark, blocks, run_folder(spark, "stage/csv_blocks"))
     files = blocks.groupBy("path").agg(F.sum("odd").alias("odd"), (F.sum("quotes") % 2 == 1).alias("unclosed"))
     broken = files.where("odd > 0")

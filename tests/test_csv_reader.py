@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from fleetledger.sources import csv_records
 from fleetledger.sources.csv_reports import read_report_csv
 
 
@@ -35,6 +36,16 @@ def test_positions_across_many_blocks(spark):
     assert small == [(1, "Nr rej. X"), (2, 'a, "quoted" b'), (3, "")]
 
 
+def test_records_across_chunks_of_a_block(spark, monkeypatch):
+    """A block is sorted in chunks, however many lines it has."""
+    monkeypatch.setattr(csv_records, "_CHUNK_BITS", 3)
+    folder = tempfile.mkdtemp(prefix="csv-chunks-")
+    texts = [f"{i}" + "\n" * (i % 12) + "end" for i in range(300)]
+    write(folder, "r.csv", "A\n" + "".join(f'"{t}"\n' for t in texts))
+    lines = read_report_csv(spark, folder).lines
+    assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == list(enumerate(texts, 1))
+
+
 def test_wrong_width_rejects_whole_file(spark):
     # Made-up files; bad.csv is deliberately malformed (a two-field record).
     folder = tempfile.mkdtemp(prefix="csv-width-")
