@@ -30,7 +30,9 @@ from fleetledger.llm.tables import checkpointed, packed, read_table, text_key, u
 
 LENGTH = 400
 ANCHOR_BYTES = 200
-# Text that one suffix array holds, on average, and the most from one anchor.
+# The most text from one anchor in a suffix array.  On average an array holds a
+# quarter of this, for an executor's workers sort beside each other, and sorting
+# takes some 100 times the text.
 SORTED_BYTES = 2_000_000
 COLUMNS = ("anchor", "piece", "first", "last", "times")
 PLACE = 20  # low bits of an anchor's hash that give way to its place
@@ -175,7 +177,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, words: bool = False) ->
     counted = checkpointed(counted.select("doc_id", "text_key", "anchor", "first", "last", "copies", "sorts", F.expr(f"load > {SORTED_BYTES}").alias("crowded")))
     size = F.expr(f"last - first + {length}")
     total, crowded = counted.filter("sorts").agg(F.sum(F.when(~F.col("crowded"), size)), F.max("crowded")).first()
-    buckets = (total or 0) // SORTED_BYTES + 1
+    buckets = 4 * (total or 0) // SORTED_BYTES + 1
 
     @F.pandas_udf("array<struct<bucket: bigint, first: int, copies: bigint, piece: binary>>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

@@ -13,7 +13,7 @@ WHITE = b" \t\n\v\f\r"
 U64 = np.uint64
 BASE = U64(0x9E3779B97F4A7C15)
 # Texts are hashed in slabs of about this many bytes; a longer text is a slab of its own.
-SLAB_BYTES = 1 << 20
+SLAB_BYTES = 1 << 18
 
 
 def mix(h: np.ndarray) -> np.ndarray:

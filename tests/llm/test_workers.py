@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import random
+import tempfile
+import uuid
+
 from fleetledger.llm import memory, repeats
 
 
@@ -41,3 +46,22 @@ def test_ranges_of_bytes_and_words_are_removed_together(spark):
         ("one two", 0, 0),
         ("", 0, 0),
     ]
+
+
+def test_one_suffix_array_holds_a_small_share_of_the_text(spark, monkeypatch):
+    """Workers of an executor sort beside each other, so each gets little text."""
+    rnd, sizes = random.Random(1), tempfile.mkdtemp(prefix="sizes-")
+    common = ["".join(rnd.choices("abcdefgh ", k=60)) for _ in range(100)]
+    texts = ["".join(rnd.choices("ijklmnop ", k=30)) + c + "".join(rnd.choices("qrstuvwx ", k=30)) for c in common for _ in range(3)]
+    sort = repeats.repeated_starts
+
+    def noted(pieces, length):
+        with open(f"{sizes}/{uuid.uuid4().hex}", "w") as file:
+            file.write(str(sum(map(len, pieces))))
+        return sort(pieces, length)
+
+    monkeypatch.setattr(repeats, "SORTED_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "repeated_starts", noted)
+    assert repeats.find_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 40).count() == 300
+    held = [int(open(f"{sizes}/{name}").read()) for name in os.listdir(sizes)]
+    assert sum(held) > 20_000 and max(held) < 15_000
