@@ -13,7 +13,7 @@ from fleetledger.llm.bpe import read_ranks, tokenize
 from fleetledger.llm.decontamination import drop_leaks
 from fleetledger.llm.jaccard import keep_one_copy
 from fleetledger.llm.language import keep_known_languages, train_languages
-from fleetledger.llm.repeats import drop_repeats
+from fleetledger.llm.repeats import PASSAGE_WORDS, drop_repeats
 from fleetledger.llm.tables import read_table
 from fleetledger.session import run_folder
 
@@ -32,7 +32,7 @@ def near_copy_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def repeat_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages of over 50 words, or of 400 bytes, that occur more than once;
     ``n_chars`` follows the text."""
-    cut = drop_repeats(docs, n_words=51)
+    cut = drop_repeats(docs, n_words=PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast(cut.schema["n_chars"].dataType)) if "n_chars" in cut.columns else cut
 
 

@@ -34,6 +34,7 @@ ANCHOR_BYTES = 200
 # quarter of this, for an executor's workers sort beside each other, and sorting
 # takes some 100 times the text.
 SORTED_BYTES = 2_000_000
+PASSAGE_WORDS = 51  # shortest passage, counted in words, that is cut from training text
 COLUMNS = ("anchor", "piece", "first", "last", "times")
 PLACE = 20  # low bits of an anchor's hash that give way to its place
 
@@ -247,22 +248,35 @@ def remove_spans(text: Column, spans: Column) -> Column:
     return remove(text, spans)
 
 
+def find_passages(docs: DataFrame, length: int, n_words: int) -> DataFrame:
+    """``find_repeats`` by bytes and by words together; ``words`` marks the spans
+    that count words."""
+    both = [f.select("doc_id", "text_key", F.inline("spans"), F.lit(w).alias("words")) for f, w in ((find_repeats(docs, length), False), (find_repeats(docs, n_words, words=True), True))]
+    return both[0].unionByName(both[1]).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop", "words")).alias("spans"))
+
+
+def _valid_text(text: Column, kept: Column) -> Column:
+    """``kept`` as text, without characters that a cut left incomplete; ``text``
+    where nothing was cut."""
+    return F.when(kept.isNull(), text).otherwise(F.regexp_replace(F.make_valid_utf8(kept.cast("string")), "\uFFFD", ""))
+
+
 def drop_repeats(docs: DataFrame, length: int = LENGTH, n_words: int | None = None) -> DataFrame:
     """``docs`` with repeated strings removed from ``text``, and with ``n_words``
     also repeated passages of so many words, however short.  Characters that a
     cut leaves incomplete go too.  All rows and columns stay; null stays null."""
-    found = find_repeats(docs, length)
-    if n_words:
-        both = [f.select("doc_id", "text_key", F.inline("spans"), F.lit(w).alias("words")) for f, w in ((found, False), (find_repeats(docs, n_words, words=True), True))]
-        found = both[0].unionByName(both[1]).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop", "words")).alias("spans"))
+    found = find_passages(docs, length, n_words) if n_words else find_repeats(docs, length)
     joined = join_rows(packed(docs, "text"), found, "left")
     cut = joined.withColumn("kept", F.when(F.col("spans").isNotNull(), remove_spans(F.col("text"), F.col("spans"))["kept"]))
-    clean = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", ""))
-    return unpacked(cut.withColumn("text", clean), docs.columns)
+    return unpacked(cut.withColumn("text", _valid_text(F.col("text"), F.col("kept"))), docs.columns)
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes, removed bytes and runs, and a digest of the rest, of every document."""
+    """Bytes, removed bytes and runs, and a digest of the rest, of every document
+    after removing long strings; and its ``text`` for training, which loses
+    repeated passages of ``PASSAGE_WORDS`` words as well."""
     docs = read_table(spark, folder, "documents").select("doc_id", text_key().alias("text_key"), "text")
-    cut = join_rows(docs, find_repeats(docs), "left").select("doc_id", remove_spans(F.col("text"), F.col("spans")).alias("r"))
-    return cut.select("doc_id", "r.n_bytes", "r.n_removed", "r.n_spans", F.sha2("r.kept", 256).alias("kept_sha256"))
+    joined = join_rows(docs, find_passages(docs, LENGTH, PASSAGE_WORDS), "left")
+    strings = F.filter("spans", lambda s: ~s["words"])
+    cut = joined.select("doc_id", "text", remove_spans(F.col("text"), strings).alias("r"), F.when(F.col("spans").isNotNull(), remove_spans(F.col("text"), F.col("spans"))["kept"]).alias("kept"))
+    return cut.select("doc_id", "r.n_bytes", "r.n_removed", "r.n_spans", F.sha2("r.kept", 256).alias("kept_sha256"), _valid_text(F.col("text"), F.col("kept")).alias("text"))

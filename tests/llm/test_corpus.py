@@ -134,6 +134,19 @@ def test_no_suffix_array_grows_with_the_texts_around_a_passage(spark, monkeypatc
     assert len(found) == 200
 
 
+def test_report_has_text_without_short_passages(spark, tmp_path):
+    """The figures count long strings alone; the text loses shorter passages too."""
+    passage = " ".join(f"w{i}" for i in range(55))  # under 400 bytes
+    texts = [f"first {passage} żółw", f"second {passage} end", "alone", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in repeats.repeat_report(spark, str(tmp_path)).collect()}
+    assert [found[i].text for i in range(4)] == ["first  żółw", "second  end", "alone", None]
+    for i, text in enumerate(texts):
+        data = (text or "").encode()
+        assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans) == (len(data), 0, 0)
+        assert found[i].kept_sha256 == hashlib.sha256(data).hexdigest()
+
+
 @pytest.mark.parametrize("sorted_bytes", [repeats.SORTED_BYTES, 60])
 def test_pipeline_cuts_passages_of_over_50_short_words(spark, monkeypatch, sorted_bytes):
     monkeypatch.setattr(repeats, "SORTED_BYTES", sorted_bytes)
