@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetledger.sinks.partitions import write_partitions
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header and no index column; a rerun replaces the folder.
@@ -39,8 +41,9 @@ def write_by_report(df: DataFrame, path: str) -> None:
 def append_version(df: DataFrame, path: str, version: str, *above: str) -> None:
     """Add ``df`` as a version of its own, partitioned by the columns ``above``
     it and by ``report_id`` below it.  Files of other versions stay as they are."""
+    keys = [*above, "version", "report_id"]
     versioned = df.withColumn("version", F.lit(version)).hint("rebalance", *above, "report_id")
-    versioned.write.mode("append").partitionBy(*above, "version", "report_id").parquet(path)
+    write_partitions(versioned.sortWithinPartitions(*keys), path, keys)
 
 
 def remove_versions(spark: SparkSession, path: str, versions: list[str]) -> None:
