@@ -30,7 +30,7 @@ class ReportFiles:
 
 
 def file_name(path: str | Column) -> Column:
-    return F.regexp_extract(path, r"([^/]*)\z", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def read_report_csv(spark: SparkSession, paths: str | list[str], *, width: int = 1, header: bool = True) -> ReportFiles:
@@ -46,10 +46,12 @@ def read_report_csv(spark: SparkSession, paths: str | list[str], *, width: int =
     found = read_csv_records(spark, paths, skip=BLANK if width == 1 else f"{BLANK}|{empty_cells}")
     names = string.ascii_lowercase[:width]
     schema = ", ".join(f"{name} string" for name in [*names, _BAD])
-    parsed = found.records.select("path", "record_no", parsed_fields("record", schema, _BAD).alias("cells"))
-    wrong = parsed.where(F.col(f"cells.{_BAD}").isNotNull()).select("path").unionByName(found.unclosed).distinct()
+    # Unpacked from a list of one, the cells are parsed once.  Later filters would
+    # otherwise be moved below the parsing, and parse again for each use of a cell.
+    parsed = found.records.select("path", "record_no", F.inline(F.array(parsed_fields("record", schema, _BAD))))
+    wrong = parsed.where(F.col(_BAD).isNotNull()).select("path").unionByName(found.unclosed).distinct()
     named = F.regexp_replace(file_name("path"), r"\.csv\z", "").alias("report_id")
-    line = F.col("cells.a") if width == 1 else F.nullif(F.col("cells.a"), F.lit(""))
+    line = F.col("a") if width == 1 else F.nullif(F.col("a"), F.lit(""))
     first = 1 if header else 0
     lines = parsed.where(F.col("record_no") > first).join(wrong, "path", "left_anti")
     return ReportFiles(

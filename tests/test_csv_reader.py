@@ -125,3 +125,15 @@ def test_files_without_a_header(spark):
     folder = tempfile.mkdtemp(prefix="csv-bare-")
     write(folder, "a.csv", '"Nr rej. X"\n\n"Data 01-02-24"\n')
     assert sorted(tuple(r) for r in read_report_csv(spark, folder, header=False).lines.collect()) == [("a", 1, "Nr rej. X"), ("a", 2, "Data 01-02-24")]
+
+
+def test_cells_are_parsed_once(spark):
+    """Filters that use a line several times must not parse it each time."""
+    folder = tempfile.mkdtemp(prefix="csv-once-")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as out:
+        out.write('"Nr rej. XY1"\n"Data 02-03-25"\n')
+    lines = read_report_csv(spark, folder, header=False).lines
+    found = lines.where("line like 'Data%' or line like 'Razem%' or line rlike 'Nr rej'").where("length(line) > 3")
+    filters = [row for row in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Filter" in row]
+    assert found.count() == 2
+    assert filters and not any("from_csv" in row and "Data" in row for row in filters)
