@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.operators import reports as R
 from fleetledger.plans.bundle import commit_version, latest_versions
+from fleetledger.sinks.partitions import write_partitions
 from fleetledger.sources.csv_records import quoted, read_csv_records, split_fields
 
 
@@ -51,7 +52,7 @@ def write_sheets(spark: SparkSession, rows: DataFrame, reports: DataFrame, out_d
     )
     lines = named.select(*keys, "row_label", F.concat_ws(",", quoted(F.col("row_label")), F.col("cells").cast("array<string>")).alias("value"))
     ordered = lines.unionByName(heads).repartition("sheet", "report_id").sortWithinPartitions(*keys, F.asc_nulls_first("row_label"))
-    ordered.select(*keys, "value").write.mode("append").partitionBy(*keys).text(f"{out_dir}/grids")
+    write_partitions(ordered.select(*keys, "value"), f"{out_dir}/grids", keys, "text")
     commit_version(spark, out_dir, reports, version)
 
 
