@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetledger.session import few_listing_tasks
 from fleetledger.sinks.partitions import write_partitions
 
 
@@ -56,7 +57,8 @@ def remove_versions(spark: SparkSession, path: str, versions: list[str]) -> None
 def read_by_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a dataset partitioned by report; ``schema`` names ``report_id`` as
     text so partition values are never reinterpreted."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    with few_listing_tasks(spark):
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetledger.session import run_folder
+from fleetledger.session import few_listing_tasks, run_folder
 from fleetledger.sinks.files import stage
 
 BLANK = r"\A[\x00-\x20]*\z"
@@ -47,7 +47,8 @@ class CsvRecords:
 
 def _scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines up to each line feed, with file, block and number of quotes."""
-    lines = spark.read.option("lineSep", "\n").text(paths)
+    with few_listing_tasks(spark):
+        lines = spark.read.option("lineSep", "\n").text(paths)
     text = F.col("value")
     return lines.select(
         F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),

@@ -7,6 +7,7 @@ import tempfile
 
 from fleetledger.plans import bundle as B
 from fleetledger.plans.records import build_records
+from fleetledger.sinks.files import read_by_report
 from fleetledger.sinks.partitions import write_partitions
 
 from test_report_rules import SAMPLE, report
@@ -54,3 +55,18 @@ def test_report_tables_have_one_plain_file_each(spark):
     found = {at: names for at, names in files(out).items() if "report_id=" in at}
     assert len(found) == 2 * (1 + len(B.SHEETS))
     assert all(len(names) == 1 and not names[0].startswith(".") for names in found.values())
+
+
+def test_folders_are_listed_by_few_tasks(spark):
+    out = f"{tempfile.mkdtemp(prefix='partitions-')}/t"
+    df = spark.range(100).selectExpr("cast(id as string) report_id", "id n").coalesce(1).sortWithinPartitions("report_id")
+    write_partitions(df, out, ["report_id"])
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.sparkContext.setJobGroup("listing", "")
+    found = read_by_report(spark, out, df.schema)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert found.count() == 100 and spark.conf.get(name) == before
