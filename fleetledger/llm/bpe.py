@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.llm.memory import releases_memory
+from fleetledger.llm.memory import kept_for_own_work, releases_memory
 from fleetledger.llm.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -233,6 +233,7 @@ def decode_stream(chunks: Iterable[Iterable[int]], tokens: dict[int, bytes]) ->
     yield decoder.decode(b"", final=True)
 
 
+@kept_for_own_work
 @lru_cache(maxsize=2)
 def _ready(content: bytes) -> _Pieces:
     """One automaton per worker process and vocabulary, kept between tasks."""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm.compression import compressor, labelled_sample
+from fleetledger.llm.memory import begin_work
 from fleetledger.llm.tables import in_fold, read_table, text_key
 
 SAMPLE_DOCS = 120  # training texts per language
@@ -67,6 +68,7 @@ def predict_language(text: Column, dictionaries: dict[str, bytes]) -> Column:
 
     @F.pandas_udf("lang_pred string, score double, margin double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        begin_work(__name__)
         names = list(dictionaries)
         by = [compressor(d, LEVEL) for d in dictionaries.values()]
         for texts in batches:

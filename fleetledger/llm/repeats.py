@@ -32,7 +32,7 @@ LENGTH = 400
 ANCHOR_BYTES = 200
 # The most text from one anchor in a suffix array.  On average an array holds a
 # quarter of this, for an executor's workers sort beside each other, and sorting
-# takes some 100 times the text.
+# takes some 40 times the text.
 SORTED_BYTES = 2_000_000
 PASSAGE_WORDS = 51  # shortest passage, counted in words, that is cut from training text
 COLUMNS = ("anchor", "piece", "first", "last", "times")
@@ -109,11 +109,12 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
     text = np.concatenate(parts)
     order = suffix_array(text)
     stops = np.cumsum([len(p) + 1 for p in pieces])
-    ends = np.repeat(stops - 1, [len(p) + 1 for p in pieces])
-    long = order[ends[order] - order >= length]  # shorter suffixes never stand between equal strings
-    hashes = np.zeros(len(text), U64)
-    windows = window_hashes((text - 1).astype(np.uint8), length)
-    hashes[: len(windows)] = windows
+    fits = np.ones(len(text), bool)
+    for start, stop in zip([0, *stops[:-1]], stops):
+        fits[max(start, stop - length) : stop] = False
+    long = order[fits[order]]  # shorter suffixes never stand between equal strings
+    del order, fits
+    hashes = window_hashes((text - 1).astype(np.uint8), length)
     same = hashes[long[1:]] == hashes[long[:-1]]
     twice = np.zeros(len(text), bool)
     twice[long[1:][same]] = True

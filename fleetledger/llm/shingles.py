@@ -41,7 +41,10 @@ def window_hashes(data: np.ndarray, width: int | np.ndarray, starts: np.ndarray
     """Hashes of the ``width`` bytes, or word hashes, at each of ``starts``, or at
     every start.  A-Z hash like any other byte here."""
     if starts is None:
-        starts = np.arange(max(0, len(data) - width + 1))
+        size = max(0, len(data) - width + 1)
+        if size > SLAB_BYTES:
+            return np.concatenate([window_hashes(data[i : i + SLAB_BYTES + width - 1], width) for i in range(0, size, SLAB_BYTES)])
+        starts = np.arange(size)
     powers, inverse = _powers(max(SLAB_BYTES * 2, 1 << int(len(data)).bit_length()))
     codes = data if data.dtype == U64 else mix(np.arange(1, 257, dtype=U64) * BASE)[data]
     total = np.r_[U64(0), np.cumsum(codes * powers[: len(data)])]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+import tracemalloc
 import uuid
+from functools import lru_cache
 
 from fleetledger.llm import memory, repeats
 
@@ -29,6 +31,37 @@ def test_releasing_memory_keeps_values():
     assert all(k == bytes([i]) * 10_000 for i, k in enumerate(kept))
 
 
+def test_a_worker_keeps_a_cache_only_for_the_work_that_fills_it(monkeypatch):
+    monkeypatch.setattr(memory, "_kept", {})
+    vocabulary = memory.kept_for_own_work(lru_cache(lambda name: [name]))
+
+    @memory.releases_memory
+    def own(rows):
+        return vocabulary("words")
+
+    @memory.releases_memory
+    def other(rows):
+        return vocabulary.cache_info().currsize
+
+    other.__wrapped__.__module__ = "elsewhere"
+    assert own([]) is own([])
+    assert other([]) == 0
+
+
+def test_sorting_suffixes_takes_a_bounded_multiple_of_the_text():
+    rnd = random.Random(1)
+    words = ["".join(rnd.choices("abcdefghijklmnop", k=rnd.randint(2, 9))) for _ in range(2_000)]
+    common = " ".join(rnd.choices(words, k=40))
+    pieces = [f"{' '.join(rnd.choices(words, k=30))} {common} {' '.join(rnd.choices(words, k=30))}".encode() for _ in range(1_500)]
+    repeats.repeated_starts(pieces[:2], 100)
+    tracemalloc.start()
+    found = repeats.repeated_starts(pieces, 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(len(f) > 100 for f in found)
+    assert peak < 50 * sum(map(len, pieces))
+
+
 def test_ranges_of_bytes_and_words_are_removed_together(spark):
     rows = [
         ("one  żółw three four", [(1, 3, True), (0, 2, False)]),  # words 1 and 2, bytes 0 and 1
