@@ -136,19 +136,33 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.r_[True, cut]], starts[np.r_[cut, True]]
 
 
+def hashed_strings(texts: pa.Array, places: pa.Array, length: int, words: bool) -> pa.Array:
+    """For each text and each of its places, ``first``, ``copies`` and the hashes of
+    the strings that start there.  A common passage gives very many hashes, so they
+    stay in arrays of numbers."""
+    firsts, copies, hashes, counts = [], [], [np.zeros(0, U64)], []
+    for text, wanted in zip(texts, places.to_pylist()):
+        data = _units(text.as_py(), words)
+        for w in wanted:
+            hashes.append(window_hashes(data[w["first"] : w["last"] + length], length))
+            firsts.append(w["first"])
+            copies.append(w["copies"])
+        counts.append(len(wanted))
+    offsets = pa.array(np.cumsum([len(h) for h in hashes]), pa.int32())
+    strings = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(hashes).view(np.int64)))
+    rows = pa.StructArray.from_arrays([pa.array(firsts, pa.int32()), pa.array(copies, pa.int64()), strings], ["first", "copies", "strings"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), rows)
+
+
 def _counted_strings(docs: DataFrame, places: DataFrame, length: int, words: bool) -> DataFrame:
     """``doc_id, text_key, start, stop`` of the strings that start from ``first``
     to ``last`` at one of ``places`` and at another start among them."""
 
-    @F.pandas_udf("array<struct<first: int, copies: bigint, strings: array<bigint>>>")
-    def hashed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, places in batches:
-            rows = []
-            for text, wanted in zip(texts, places):
-                data = _units(text, words)
-                parts = [data[w["first"] : w["last"] + length] for w in wanted]
-                rows.append([(w["first"], w["copies"], window_hashes(p, length).view(np.int64).tolist()) for w, p in zip(wanted, parts)])
-            yield pd.Series(rows)
+    @F.arrow_udf("array<struct<first: int, copies: bigint, strings: array<bigint>>>")
+    def hashed(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        out = hashed_strings(texts, wanted, length, words)
+        release_memory()
+        return out
 
     wanted = places.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last", "copies")).alias("places"))
     found = join_rows(docs, wanted, "inner").dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", F.inline(hashed("text", "places")))

@@ -9,6 +9,8 @@ import tracemalloc
 import uuid
 from functools import lru_cache
 
+import pyarrow as pa
+
 from fleetledger.llm import memory, repeats
 
 
@@ -62,6 +64,18 @@ def test_sorting_suffixes_takes_a_bounded_multiple_of_the_text():
     assert peak < 50 * sum(map(len, pieces))
 
 
+def test_hashes_of_common_passages_stay_in_arrays():
+    texts = pa.array(["".join(random.Random(i).choices("abcdefgh ", k=600)) for i in range(1_000)])
+    places = pa.array([[{"first": 0, "last": 199, "copies": 1}, {"first": 100, "last": 200, "copies": 2}]] * 1_000)
+    repeats.hashed_strings(texts[:1], places[:1], 400, False)
+    tracemalloc.start()
+    found = repeats.hashed_strings(texts, places, 400, False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(s["first"], s["copies"], len(s["strings"])) for s in found[7].as_py()] == [(0, 1, 200), (100, 2, 101)]
+    assert peak < 25 * 301_000
+
+
 def test_ranges_of_bytes_and_words_are_removed_together(spark):
     rows = [
         ("one  żółw three four", [(1, 3, True), (0, 2, False)]),  # words 1 and 2, bytes 0 and 1
